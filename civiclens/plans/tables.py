@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclens.functions.expressions import whole_rate
+from civiclens.functions.expressions import norm_name, whole_rate
 from civiclens.operators.core import per_capita_rate, period_change
 from civiclens.plans.inputs import census_rows, crime_rows, income_band, population_by_year
 from civiclens.sources.raw import read_raw
@@ -105,7 +105,7 @@ def license_change_frame(
     spark: SparkSession, root: str, prior_year: int = PRIOR_YEAR, year: int = YEAR
 ) -> DataFrame:
     lic = read_raw(spark, root, "business_licenses").select(
-        F.upper(F.rtrim("community")).alias("community"), "status_year", "license_id"
+        norm_name("community").alias("community"), "status_year", "license_id"
     ).filter(F.col("community").isNotNull() & F.col("status_year").isin(prior_year, year))
     counts = lic.groupBy("community", "status_year").agg(F.count("license_id").alias("n"))
     return period_change(
