@@ -39,7 +39,11 @@ def exact_group_median(df: DataFrame, group: Sequence[str], value: str, out: str
         "_before",
         F.coalesce(F.sum("_c").over(per_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).withColumn("_n", F.sum("_c").over(Window.partitionBy(*g)))
-    ranked = ids.join(runs, ["_pid", *[c for c in g]], "inner").withColumn(
+    r = runs.select(*[F.col(c).alias(f"_r_{c}") for c in g], F.col("_pid").alias("_r_pid"), "_start", "_before", "_n")
+    cond = F.col("_pid") == F.col("_r_pid")
+    for c in g:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+    ranked = ids.join(r, cond, "inner").withColumn(
         "_rank", F.col("_before") + F.col("_pos") - F.col("_start") + 1
     )
     lo = F.floor((F.col("_n") + 1) / 2)

@@ -1,0 +1,3 @@
+SELECT time_bucket(INTERVAL 1 hour, requested_at) AS window_start, community, CAST(count(*) AS BIGINT) AS requests
+FROM (SELECT request_id, any_value(requested_at) AS requested_at, any_value(upper(rtrim(community))) AS community FROM service_requests GROUP BY request_id)
+GROUP BY ALL
