@@ -103,8 +103,8 @@ def test_query_matches_oracle(spark, data_dir, name, catalogue):
     assert df.columns == cols
     if (name, catalogue) in ARRIVAL_ORDER_DEPENDENT:
         df = df.groupBy(cols[0]).agg(F.sum(cols[-1]).alias(cols[-1]))
-        expected = [tuple(r) for r in duck(root).execute(
-            f"SELECT {cols[0]}, sum({cols[-1]}) FROM ({ORACLES[name]}) GROUP BY 1").fetchall()]
-        expected = [tuple(v.isoformat() if hasattr(v, "isoformat") else v for v in r) for r in expected]
+        _, expected = rows_of_duck(
+            duck(root), f"SELECT {cols[0]}, CAST(sum({cols[-1]}) AS BIGINT) FROM ({ORACLES[name]}) GROUP BY 1"
+        )
     problem = diff(rows_of_spark(df), expected)
     assert not problem, problem
