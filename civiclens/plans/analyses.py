@@ -21,11 +21,10 @@ from civiclens.operators.core import (
     top_per_group,
 )
 from civiclens.operators.regression import linear_fit
-from civiclens.plans.inputs import banded_census_by_name, crime_rows, latest_requests
+from civiclens.plans.inputs import banded_census_by_name, crime_rows, latest_requests, population_by_year
 from civiclens.plans.tables import (
     YEAR,
     crime_rate_change_frame,
-    incident_rates,
     license_change_frame,
     yearly_rates,
 )
@@ -51,11 +50,21 @@ DISORDER_SERVICES = (
 )
 
 
+def _year_population(spark: SparkSession, root: str, year: int) -> DataFrame:
+    return population_by_year(spark, root).filter(F.col("year") == year).select("community", "population")
+
+
 def _community_totals(spark: SparkSession, root: str, year: int) -> DataFrame:
-    """Per community of incident_rates: summed count, population and total rate."""
-    ir = incident_rates(spark, root, year)
-    tot = ir.groupBy("community", "population").agg(F.sum("crime_count").alias("_count"))
-    return tot.select(
+    """Per community of incident_rates: the total rate over crime rows of every year.
+
+    Counts are summed per community first and divided once by the ``year``
+    population, which equals summing the per-row rates of incident_rates but
+    joins one row per community instead of every crime row.
+    """
+    crime = crime_rows(spark, root, ["community", "crime_count"]).filter(F.col("community").isNotNull())
+    tot = crime.groupBy("community").agg(F.sum("crime_count").alias("_count"))
+    out = tot.join(_year_population(spark, root, year), "community", "inner")
+    return out.select(
         "community",
         rate_rounded_2("_count", "population").alias("crime_rate"),
         rate_per_100k("_count", "population").alias("_raw_rate"),
@@ -64,7 +73,7 @@ def _community_totals(spark: SparkSession, root: str, year: int) -> DataFrame:
 
 def crime_rate_by_income(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Total crime rate of each community beside its income band, highest rate first."""
-    census = banded_census_by_name(spark, root).select("community", "income_band")
+    census = banded_census_by_name(spark, root, ["income_band"])
     out = _community_totals(spark, root, year).join(census, "community", "inner")
     return out.orderBy(F.col("crime_rate").desc_nulls_last(), "community").select(
         "community", "crime_rate", "income_band"
@@ -73,7 +82,7 @@ def crime_rate_by_income(spark: SparkSession, root: str, year: int = YEAR) -> Da
 
 def crime_rate_by_education(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Total crime rate of each community beside its university share, highest rate first."""
-    census = banded_census_by_name(spark, root).select("community", "uni_pct")
+    census = banded_census_by_name(spark, root, ["uni_pct"])
     out = _community_totals(spark, root, year).join(census, "community", "inner")
     return out.orderBy(F.col("crime_rate").desc_nulls_last(), "community").select(
         "community", "crime_rate", "uni_pct"
@@ -81,20 +90,22 @@ def crime_rate_by_education(spark: SparkSession, root: str, year: int = YEAR) ->
 
 
 def dominant_crime_categories(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
-    """Per community, every crime category tied for the largest count (rate rows only).
+    """Per community, every crime category tied for the largest count.
 
-    Returns community, category, total and the community's ``year`` population.
+    Only rows that have a rate count: a non-NULL count and a non-zero
+    ``year`` population.  Returns community, category, total and population.
     """
-    ir = incident_rates(spark, root, year).filter(
-        (F.col("group_category") == "crime") & F.col("rate").isNotNull()
+    crime = crime_rows(spark, root, ["community", "group_category", "category", "crime_count"]).filter(
+        F.col("community").isNotNull() & (F.col("group_category") == "crime") & F.col("crime_count").isNotNull()
     )
-    totals = group_totals(ir, ["community", "population"], "category", "crime_count", "total")
-    return top_per_group(totals, "community", "total")
+    totals = group_totals(crime, "community", "category", "crime_count", "total")
+    pop = _year_population(spark, root, year).filter(F.col("population") != 0)
+    return top_per_group(totals.join(pop, "community", "inner"), "community", "total")
 
 
 def dominant_crime_low_income(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Leading crime category of each low-income community, ties kept, sorted by category."""
-    census = banded_census_by_name(spark, root).filter(F.col("income_band") == "low")
+    census = banded_census_by_name(spark, root, ["income_band"]).filter(F.col("income_band") == "low")
     out = dominant_crime_categories(spark, root, year).join(
         census.select("community", "income_band"), "community", "inner"
     )
@@ -103,7 +114,7 @@ def dominant_crime_low_income(spark: SparkSession, root: str, year: int = YEAR)
 
 def dominant_crime_high_income(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Leading crime category of each high-income community with its rate and the yearly rate."""
-    census = banded_census_by_name(spark, root).filter(F.col("income_band") == "high")
+    census = banded_census_by_name(spark, root, ["income_band"]).filter(F.col("income_band") == "high")
     rates = yearly_rates(spark, root, (year,)).select("community", "crime_rate")
     out = (
         dominant_crime_categories(spark, root, year)
@@ -120,7 +131,7 @@ def dominant_crime_educated(
     spark: SparkSession, root: str, threshold: float = UNIVERSITY_THRESHOLD, year: int = YEAR
 ) -> DataFrame:
     """Leading crime category and its rate where more than ``threshold``% hold a degree."""
-    census = banded_census_by_name(spark, root).filter(F.col("uni_pct") > F.lit(threshold))
+    census = banded_census_by_name(spark, root, ["uni_pct"]).filter(F.col("uni_pct") > F.lit(threshold))
     out = dominant_crime_categories(spark, root, year).join(
         census.select("community", "uni_pct"), "community", "inner"
     )
@@ -131,7 +142,7 @@ def dominant_crime_educated(
 
 def income_crime_profile(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Household income measures beside the community's ``year`` crime rate and population."""
-    census = banded_census_by_name(spark, root)
+    census = banded_census_by_name(spark, root, ["household_count", "mean_income", "median_income"])
     rates = yearly_rates(spark, root, (year,))
     out = rates.join(census, "community", "inner")
     return out.select(
@@ -188,7 +199,7 @@ def _licence_winners(spark: SparkSession, root: str, year: int) -> DataFrame:
 
 def top_businesses(spark: SparkSession, root: str, band: str, year: int = YEAR) -> DataFrame:
     """Licence types leading ``band`` communities in ``year``, totalled over the ones they lead."""
-    members = banded_census_by_name(spark, root).filter(F.col("income_band") == band)
+    members = banded_census_by_name(spark, root, ["income_band"]).filter(F.col("income_band") == band)
     out = segment_winner_totals(
         _licence_winners(spark, root, year), members, "community", "license_types", "n", "business_count"
     )
@@ -257,7 +268,7 @@ def disorder_crime_regression(
 
 def top_services(spark: SparkSession, root: str, band: str) -> DataFrame:
     """Services leading ``band`` communities over all years, totalled over the ones they lead."""
-    members = banded_census_by_name(spark, root).filter(F.col("income_band") == band)
+    members = banded_census_by_name(spark, root, ["income_band"]).filter(F.col("income_band") == band)
     out = segment_winner_totals(
         _request_winners(spark, root, "service_name"), members, "community", "service_name",
         "request_count", "request_count",
@@ -277,7 +288,7 @@ def request_volume_by_income(spark: SparkSession, root: str) -> DataFrame:
     """Requests per community over all years beside its income band, largest first."""
     req = latest_requests(spark, root, ["community"]).filter(F.col("community").isNotNull())
     counts = req.groupBy("community").agg(F.count("request_id").alias("request_count"))
-    census = banded_census_by_name(spark, root).select("community", "income_band")
+    census = banded_census_by_name(spark, root, ["income_band"])
     out = counts.join(census, "community", "inner")
     return out.orderBy(F.col("request_count").desc(), "community").select(
         "community", "income_band", "request_count"

@@ -130,7 +130,7 @@ def crime_population_fit(spark: SparkSession, root: str, years: Sequence[int] =
 def household_request_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of household count with total requests across communities."""
     vol = request_volume_by_income(spark, root).select("community", "request_count")
-    census = banded_census_by_name(spark, root).select("community", "household_count")
+    census = banded_census_by_name(spark, root, ["household_count"])
     pairs = vol.join(census, "community", "inner")
     fit = linear_fit(pairs, "household_count", "request_count", nulls="pairwise", corr_places=2)
     return fit.select("n", F.when(F.col("n") >= 2, F.col("correlation")).alias("correlation"))
@@ -246,7 +246,7 @@ def sector_leading_categories(spark: SparkSession, root: str, year: int = YEAR)
     """Per city sector, crime categories totalled over the communities each one leads."""
     rows = _crime_year_rows(spark, root, year).filter(F.col("group_category") == "crime")
     winners = top_per_group(group_totals(rows, "community", "category", "crime_count", "total"), "community", "total")
-    sectors = banded_census_by_name(spark, root).select("community", "sector").filter(F.col("sector").isNotNull())
+    sectors = banded_census_by_name(spark, root, ["sector"]).select("community", "sector").filter(F.col("sector").isNotNull())
     out = winners.join(sectors, "community", "inner")
     return out.groupBy("sector", "category").agg(
         F.sum("total").alias("crime_count"), F.count(F.lit(1)).alias("communities")
@@ -400,7 +400,7 @@ def rolling_twelve_month_crime(spark: SparkSession, root: str, last_year: int =
 def income_band_summary(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Per income band: communities, residents, incidents, pooled and mean crime rate."""
     rates = yearly_rates(spark, root, (year,))
-    census = banded_census_by_name(spark, root).select("community", "income_band")
+    census = banded_census_by_name(spark, root, ["income_band"])
     rows = rates.join(census, "community", "inner")
     both = F.col("population").isNotNull() & F.col("incident_count").isNotNull()
     out = rows.groupBy("income_band").agg(
@@ -520,18 +520,33 @@ def request_version_audit(spark: SparkSession, root: str) -> DataFrame:
 def socio_crime_correlations(
     spark: SparkSession, root: str, year: int = YEAR, measures: Sequence[str] = CENSUS_MEASURES
 ) -> DataFrame:
-    """Pearson correlation of the ``year`` crime rate with each census measure."""
+    """Pearson correlation of the ``year`` crime rate with each census measure.
+
+    All measures are reduced in one aggregation pass (n and five sums per
+    measure over its complete pairs), then turned into one row per measure.
+    """
     rates = yearly_rates(spark, root, (year,)).select("community", "crime_rate")
-    census = banded_census_by_name(spark, root).select("community", *measures)
+    census = banded_census_by_name(spark, root, list(measures)).select("community", *measures)
     rows = rates.join(census, "community", "inner")
-    fits = []
-    for m in measures:
-        f = linear_fit(rows, m, "crime_rate", nulls="pairwise", corr_places=None)
-        fits.append(f.select(
-            F.lit(m).alias("measure"), "n",
-            F.when(F.col("n") >= 2, F.col("correlation")).alias("correlation"),
-        ))
-    return functools.reduce(DataFrame.unionByName, fits)
+    y = F.col("crime_rate").cast("double")
+    aggs = []
+    for i, m in enumerate(measures):
+        both = F.col(m).isNotNull() & F.col("crime_rate").isNotNull()
+        x = F.when(both, F.col(m).cast("double"))
+        yy = F.when(both, y)
+        aggs += [
+            F.count(x).alias(f"n{i}"), F.sum(x).alias(f"sx{i}"), F.sum(yy).alias(f"sy{i}"),
+            F.sum(x * x).alias(f"sxx{i}"), F.sum(yy * yy).alias(f"syy{i}"), F.sum(x * yy).alias(f"sxy{i}"),
+        ]
+    sums = rows.agg(*aggs)
+    per_measure = []
+    for i, m in enumerate(measures):
+        n, sx, sy = F.col(f"n{i}"), F.col(f"sx{i}"), F.col(f"sy{i}")
+        num = n * F.col(f"sxy{i}") - sx * sy
+        rad = (n * F.col(f"sxx{i}") - sx * sx) * (n * F.col(f"syy{i}") - sy * sy)
+        r = F.when((n >= 2) & (rad > 0), num / F.sqrt(rad))
+        per_measure.append(F.struct(F.lit(m).alias("measure"), n.cast("bigint").alias("n"), r.alias("correlation")))
+    return sums.select(F.inline(F.array(*per_measure)))
 
 
 def license_type_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -555,7 +570,7 @@ def top_crime_rate_communities(spark: SparkSession, root: str, year: int = YEAR,
     w = Window.orderBy(F.col("crime_rate").desc()).rowsBetween(Window.unboundedPreceding, -1)
     # ``hist`` holds at most ``top`` rows, so this window and the broadcast are bounded.
     cut = hist.withColumn("_higher", F.coalesce(F.sum("_c").over(w), F.lit(0))).filter(F.col("_higher") < top)
-    census = banded_census_by_name(spark, root).select("community", "income_band")
+    census = banded_census_by_name(spark, root, ["income_band"])
     out = rates.join(F.broadcast(cut), "crime_rate", "inner").join(census, "community", "left")
     return out.select(
         "community", "crime_rate", "income_band", (F.col("_higher") + 1).cast("int").alias("rank")

@@ -43,21 +43,30 @@ def census_by_name(census: DataFrame) -> DataFrame:
     return first_per_key(census, "community", "census_id", cols)
 
 
-def banded_census_by_name(spark: SparkSession, root: str) -> DataFrame:
-    """Census per community (smallest census_id) with its income band."""
-    return census_by_name(census_rows(spark, root)).withColumn("income_band", income_band())
+def banded_census_by_name(spark: SparkSession, root: str, cols: Sequence[str] | None = None) -> DataFrame:
+    """Census per community (smallest census_id) with its income band.
+
+    ``cols`` limits the census columns carried (community and income_band are
+    always there), so only those are read from the scan.
+    """
+    rows = census_rows(spark, root)
+    if cols is not None:
+        keep = ["census_id", "community", "median_income", *[c for c in cols if c not in ("income_band",)]]
+        rows = rows.select(*dict.fromkeys(keep))
+    out = census_by_name(rows).withColumn("income_band", income_band())
+    if cols is not None:
+        out = out.select("community", *[c for c in dict.fromkeys([*cols, "income_band"]) if c != "community"])
+    return out
 
 
-def population_by_year(spark: SparkSession, root: str) -> DataFrame:
+def population_by_year(spark: SparkSession, root: str, cols: Sequence[str] = ("population",)) -> DataFrame:
     """One population row per (community, year of census_date): greatest record_id wins."""
+    payload = ["record_id", *[c for c in cols if c != "record_id"]]
     pop = read_raw(spark, root, "population_history").select(
-        norm_name("community").alias("community"),
-        F.year("census_date").alias("year"),
-        "record_id", "population", "dwelling_count",
+        norm_name("community").alias("community"), F.year("census_date").alias("year"), *payload
     )
     return latest_per_key(
-        pop.filter(F.col("community").isNotNull()),
-        ["community", "year"], "record_id", ["community", "year", "record_id", "population", "dwelling_count"],
+        pop.filter(F.col("community").isNotNull()), ["community", "year"], "record_id", ["community", "year", *payload]
     )
 
 

@@ -25,7 +25,7 @@ MODEL_TERMS = ("median_income", "uni_pct", "post_sec_pct", "non_edu_pct")
 
 def _model_rows(spark: SparkSession, root: str, year: int, terms: Sequence[str]) -> DataFrame:
     rates = yearly_rates(spark, root, (year,)).select("community", "crime_rate")
-    census = banded_census_by_name(spark, root).select("community", *terms)
+    census = banded_census_by_name(spark, root, list(terms)).select("community", *terms)
     rows = rates.join(census, "community", "inner")
     cond = F.col("crime_rate").isNotNull()
     for t in terms:
@@ -89,7 +89,9 @@ def community_clusters(
     its cluster id and the raw features, so clusters can be profiled.
     """
     rates = yearly_rates(spark, root, (year,)).select("community", "crime_rate")
-    census = banded_census_by_name(spark, root).select("community", "median_income", "uni_pct", "post_sec_pct")
+    census = banded_census_by_name(spark, root, ["median_income", "uni_pct", "post_sec_pct"]).select(
+        "community", "median_income", "uni_pct", "post_sec_pct"
+    )
     rows = census.join(rates, "community", "inner")
     cond = F.lit(True)
     for f in features:

@@ -8,7 +8,6 @@ attempt folders, so a stop at any point costs at most the output in flight.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from civiclens.plans import analyses as A
 from civiclens.plans import tables as T
 from civiclens.sources.raw import read_raw
-from civiclens.sources.sinks import commit_table, output_dir
+from civiclens.sources.sinks import commit_table, output_dir, run_tag
 
 MANIFEST = "_manifest"
 _MANIFEST_SCHEMA = "output string, rows long, path string"
@@ -97,5 +96,5 @@ def socio_crime_report_run(
     The run folder is named by ``run_id`` (default: derived from ``root``), so a
     second call resumes the first one.
     """
-    tag = run_id or hashlib.sha1(root.encode()).hexdigest()[:12]
+    tag = run_id or run_tag("report", root)
     return run_study(spark, root, output_dir(spark, out_dir, "report", tag))

@@ -10,7 +10,6 @@ batch that died half-way is simply merged again.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from civiclens.functions.expressions import norm_name
 from civiclens.operators.core import latest_per_key
 from civiclens.sources.raw import read_raw
-from civiclens.sources.sinks import COMMITS, commit_table, output_dir, read_committed
+from civiclens.sources.sinks import COMMITS, commit_table, output_dir, read_committed, run_tag
 
 STATE_COLUMNS = ["request_id", "updated_at", "closed_at", "status", "service_name", "agency", "community"]
 
@@ -113,6 +112,6 @@ def upsert_service_requests(
     calling again with the same input resumes instead of starting over.
     """
     versions = read_raw(spark, root, "service_requests").withColumn("community", norm_name("community"))
-    tag = run_id or hashlib.sha1(root.encode()).hexdigest()[:12]
+    tag = run_id or run_tag("upsert", root, str(parts))
     state_dir = output_dir(spark, out_dir, "request_state", tag)
     return merge_batches(spark, versions, state_dir, parts)

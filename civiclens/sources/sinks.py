@@ -15,6 +15,7 @@ intermediate data.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Sequence
@@ -44,6 +45,14 @@ def output_dir(spark: SparkSession, out_dir: str | None, *parts: str) -> str:
     return "/".join([base, *parts])
 
 
+def run_tag(*parts: str) -> str:
+    """Stable name for a resumable run: the same inputs and library version give the same
+    folder, so a second call resumes the first; a new library version starts afresh."""
+    from civiclens import __version__
+
+    return hashlib.sha1("|".join([__version__, *parts]).encode()).hexdigest()[:12]
+
+
 def new_attempt_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 

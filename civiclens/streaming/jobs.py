@@ -14,7 +14,6 @@ keeps that on local disk with checkpointed snapshots).
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -28,13 +27,13 @@ from civiclens.plans.inputs import population_by_year
 from civiclens.plans.tables import YEARS
 from civiclens.sources.raw import table_path
 from civiclens.sources.schemas import CRIME_STATS, SERVICE_REQUESTS
-from civiclens.sources.sinks import output_dir
+from civiclens.sources.sinks import output_dir, run_tag
 from civiclens.streaming.sink import BatchLog, latest_view
 
 
 def stream_dirs(spark: SparkSession, name: str, source: str, out_dir: str | None) -> tuple[str, str]:
     """Checkpoint and sink folders of a job; stable per source so a re-run resumes."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = run_tag(name, source)
     base = output_dir(spark, out_dir, "streams", name, tag)
     return f"{base}/checkpoint", f"{base}/sink"
 
