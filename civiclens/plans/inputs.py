@@ -1,9 +1,10 @@
 """Cleaned inputs shared by the derived tables and analyses.
 
 Each function reads one raw table from a catalogue folder and returns a lazy
-DataFrame with community names normalized.  Nothing is cached here: when
-several outputs reuse an input in one run, the report runner commits it to a
-table once (see ``civiclens.plans.report``).
+DataFrame with community names normalized.  When the catalogue carries
+prepared inputs (``civiclens.sources.raw.Catalogue``, written by
+``civiclens.plans.staging``), the de-duplication and latest-version steps are
+read from those tables instead of being recomputed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civiclens.functions.expressions import norm_name, strict_bands, utc_year
 from civiclens.operators.core import first_per_key, latest_per_key
-from civiclens.sources.raw import read_raw
+from civiclens.sources.raw import prepared_path, read_raw
 
 # Household median income bounds of the study: low (0, 84705), medium
 # (84705, 112016), high above 112016; a value on a bound is left unlabelled.
@@ -49,11 +50,12 @@ def banded_census_by_name(spark: SparkSession, root: str, cols: Sequence[str] |
     ``cols`` limits the census columns carried (community and income_band are
     always there), so only those are read from the scan.
     """
-    rows = census_rows(spark, root)
+    staged = prepared_path(root, "census_by_name")
+    rows = spark.read.parquet(staged) if staged else census_rows(spark, root)
     if cols is not None:
         keep = ["census_id", "community", "median_income", *[c for c in cols if c not in ("income_band",)]]
         rows = rows.select(*dict.fromkeys(keep))
-    out = census_by_name(rows).withColumn("income_band", income_band())
+    out = (rows if staged else census_by_name(rows)).withColumn("income_band", income_band())
     if cols is not None:
         out = out.select("community", *[c for c in dict.fromkeys([*cols, "income_band"]) if c != "community"])
     return out
@@ -62,6 +64,9 @@ def banded_census_by_name(spark: SparkSession, root: str, cols: Sequence[str] |
 def population_by_year(spark: SparkSession, root: str, cols: Sequence[str] = ("population",)) -> DataFrame:
     """One population row per (community, year of census_date): greatest record_id wins."""
     payload = ["record_id", *[c for c in cols if c != "record_id"]]
+    staged = prepared_path(root, "population_by_year")
+    if staged:
+        return spark.read.parquet(staged).select("community", "year", *payload)
     pop = read_raw(spark, root, "population_history").select(
         norm_name("community").alias("community"), F.year("census_date").alias("year"), *payload
     )
@@ -77,9 +82,12 @@ def crime_rows(spark: SparkSession, root: str, cols: Sequence[str]) -> DataFrame
     columns first and then dropping exact duplicates is one narrow hash
     aggregate that reads only those columns from the scan.
     """
-    raw = read_raw(spark, root, "crime_stats")
     wanted = ["stat_id", *[c for c in cols if c != "stat_id"]]
-    out = raw.select(*wanted).distinct()
+    staged = prepared_path(root, "crime_stats_unique")
+    if staged:
+        out = spark.read.parquet(staged).select(*wanted)
+    else:
+        out = read_raw(spark, root, "crime_stats").select(*wanted).distinct()
     if "community" in wanted:
         out = out.withColumn("community", norm_name("community"))
     if "group_category" in wanted:
@@ -102,15 +110,19 @@ def latest_requests(
     Adds ``year`` (the stated requested_year when positive, else NULL) when
     requested; community is normalized after the pick.
     """
-    raw = read_raw(spark, root, "service_requests")
     wanted = list(cols) if cols else list(REQUEST_COLUMNS)
     need = ["request_id", "updated_at", *[c for c in wanted if c not in ("request_id", "updated_at", "year")]]
     if "year" in wanted and "requested_year" not in need:
         need.append("requested_year")
-    out = latest_per_key(
-        raw.select(*need), "request_id", "updated_at", need,
-        version_count="version_count" if version_count else None,
-    )
+    staged = prepared_path(root, "service_requests_current")
+    if staged:
+        out = spark.read.parquet(staged).select(*need, *(["version_count"] if version_count else []))
+    else:
+        raw = read_raw(spark, root, "service_requests")
+        out = latest_per_key(
+            raw.select(*need), "request_id", "updated_at", need,
+            version_count="version_count" if version_count else None,
+        )
     if "community" in need:
         out = out.withColumn("community", norm_name("community"))
     if "year" in wanted:

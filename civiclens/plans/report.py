@@ -1,6 +1,7 @@
 """End-to-end run of the study: every derived table and analysis, each stored as a table.
 
-Outputs are committed one by one (see ``civiclens.sources.sinks``) and each
+The cleaned inputs are staged once per run (``civiclens.plans.staging``), then
+outputs are committed one by one (see ``civiclens.sources.sinks``) and each
 commit is recorded in the run's manifest.  A re-run with the same run folder
 skips outputs already in the manifest and writes the others again into fresh
 attempt folders, so a stop at any point costs at most the output in flight.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from civiclens.plans import analyses as A
 from civiclens.plans import tables as T
+from civiclens.plans.staging import prepare_catalogue
 from civiclens.sources.raw import read_raw
 from civiclens.sources.sinks import commit_table, output_dir, run_tag
 
@@ -70,6 +72,7 @@ def run_study(
 
     ``stop_after`` ends the run after that many newly written outputs.
     """
+    catalogue = prepare_catalogue(spark, root, f"{run_dir}/_inputs")
     done_df = read_manifest(spark, run_dir)
     done = {r["output"] for r in done_df.select("output").distinct().collect()} if done_df is not None else set()
     written = 0
@@ -78,7 +81,7 @@ def run_study(
             continue
         if stop_after is not None and written >= stop_after:
             break
-        path = commit_table(build(spark, root), f"{run_dir}/{name}", **opts)
+        path = commit_table(build(spark, catalogue), f"{run_dir}/{name}", **opts)
         rows = spark.read.parquet(path).count()
         spark.createDataFrame([(name, rows, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
             f"{run_dir}/{MANIFEST}"
@@ -96,5 +99,5 @@ def socio_crime_report_run(
     The run folder is named by ``run_id`` (default: derived from ``root``), so a
     second call resumes the first one.
     """
-    tag = run_id or run_tag("report", root)
+    tag = run_id or run_tag("report", str(root))
     return run_study(spark, root, output_dir(spark, out_dir, "report", tag))

@@ -8,16 +8,44 @@ pushes filters into the scan.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclens.sources.schemas import RAW_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+@dataclass(frozen=True)
+class Catalogue:
+    """A raw catalogue folder together with cleaned inputs already prepared from it.
+
+    Jobs accept either a folder or a ``Catalogue``.  With a ``Catalogue``,
+    inputs such as the de-duplicated crime rows or the current state of each
+    request are read from the prepared tables instead of being recomputed
+    from the raw ones (see ``civiclens.plans.staging``).
+    """
+
+    root: str
+    prepared: tuple[tuple[str, str], ...] = ()
+
+    def __str__(self) -> str:
+        return self.root
+
+
+def catalogue_root(root: str | Catalogue) -> str:
+    return root.root if isinstance(root, Catalogue) else root
+
+
+def prepared_path(root: str | Catalogue, name: str) -> str | None:
+    """Folder of the prepared input ``name``, if ``root`` carries one."""
+    return dict(root.prepared).get(name) if isinstance(root, Catalogue) else None
+
+
+def table_path(root: str | Catalogue, name: str) -> str:
+    return f"{catalogue_root(root).rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, root: str | Catalogue, name: str) -> DataFrame:
     """Scan one raw table of the catalogue folder ``root`` with its declared schema."""
     schema = RAW_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(root, name))

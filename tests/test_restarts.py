@@ -14,6 +14,7 @@ from civiclens.sources.loaders import current_requests
 from civiclens.sources.raw import read_raw, table_path
 from civiclens.streaming import jobs as S
 from civiclens.functions.expressions import norm_name
+from tests.oracle_check import diff, rows_of_spark
 
 
 def _split_into_files(src: str, out_dir: str, parts: int, seed: int, repeat_every: int = 0) -> list[str]:
@@ -120,3 +121,14 @@ def test_study_run_resumes_and_reports_every_output(spark, data_dir, scratch_dir
     assert set(manifest) == {name for name, _, _ in outputs}
     for name, build, _ in outputs:
         assert manifest[name] == build(spark, root).count(), name
+
+
+def test_prepared_inputs_give_the_same_outputs(spark, sf01, scratch_dir):
+    from civiclens.plans.staging import prepare_catalogue
+
+    catalogue = prepare_catalogue(spark, sf01, f"{scratch_dir}/inputs")
+    again = prepare_catalogue(spark, sf01, f"{scratch_dir}/inputs")
+    assert again == catalogue
+    for name, build, _ in study_outputs(2016, 2015, tuple(range(2012, 2017))):
+        a, b = build(spark, sf01), build(spark, catalogue)
+        assert not diff(rows_of_spark(a), rows_of_spark(b)), name
