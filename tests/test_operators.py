@@ -168,3 +168,36 @@ def test_frequent_items_never_overcount_and_find_heavy_values(spark):
     for k, v in exact.items():
         assert k in got and v - 0.005 * n <= got[k] <= v
     assert set(got) <= set(exact)
+
+
+def test_period_change_equals_left_union_right_join(spark):
+    rows = [(f"k{i % 13}", 1 + (i % 2), i) for i in range(20)] + [("solo", 2, 5), ("only", 1, 4)]
+    df = spark.createDataFrame(rows, "k string, p int, v bigint").groupBy("k", "p").agg(F.max("v").alias("v"))
+    b = df.filter("p = 1").select("k", F.col("v").alias("before"))
+    a = df.filter("p = 2").select("k", F.col("v").alias("after"))
+    left = b.join(a, "k", "left").select("k", "before", "after")
+    right = b.join(a, "k", "right").select("k", "before", "after")
+    want = left.union(right).distinct()
+    got = period_change(df, "k", "p", "v", 1, 2).select("k", "before", "after")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_top_per_group_equals_join_on_group_maximum(spark):
+    rows = [(f"g{i % 9}", f"i{(i * 7) % 6}", (i * 13) % 5) for i in range(200)]
+    totals = group_totals(spark.createDataFrame(rows, "g string, item string, v bigint"), "g", "item", "v", "t")
+    best = totals.groupBy("g").agg(F.max("t").alias("t"))
+    want = totals.join(best, ["g", "t"], "inner").select("g", "item", "t")
+    got = top_per_group(totals, "g", "t").select("g", "item", "t")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_csv_export_imports_back_to_the_same_table(spark, sf01, scratch_dir):
+    from civiclens.sources.raw import import_csv, read_raw
+
+    table = read_raw(spark, sf01, "business_licenses")
+    table.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(f"{scratch_dir}/licences_csv")
+    back = import_csv(spark, f"{scratch_dir}/licences_csv", "business_licenses")
+    assert back.schema == table.schema
+    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
