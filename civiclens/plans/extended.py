@@ -591,3 +591,38 @@ def request_density_grid(spark: SparkSession, root: str, cell: float = 0.01) ->
     return cells.groupBy("cell_lat", "cell_lon", "year").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("service_name").alias("services")
     )
+
+
+def crime_rate_by_sector(spark: SparkSession, root: str, years: Sequence[int] = ALL_YEARS) -> DataFrame:
+    """Pooled crime rate per city sector and year.
+
+    Sums the yearly incident counts and populations of a sector's communities
+    (census sector of the smallest census_id per name) over the communities
+    where both are known, so a small community can't swing its sector's rate.
+    """
+    rates = yearly_rates(spark, root, years)
+    sectors = banded_census_by_name(spark, root, ["sector"]).select("community", "sector").filter(
+        F.col("sector").isNotNull()
+    )
+    rows = rates.join(sectors, "community", "inner")
+    both = F.col("population").isNotNull() & F.col("incident_count").isNotNull()
+    out = rows.groupBy("sector", "year").agg(
+        F.count(F.lit(1)).alias("communities"),
+        F.sum(F.when(both, F.col("incident_count"))).alias("incident_count"),
+        F.sum(F.when(both, F.col("population"))).alias("population"),
+    )
+    return out.withColumn("pooled_rate", rate_per_100k("incident_count", "population"))
+
+
+def resolution_time_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per service and calendar year of the request: closed requests and exact median hours to close."""
+    req = _closed_hours(spark, root, ["service_name"]).filter(F.col("hours").isNotNull()).withColumn(
+        "year", request_year()
+    )
+    counts = req.groupBy("service_name", "year").agg(
+        F.count(F.lit(1)).alias("closed"), F.avg("hours").alias("mean_hours")
+    )
+    med = exact_group_median(req, ["service_name", "year"], "hours", "median_hours")
+    return counts.join(med, ["service_name", "year"], "inner").select(
+        "service_name", "year", "closed", "mean_hours", "median_hours"
+    )

@@ -80,6 +80,8 @@ QUERIES = {
     "license_type_counts": X.license_type_counts,
     "top_crime_rate_communities": X.top_crime_rate_communities,
     "request_density_grid": X.request_density_grid,
+    "crime_rate_by_sector": X.crime_rate_by_sector,
+    "resolution_time_trend": X.resolution_time_trend,
 }
 
 ORACLES = oracle_queries()
