@@ -51,7 +51,7 @@ DISORDER_SERVICES = (
 
 
 def _year_population(spark: SparkSession, root: str, year: int) -> DataFrame:
-    return population_by_year(spark, root).filter(F.col("year") == year).select("community", "population")
+    return population_by_year(spark, root, years=(year,)).select("community", "population")
 
 
 def _community_totals(spark: SparkSession, root: str, year: int) -> DataFrame:

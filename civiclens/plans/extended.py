@@ -274,9 +274,7 @@ def community_year_panel(spark: SparkSession, root: str, years: Sequence[int] =
     grouped aggregate, instead of a chain of full outer joins.
     """
     ys = list(years)
-    pop = population_by_year(spark, root).filter(F.col("year").isin(ys)).select(
-        "community", "year", "population"
-    )
+    pop = population_by_year(spark, root, years=ys).select("community", "year", "population")
     crime = crime_rows(spark, root, ["community", "group_category", "crime_year", "crime_count"]).filter(
         F.col("community").isNotNull() & F.col("crime_year").isin(ys)
     ).select(

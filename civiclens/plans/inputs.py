@@ -61,13 +61,28 @@ def banded_census_by_name(spark: SparkSession, root: str, cols: Sequence[str] |
     return out
 
 
-def population_by_year(spark: SparkSession, root: str, cols: Sequence[str] = ("population",)) -> DataFrame:
-    """One population row per (community, year of census_date): greatest record_id wins."""
+def population_by_year(
+    spark: SparkSession, root: str, cols: Sequence[str] = ("population",), years: Sequence[int] | None = None
+) -> DataFrame:
+    """One population row per (community, year of census_date): greatest record_id wins.
+
+    ``years`` keeps only those census years; it is also applied as a
+    census_date range so that the Parquet scan can skip row groups.
+    """
     payload = ["record_id", *[c for c in cols if c != "record_id"]]
     staged = prepared_path(root, "population_by_year")
     if staged:
-        return spark.read.parquet(staged).select("community", "year", *payload)
-    pop = read_raw(spark, root, "population_history").select(
+        out = spark.read.parquet(staged).select("community", "year", *payload)
+        return out.filter(F.col("year").isin(list(years))) if years is not None else out
+    raw = read_raw(spark, root, "population_history")
+    if years is not None:
+        ys = list(years)
+        raw = raw.filter(
+            (F.col("census_date") >= F.make_date(F.lit(min(ys)), F.lit(1), F.lit(1)))
+            & (F.col("census_date") < F.make_date(F.lit(max(ys) + 1), F.lit(1), F.lit(1)))
+            & F.year("census_date").isin(ys)
+        )
+    pop = raw.select(
         norm_name("community").alias("community"), F.year("census_date").alias("year"), *payload
     )
     return latest_per_key(

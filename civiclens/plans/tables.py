@@ -63,7 +63,7 @@ def incident_rates(spark: SparkSession, root: str, year: int = YEAR) -> DataFram
     crime = crime_rows(
         spark, root, ["community", "group_category", "category", "crime_year", "crime_count"]
     ).filter(F.col("community").isNotNull())
-    pop = population_by_year(spark, root).filter(F.col("year") == year)
+    pop = population_by_year(spark, root, years=(year,))
     out = per_capita_rate(crime, pop, "community", "crime_count")
     return out.select(
         "stat_id", "community", "group_category", "category", "crime_year", "crime_count",
@@ -83,7 +83,7 @@ def yearly_rates(spark: SparkSession, root: str, years: Sequence[int] = YEARS) -
     counts = crime.groupBy("community", F.col("crime_year").alias("year")).agg(
         F.sum("crime_count").alias("incident_count")
     )
-    pop = population_by_year(spark, root).select("community", "year", "population")
+    pop = population_by_year(spark, root, years=years).select("community", "year", "population")
     out = counts.join(pop, ["community", "year"], "inner")
     return out.select(
         F.col("year").cast("int").alias("year"), "community", "incident_count", "population",

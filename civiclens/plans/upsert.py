@@ -10,14 +10,14 @@ batch that died half-way is simply merged again.
 
 from __future__ import annotations
 
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.functions.expressions import norm_name
 from civiclens.operators.core import latest_per_key
 from civiclens.sources.raw import read_raw
-from civiclens.sources.sinks import COMMITS, commit_table, output_dir, read_committed, run_tag
+from civiclens.sources.sinks import COMMITS, commit_table, committed_path, output_dir, run_tag
 
 STATE_COLUMNS = ["request_id", "updated_at", "closed_at", "status", "service_name", "agency", "community"]
 
@@ -60,7 +60,7 @@ def stored_bounds(spark: SparkSession, versions: DataFrame, state_dir: str, part
     path = f"{state_dir}/_bounds"
     try:
         rows = spark.read.schema("bounds array<bigint>").json(path).collect()
-    except Exception:
+    except AnalysisException:
         rows = []
     if rows:
         return [int(v) for v in rows[0]["bounds"]]
@@ -72,7 +72,7 @@ def stored_bounds(spark: SparkSession, versions: DataFrame, state_dir: str, part
 def last_committed_batch(spark: SparkSession, state_dir: str) -> int:
     try:
         log = spark.read.schema("batch string").json(f"{state_dir}/{COMMITS}")
-    except Exception:
+    except AnalysisException:
         return 0
     row = log.agg(F.max(F.col("batch").cast("int")).alias("b")).collect()[0]
     return int(row["b"] or 0)
@@ -88,19 +88,19 @@ def merge_batches(
     """
     batches = version_batches(versions, stored_bounds(spark, versions, state_dir, parts))
     done = last_committed_batch(spark, state_dir)
+    state_path = committed_path(spark, state_dir)
     merged_now = 0
     for k, batch in enumerate(batches, start=1):
         if k <= done:
             continue
         if stop_after is not None and merged_now >= stop_after:
             break
-        state = read_committed(spark, state_dir)
-        commit_table(merge_versions(state, batch), state_dir, info={"batch": str(k)})
+        state = spark.read.parquet(state_path) if state_path else None
+        state_path = commit_table(merge_versions(state, batch), state_dir, info={"batch": str(k)})
         merged_now += 1
-    state = read_committed(spark, state_dir)
-    if state is None:
+    if state_path is None:
         return spark.createDataFrame([], versions.select(*STATE_COLUMNS).schema)
-    return state.select(*STATE_COLUMNS)
+    return spark.read.parquet(state_path).select(*STATE_COLUMNS)
 
 
 def upsert_service_requests(

@@ -160,7 +160,7 @@ def stream_yearly_crime_rates(
     """Yearly crime rates kept current from the crime statistics feed."""
     source = table_path(root, "crime_stats")
     checkpoint, sink_dir = stream_dirs(spark, "yearly_crime_rates", source, out_dir)
-    yearly_rates_stream(spark, source, population_by_year(spark, root), checkpoint, sink_dir,
+    yearly_rates_stream(spark, source, population_by_year(spark, root, years=YEARS), checkpoint, sink_dir,
                         files_per_batch=files_per_batch)
     rows = BatchLog(spark, sink_dir, RATE_ROWS).read()
     return latest_view(rows, ["community", "year"], ["batch_id"], RATE_ROWS.fieldNames())
