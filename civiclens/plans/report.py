@@ -1,8 +1,9 @@
 """End-to-end run of the study: every derived table and analysis, each stored as a table.
 
 The cleaned inputs are staged once per run (``civiclens.plans.staging``), then
-outputs are committed one by one (see ``civiclens.sources.sinks``) and each
-commit is recorded in the run's manifest.  A re-run with the same run folder
+outputs are written one by one into fresh attempt folders (see
+``civiclens.sources.sinks``); an output counts as written once its attempt is
+recorded in the run's manifest, which is the run's commit log.  A re-run with the same run folder
 skips outputs already in the manifest and writes the others again into fresh
 attempt folders, so a stop at any point costs at most the output in flight.
 """
@@ -81,7 +82,7 @@ def run_study(
             continue
         if stop_after is not None and written >= stop_after:
             break
-        path = commit_table(build(spark, catalogue), f"{run_dir}/{name}", **opts)
+        path = commit_table(build(spark, catalogue), f"{run_dir}/{name}", log=False, **opts)
         rows = spark.read.parquet(path).count()
         spark.createDataFrame([(name, rows, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
             f"{run_dir}/{MANIFEST}"

@@ -65,13 +65,15 @@ def commit_table(
     order_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
     info: dict[str, str] | None = None,
+    log: bool = True,
 ) -> str:
     """Write ``df`` as a new committed version of the table in ``table_dir``.
 
     ``order_by`` writes the files globally sorted (a range shuffle);
     ``cluster_by`` range-partitions on those columns first so that each task
     writes few ``partition_by`` folders with files of even size.  Returns the
-    attempt folder that now holds the table.
+    attempt folder that now holds the table.  With ``log=False`` the caller
+    records the attempt in its own log (a run manifest) instead.
     """
     spark = df.sparkSession
     attempt = f"{table_dir.rstrip('/')}/v-{new_attempt_id()}"
@@ -84,6 +86,8 @@ def commit_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt)
+    if not log:
+        return attempt
     record = {"path": attempt, "committed_ns": str(time.time_ns())}
     record.update(info or {})
     keys = sorted(record)
