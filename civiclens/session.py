@@ -16,7 +16,9 @@ def build_session(
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Start (or reuse) a session with adaptive execution and UTC calendar fields."""
+    """Start (or reuse) a session with adaptive execution, UTC calendar fields and a
+    RocksDB state store for the streaming jobs (their de-duplication state keeps
+    one entry per request or crime row, so it must be able to live on disk)."""
     b = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -27,6 +29,10 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.ansi.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for k, v in (extra or {}).items():
         b = b.config(k, v)
