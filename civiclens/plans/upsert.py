@@ -1,11 +1,13 @@
 """Merging published request versions into a current-state table, batch by batch.
 
-The state table is a sequence of committed versions (see
-``civiclens.sources.sinks``); committing version k records that batch k has
-been merged.  A version replaces the stored row of its request only when its
-updated_at is greater, so merging a batch twice, or an older version, changes
-nothing.  After a stop the merge resumes from the last committed batch, and a
-batch that died half-way is simply merged again.
+Each batch's newest version per request is appended to a change log as one
+committed entry (``civiclens.streaming.sink.BatchLog``), so merging a batch
+costs work in proportion to the batch, not to the whole table.  The current
+state is the version with the greatest updated_at per request over the log: a
+version replaces the stored one only when it is newer, and merging a batch
+twice, or an older version, changes nothing.  After the last batch the state
+is compacted once into a committed snapshot.  A stop at any point resumes from
+the last committed batch; a batch that died half-way is simply merged again.
 """
 
 from __future__ import annotations
@@ -13,21 +15,21 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civiclens.functions.expressions import norm_name
 from civiclens.operators.core import latest_per_key
 from civiclens.sources.raw import read_raw
-from civiclens.sources.sinks import COMMITS, commit_table, committed_path, output_dir, run_tag
+from civiclens.sources.sinks import commit_table, committed_path, output_dir, run_tag
+from civiclens.streaming.sink import BatchLog, latest_view
 
 STATE_COLUMNS = ["request_id", "updated_at", "closed_at", "status", "service_name", "agency", "community"]
-
-
-def merge_versions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Newest version per request over the stored state and a batch of versions."""
-    rows = batch.select(*STATE_COLUMNS)
-    if state is not None:
-        rows = state.select(*STATE_COLUMNS).unionByName(rows)
-    return latest_per_key(rows, "request_id", "updated_at", STATE_COLUMNS)
+STATE_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("updated_at", T.TimestampType()),
+    T.StructField("closed_at", T.TimestampType()), T.StructField("status", T.StringType()),
+    T.StructField("service_name", T.StringType()), T.StructField("agency", T.StringType()),
+    T.StructField("community", T.StringType()),
+])
 
 
 def batch_bounds(versions: DataFrame, parts: int) -> list[int]:
@@ -69,38 +71,47 @@ def stored_bounds(spark: SparkSession, versions: DataFrame, state_dir: str, part
     return bounds
 
 
-def last_committed_batch(spark: SparkSession, state_dir: str) -> int:
-    try:
-        log = spark.read.schema("batch string").json(f"{state_dir}/{COMMITS}")
-    except AnalysisException:
+def last_committed_batch(log: BatchLog) -> int:
+    commits = log.committed()
+    if commits is None:
         return 0
-    row = log.agg(F.max(F.col("batch").cast("int")).alias("b")).collect()[0]
+    row = commits.agg(F.max("batch_id").alias("b")).collect()[0]
     return int(row["b"] or 0)
 
 
+def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Newest version per request over every committed batch of the change log."""
+    rows = BatchLog(spark, f"{state_dir}/log", STATE_SCHEMA).read()
+    return latest_view(rows, ["request_id"], ["updated_at"], STATE_COLUMNS)
+
+
 def merge_batches(
     spark: SparkSession, versions: DataFrame, state_dir: str, parts: int = 10, stop_after: int | None = None
 ) -> DataFrame:
     """Merge ``versions`` into the state table in ``parts`` updated_at-ordered batches.
 
     Resumes after the last committed batch.  ``stop_after`` ends the run after
-    that many batches (to exercise restarts).  Returns the stored state.
+    that many batches (to exercise restarts); the state merged so far is
+    returned.  Once every batch is merged the state is compacted into a
+    committed snapshot, which later calls return directly.
     """
+    snapshot_dir = f"{state_dir}/snapshot"
+    done_path = committed_path(spark, snapshot_dir)
+    if done_path:
+        return spark.read.parquet(done_path).select(*STATE_COLUMNS)
+    log = BatchLog(spark, f"{state_dir}/log", STATE_SCHEMA)
     batches = version_batches(versions, stored_bounds(spark, versions, state_dir, parts))
-    done = last_committed_batch(spark, state_dir)
-    state_path = committed_path(spark, state_dir)
+    done = last_committed_batch(log)
     merged_now = 0
     for k, batch in enumerate(batches, start=1):
         if k <= done:
             continue
         if stop_after is not None and merged_now >= stop_after:
-            break
-        state = spark.read.parquet(state_path) if state_path else None
-        state_path = commit_table(merge_versions(state, batch), state_dir, info={"batch": str(k)})
+            return current_state(spark, state_dir)
+        log.write(latest_per_key(batch.select(*STATE_COLUMNS), "request_id", "updated_at", STATE_COLUMNS), k)
         merged_now += 1
-    if state_path is None:
-        return spark.createDataFrame([], versions.select(*STATE_COLUMNS).schema)
-    return spark.read.parquet(state_path).select(*STATE_COLUMNS)
+    path = commit_table(current_state(spark, state_dir), snapshot_dir, info={"batches": str(len(batches))})
+    return spark.read.parquet(path).select(*STATE_COLUMNS)
 
 
 def upsert_service_requests(
