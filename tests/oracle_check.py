@@ -38,6 +38,17 @@ def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+SPARK_TYPE_OF_DUCK = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+    "TIMESTAMP WITH TIME ZONE": "timestamp", "BOOLEAN": "boolean", "VARCHAR[]": "array<string>",
+}
+
+
+def duck_types(con, sql: str) -> list[str]:
+    rel = con.sql(sql)
+    return [SPARK_TYPE_OF_DUCK.get(str(t), str(t)) for t in rel.types]
+
+
 def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]

@@ -12,7 +12,7 @@ from civiclens.plans import upsert as U
 from civiclens.plans.oracles import oracle_queries
 from civiclens.sources import loaders as L
 from civiclens.streaming import jobs as S
-from tests.oracle_check import diff, duck, rows_of_duck, rows_of_spark
+from tests.oracle_check import diff, duck, duck_types, rows_of_duck, rows_of_spark
 
 QUERIES = {
     "census_snapshot": T.census_snapshot,
@@ -103,6 +103,7 @@ def test_query_matches_oracle(spark, data_dir, name, catalogue):
     df = QUERIES[name](spark, root)
     cols, expected = rows_of_duck(duck(root), ORACLES[name])
     assert df.columns == cols
+    assert [f.dataType.simpleString() for f in df.schema.fields] == duck_types(duck(root), ORACLES[name])
     if (name, catalogue) in ARRIVAL_ORDER_DEPENDENT:
         df = df.groupBy(cols[0]).agg(F.sum(cols[-1]).alias(cols[-1]))
         _, expected = rows_of_duck(
