@@ -431,44 +431,58 @@ def request_resolution_by_service(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _month_index(ts: str) -> F.Column:
-    """Index of the first month end at or after ``ts``, counting the end of January 2012 as 0."""
+def _month_index(ts: str, first_year: int) -> F.Column:
+    """Index of the first month end at or after ``ts``; the end of January of ``first_year`` is 0."""
     y, m = utc_year(ts), utc_month(ts)
-    idx = (y - 2012) * 12 + m - 1
+    idx = (y - first_year) * 12 + m - 1
     on_boundary = F.col(ts) == utc_instant(y, m)
     return F.when(on_boundary, idx - 1).otherwise(idx)
 
 
-def open_request_backlog_monthly(
-    spark: SparkSession, root: str, first_year: int = 2012, last_year: int = 2019
-) -> DataFrame:
-    """Requests open at each month end per agency, every agency and month listed.
+def monthly_backlog(req: DataFrame, key: str, first_year: int, last_year: int) -> DataFrame:
+    """Requests open at each month end per ``key`` value, every value and month listed.
 
-    Each request adds +1 at the first month end it is open and -1 at the
-    first month end after it closed; a running sum over the months of each
-    agency gives the backlog, so no request is ever paired with every month.
+    ``req`` holds one row per request with requested_at, closed_at and ``key``.
+    Each request adds +1 at the first month end it is open and -1 at the first
+    month end after it closed; a running sum over the months of each key value
+    gives the backlog, so no request is ever paired with every month.
     """
-    if first_year != 2012:
-        raise ValueError("month indexes start in January 2012")
     months = (last_year - first_year + 1) * 12
-    req = latest_requests(spark, root, ["requested_at", "closed_at", "agency"])
-    start = F.greatest(_month_index("requested_at"), F.lit(0))
+    start = F.greatest(_month_index("requested_at", first_year), F.lit(0))
     end = F.when(F.col("closed_at").isNull(), F.lit(months)).otherwise(
-        F.least(_month_index("closed_at"), F.lit(months))
-    )
-    spans = req.select("agency", start.alias("s"), end.alias("e")).filter(F.col("s") < F.col("e"))
-    deltas = spans.select("agency", F.col("s").alias("m"), F.lit(1).alias("d")).unionByName(
-        spans.filter(F.col("e") < months).select("agency", F.col("e").alias("m"), F.lit(-1).alias("d"))
-    ).groupBy("agency", "m").agg(F.sum("d").alias("d"))
-    agencies = req.select("agency").distinct()
-    spine = agencies.select("agency", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("m"))
-    keys = [spine["agency"].eqNullSafe(deltas["agency"]), spine["m"] == deltas["m"]]
-    full = spine.join(deltas, keys, "left").select(spine["agency"], spine["m"], F.coalesce(deltas["d"], F.lit(0)).alias("d"))
-    w = Window.partitionBy("agency").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+        F.least(_month_index("closed_at", first_year), F.lit(months))
+    )
+    spans = req.select(key, start.alias("s"), end.alias("e")).filter(F.col("s") < F.col("e"))
+    deltas = spans.select(key, F.col("s").alias("m"), F.lit(1).alias("d")).unionByName(
+        spans.filter(F.col("e") < months).select(key, F.col("e").alias("m"), F.lit(-1).alias("d"))
+    ).groupBy(key, "m").agg(F.sum("d").alias("d"))
+    values = req.select(key).distinct()
+    spine = values.select(key, F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("m"))
+    keys = [spine[key].eqNullSafe(deltas[key]), spine["m"] == deltas["m"]]
+    full = spine.join(deltas, keys, "left").select(
+        spine[key], spine["m"], F.coalesce(deltas["d"], F.lit(0)).alias("d")
+    )
+    w = Window.partitionBy(key).orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
     month = F.make_date(F.lit(first_year) + F.floor(F.col("m") / 12), F.col("m") % 12 + 1, F.lit(1))
-    return full.select(
-        month.alias("month"), "agency", F.sum("d").over(w).cast("bigint").alias("open_requests")
+    return full.select(month.alias("month"), key, F.sum("d").over(w).cast("bigint").alias("open_requests"))
+
+
+def open_request_backlog_monthly(
+    spark: SparkSession, root: str, first_year: int = 2012, last_year: int = 2019
+) -> DataFrame:
+    """Requests open at each month end per agency (NULL agency included), 0 when none."""
+    req = latest_requests(spark, root, ["requested_at", "closed_at", "agency"])
+    return monthly_backlog(req, "agency", first_year, last_year)
+
+
+def community_backlog_monthly(
+    spark: SparkSession, root: str, first_year: int = 2012, last_year: int = 2019
+) -> DataFrame:
+    """Requests open at each month end per community (names normalized; NULL community dropped)."""
+    req = latest_requests(spark, root, ["requested_at", "closed_at", "community"]).filter(
+        F.col("community").isNotNull()
     )
+    return monthly_backlog(req, "community", first_year, last_year).select("month", "community", "open_requests")
 
 
 def agency_workload_by_year(spark: SparkSession, root: str) -> DataFrame:

@@ -82,6 +82,7 @@ QUERIES = {
     "request_density_grid": X.request_density_grid,
     "crime_rate_by_sector": X.crime_rate_by_sector,
     "resolution_time_trend": X.resolution_time_trend,
+    "community_backlog_monthly": X.community_backlog_monthly,
 }
 
 ORACLES = oracle_queries()
