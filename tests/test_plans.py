@@ -39,3 +39,24 @@ def test_year_filter_reaches_the_licence_scan(spark, sf01):
     plan = _plan(A.regulated_outlets_vs_crime(spark, sf01))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "business_licenses" in line]
     assert scans and all("EqualTo(status_year,2016)" in line for line in scans)
+
+
+@pytest.mark.parametrize(
+    "fn,table",
+    [
+        (A.top_services_high_income, "service_requests"),
+        (A.top_businesses_low_income, "business_licenses"),
+        (A.dominant_crime_low_income, "crime_stats"),
+    ],
+    ids=lambda x: getattr(x, "__name__", x),
+)
+def test_group_leaders_scan_the_fact_table_once(spark, sf01, fn, table):
+    plan = _plan(fn(spark, sf01))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and f"/{table}.parquet" in line]
+    assert len(scans) == 1
+
+
+def test_leaders_are_ranked_after_aggregating(spark, sf01):
+    plan = _plan(A.top_agency_by_crime_rate(spark, sf01))
+    assert plan.index("Window [rank(") < plan.index("HashAggregate(keys=[community")
+    assert "WindowGroupLimit" in plan
