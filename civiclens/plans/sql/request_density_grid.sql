@@ -6,5 +6,5 @@ WITH req AS (
     ) WHERE rn = 1
 )
 SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,
-       CAST(year(requested_at) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT service_name) AS BIGINT) AS services
+       CAST(year(requested_at AT TIME ZONE 'UTC') AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT service_name) AS BIGINT) AS services
 FROM req WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL

@@ -12,7 +12,7 @@ pop AS (
         FROM population_history WHERE community IS NOT NULL
     ) WHERE rn = 1
 )
-, c AS (SELECT community, CAST(year(requested_at) AS INTEGER) AS year, count(*) AS request_count FROM req WHERE community IS NOT NULL GROUP BY ALL)
+, c AS (SELECT community, CAST(year(requested_at AT TIME ZONE 'UTC') AS INTEGER) AS year, count(*) AS request_count FROM req WHERE community IS NOT NULL GROUP BY ALL)
 SELECT community, year, CAST(request_count AS BIGINT) AS request_count, p.population,
        CAST(request_count AS DOUBLE) * 100000 / NULLIF(p.population, 0) AS rate
 FROM c JOIN pop p USING (community, year)

@@ -4,7 +4,7 @@ WITH req AS (
     ) WHERE rn = 1
 ),
 h AS (
-    SELECT service_name, CAST(year(requested_at) AS INTEGER) AS year,
+    SELECT service_name, CAST(year(requested_at AT TIME ZONE 'UTC') AS INTEGER) AS year,
            (epoch_us(closed_at) - epoch_us(requested_at)) / 3600000000.0 AS hours
     FROM req WHERE closed_at IS NOT NULL AND closed_at >= requested_at
 )

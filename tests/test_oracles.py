@@ -112,3 +112,22 @@ def test_query_matches_oracle(spark, data_dir, name, catalogue):
         )
     problem = diff(rows_of_spark(df), expected)
     assert not problem, problem
+
+
+TIME_DEPENDENT = [
+    "request_volume_change", "agency_workload_by_year", "late_crime_rows_report", "open_request_backlog_monthly",
+    "request_density_grid", "request_rate_per_capita", "community_year_panel", "resolution_time_trend",
+]
+
+
+@pytest.mark.parametrize("name", TIME_DEPENDENT)
+def test_calendar_fields_do_not_depend_on_the_session_time_zone(spark, sf01, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Edmonton")
+    try:
+        got = rows_of_spark(QUERIES[name](spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    _, expected = rows_of_duck(duck(sf01), ORACLES[name])
+    problem = diff(got, expected)
+    assert not problem, problem
