@@ -11,6 +11,7 @@ attempt folders, so a stop at any point costs at most the output in flight.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -67,28 +68,35 @@ def read_manifest(spark: SparkSession, run_dir: str) -> DataFrame | None:
 
 def run_study(
     spark: SparkSession, root: str, run_dir: str, *, year: int = 2016, prior_year: int = 2015,
-    years: tuple[int, ...] = tuple(range(2012, 2017)), stop_after: int | None = None,
+    years: tuple[int, ...] = tuple(range(2012, 2017)), stop_after: int | None = None, parallel: int = 4,
 ) -> DataFrame:
     """Build and store every output not yet in the run's manifest; return the manifest.
 
+    Outputs don't depend on each other once the inputs are staged, so up to
+    ``parallel`` of them run as concurrent Spark jobs (each writes its own
+    folder); the manifest is appended from this thread only, after each write.
     ``stop_after`` ends the run after that many newly written outputs.
     """
     catalogue = prepare_catalogue(spark, root, f"{run_dir}/_inputs")
     done_df = read_manifest(spark, run_dir)
     done = {r["output"] for r in done_df.select("output").distinct().collect()} if done_df is not None else set()
-    written = 0
-    for name, build, opts in study_outputs(year, prior_year, years):
-        if name in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
+    todo = [(n, b, o) for n, b, o in study_outputs(year, prior_year, years) if n not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+
+    def write(item: tuple[str, Callable, dict]) -> tuple[str, int, str]:
+        name, build, opts = item
         path = commit_table(build(spark, catalogue), f"{run_dir}/{name}", log=False, **opts)
-        rows = spark.read.parquet(path).count()
-        spark.createDataFrame([(name, rows, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
-            f"{run_dir}/{MANIFEST}"
-        )
-        written += 1
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for name, rows, path in pool.map(write, todo):
+            spark.createDataFrame([(name, rows, path)], _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
+                f"{run_dir}/{MANIFEST}"
+            )
     manifest = read_manifest(spark, run_dir)
+    if manifest is None:
+        return spark.createDataFrame([], "output string, rows long")
     return manifest.groupBy("output").agg(F.max("rows").alias("rows"))
 
 

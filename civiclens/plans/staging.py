@@ -11,6 +11,7 @@ committed like any other table, so a resumed run reuses those already written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +33,21 @@ def staged_inputs(spark: SparkSession, root: str) -> dict[str, Callable[[], Data
     }
 
 
-def prepare_catalogue(spark: SparkSession, root: str | Catalogue, stage_dir: str) -> Catalogue:
-    """Commit the cleaned inputs of ``root`` under ``stage_dir`` (reusing committed ones)."""
+def prepare_catalogue(
+    spark: SparkSession, root: str | Catalogue, stage_dir: str, parallel: int = 4
+) -> Catalogue:
+    """Commit the cleaned inputs of ``root`` under ``stage_dir`` (reusing committed ones).
+
+    The inputs are independent, so up to ``parallel`` are written as concurrent
+    Spark jobs, each into its own folder.
+    """
     raw_root = catalogue_root(root)
-    paths = []
-    for name, build in staged_inputs(spark, raw_root).items():
+
+    def stage(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
+        name, build = item
         table_dir = f"{stage_dir.rstrip('/')}/{name}"
-        path = committed_path(spark, table_dir) or commit_table(build(), table_dir)
-        paths.append((name, path))
+        return name, committed_path(spark, table_dir) or commit_table(build(), table_dir)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        paths = list(pool.map(stage, staged_inputs(spark, raw_root).items()))
     return Catalogue(raw_root, tuple(paths))
