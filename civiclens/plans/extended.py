@@ -166,8 +166,13 @@ def disorder_vs_crime_by_community(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("ratio", F.try_divide(F.col("disorder_count").cast("double"), F.col("crime_count")))
 
 
-def approx_distinct_services_by_community(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct services and agencies per community (HyperLogLog++)."""
+def approx_distinct_services_by_community(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct services and agencies per community (HyperLogLog++).
+
+    A relative standard deviation of 2% keeps 5% error at better than two
+    standard deviations while each group's sketch stays a few kilobytes, so
+    many communities per task still fit the aggregation buffer.
+    """
     rows = read_raw(spark, root, "service_requests").select(
         norm_name("community").alias("community"), "service_name", "agency"
     ).filter(F.col("community").isNotNull())
@@ -188,8 +193,13 @@ def _closed_hours(spark: SparkSession, root: str, cols: Sequence[str]) -> DataFr
     )
 
 
-def approx_resolution_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile hours to close per service."""
+def approx_resolution_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile hours to close per service.
+
+    ``percentile_approx`` returns observed values whose rank is within
+    closed / ``accuracy`` of the exact rank: 0.1% by default, inside the 1%
+    the report needs, with a sketch of bounded size per service.
+    """
     closed = _closed_hours(spark, root, ["service_name"]).filter(F.col("hours").isNotNull())
     out = closed.groupBy("service_name").agg(
         F.count(F.lit(1)).alias("closed"),
