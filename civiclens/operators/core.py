@@ -39,10 +39,11 @@ def latest_per_key(
 ) -> DataFrame:
     """Keep, per ``key``, the values of the row with the greatest ``order``.
 
-    Implemented as one hash aggregation on ``key`` (``max_by`` of a struct), so
-    it combines map-side and never sorts whole groups.  ``version_count``
-    adds the number of distinct ``order`` values seen per key; exact copies of
-    a row count once.
+    Implemented as one aggregation on ``key`` (``max_by`` of a struct) with a
+    map-side partial step, so it is independent of row order and never gathers
+    a group's rows in a window; Spark runs it sort-based because the kept value
+    is a struct.  ``version_count`` adds the number of distinct ``order`` values
+    seen per key; exact copies of a row count once.
     """
     keys = _cols(key)
     payload = [c for c in cols if c not in keys and c != order]
@@ -50,11 +51,9 @@ def latest_per_key(
     if version_count:
         aggs.append(F.count_distinct(order).alias(version_count))
     out = df.groupBy(*keys).agg(*aggs)
-    sel = [*keys, *(F.col(f"_latest.{c}").alias(c) for c in [order, *payload])]
-    if version_count:
-        sel.append(version_count)
-    return out.select(*sel).select(*keys, *[c for c in cols if c not in keys], *(
-        [version_count] if version_count else []))
+    names = [*keys, *(c for c in cols if c not in keys)]
+    picked = [F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in names]
+    return out.select(*picked, *([version_count] if version_count else []))
 
 
 def first_per_key(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:

@@ -115,8 +115,10 @@ def read_committed(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def write_and_read(df: DataFrame, table_dir: str, **kwargs) -> DataFrame:
-    """Commit ``df`` to ``table_dir`` and return the stored table read back."""
+    """Commit ``df`` to ``table_dir`` and return the stored table read back.
+
+    The declared schema is reused for the read, so partition columns come back
+    with their original types and the columns in their original order.
+    """
     path = commit_table(df, table_dir, **kwargs)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not kwargs.get(
-        "partition_by"
-    ) else df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
