@@ -16,6 +16,7 @@ intermediate data.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import time
 import uuid
 from collections.abc import Sequence
@@ -28,9 +29,16 @@ COMMITS = "_commits"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for durable intermediate data."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    """The cluster's shared folder for durable intermediate data.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    A local-mode session without one gets a fresh scratch folder; a cluster
+    session must name shared storage, since a machine-local folder would not
+    survive the loss of that machine.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError(
