@@ -2,9 +2,11 @@
 
 Every function takes ``(spark, root)`` — ``root`` is the catalogue folder
 holding the raw tables — plus the study's parameters, and returns a lazy
-DataFrame.  Functions whose table is meant to be stored (the ``*_table``
-variants) commit it under ``out_dir`` (default: inside the session's
-``spark.checkpoint.dir``) and return the stored copy.
+DataFrame.  Tables that are meant to be stored (census_snapshot,
+income_education, yearly_crime_rates, crime_rate_change) are committed under
+``out_dir`` (default: inside the session's ``spark.checkpoint.dir``) and the
+stored copy is returned; the ``*_frame`` and ``yearly_rates`` functions give
+the same rows lazily, for composing into other jobs.
 """
 
 from __future__ import annotations
