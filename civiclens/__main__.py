@@ -16,7 +16,7 @@ import inspect
 
 from civiclens.session import build_session
 
-JOB_MODULES = ("tables", "analyses", "extended", "models", "upsert", "report")
+JOB_MODULES = ("tables", "analyses", "extended", "models", "report")
 
 
 def _job(path: str):

@@ -1,26 +1,28 @@
 """Merging published request versions into a current-state table, batch by batch.
 
-Each batch's newest version per request is appended to a change log as one
-committed entry (``civiclens.streaming.sink.BatchLog``), so merging a batch
-costs work in proportion to the batch, not to the whole table.  The current
-state is the version with the greatest updated_at per request over the log: a
-version replaces the stored one only when it is newer, and merging a batch
-twice, or an older version, changes nothing.  After the last batch the state
-is compacted once into a committed snapshot.  A stop at any point resumes from
+Request versions arrive as a sequence of batches (for example one per
+publication of the open-data feed).  Each batch's newest version per request
+is appended to a change log as one committed entry
+(``civiclens.streaming.sink.BatchLog``), so merging a batch costs work in
+proportion to the batch, not to the whole table.  The current state is the
+version with the greatest updated_at per request over the log: a version
+replaces the stored one only when it is newer, and merging a batch twice, or
+an older version, changes nothing.  After the last batch the state is
+compacted once into a committed snapshot.  A stop at any point resumes from
 the last committed batch; a batch that died half-way is simply merged again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civiclens.functions.expressions import norm_name
 from civiclens.operators.core import latest_per_key
-from civiclens.sources.raw import read_raw
-from civiclens.sources.sinks import commit_table, committed_path, output_dir, run_tag
+from civiclens.sources.sinks import commit_table, committed_path, output_dir
 from civiclens.streaming.sink import BatchLog, latest_view
 
 STATE_COLUMNS = ["request_id", "updated_at", "closed_at", "status", "service_name", "agency", "community"]
@@ -32,45 +34,6 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def batch_bounds(versions: DataFrame, parts: int) -> list[int]:
-    """updated_at cut points (epoch microseconds) splitting the versions into ``parts`` ranges.
-
-    One approximate-quantile aggregate; only ``parts - 1`` numbers reach the driver.
-    """
-    qs = [i / parts for i in range(1, parts)]
-    row = versions.agg(F.percentile_approx(F.unix_micros("updated_at"), qs, 10000).alias("q")).collect()[0]
-    return [int(v) for v in (row["q"] or [])]
-
-
-def version_batches(versions: DataFrame, bounds: list[int]) -> list[DataFrame]:
-    """Split versions into consecutive updated_at ranges (bounds are inclusive upper ends)."""
-    t = F.unix_micros("updated_at")
-    out, lo = [], None
-    for hi in [*bounds, None]:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t > F.lit(lo))
-        if hi is not None:
-            cond = cond & (t <= F.lit(hi))
-        out.append(versions.filter(cond))
-        lo = hi
-    return out
-
-
-def stored_bounds(spark: SparkSession, versions: DataFrame, state_dir: str, parts: int) -> list[int]:
-    """Batch bounds fixed by the first run, so a resumed run splits the versions the same way."""
-    path = f"{state_dir}/_bounds"
-    try:
-        rows = spark.read.schema("bounds array<bigint>").json(path).collect()
-    except AnalysisException:
-        rows = []
-    if rows:
-        return [int(v) for v in rows[0]["bounds"]]
-    bounds = batch_bounds(versions, parts)
-    spark.createDataFrame([(bounds,)], "bounds array<bigint>").coalesce(1).write.mode("errorifexists").json(path)
-    return bounds
-
-
 def last_committed_batch(log: BatchLog) -> int:
     commits = log.committed()
     if commits is None:
@@ -85,12 +48,20 @@ def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return latest_view(rows, ["request_id"], ["updated_at"], STATE_COLUMNS)
 
 
+def batch_state_rows(batch: DataFrame) -> DataFrame:
+    """A batch of raw request versions as state rows: community name normalized,
+    one row per request (its newest version in the batch)."""
+    rows = batch.select(*STATE_COLUMNS).withColumn("community", norm_name("community"))
+    return latest_per_key(rows, "request_id", "updated_at", STATE_COLUMNS)
+
+
 def merge_batches(
-    spark: SparkSession, versions: DataFrame, state_dir: str, parts: int = 10, stop_after: int | None = None
+    spark: SparkSession, batches: Sequence[DataFrame], state_dir: str, stop_after: int | None = None
 ) -> DataFrame:
-    """Merge ``versions`` into the state table in ``parts`` updated_at-ordered batches.
+    """Merge raw request-version ``batches`` (in arrival order) into the state in ``state_dir``.
 
-    Resumes after the last committed batch.  ``stop_after`` ends the run after
+    A call with the same ``state_dir`` must be given the same batches; it
+    resumes after the last committed batch.  ``stop_after`` ends the run after
     that many batches (to exercise restarts); the state merged so far is
     returned.  Once every batch is merged the state is compacted into a
     committed snapshot, which later calls return directly.
@@ -100,7 +71,6 @@ def merge_batches(
     if done_path:
         return spark.read.parquet(done_path).select(*STATE_COLUMNS)
     log = BatchLog(spark, f"{state_dir}/log", STATE_SCHEMA)
-    batches = version_batches(versions, stored_bounds(spark, versions, state_dir, parts))
     done = last_committed_batch(log)
     merged_now = 0
     for k, batch in enumerate(batches, start=1):
@@ -108,21 +78,19 @@ def merge_batches(
             continue
         if stop_after is not None and merged_now >= stop_after:
             return current_state(spark, state_dir)
-        log.write(latest_per_key(batch.select(*STATE_COLUMNS), "request_id", "updated_at", STATE_COLUMNS), k)
+        log.write(batch_state_rows(batch), k)
         merged_now += 1
     path = commit_table(current_state(spark, state_dir), snapshot_dir, info={"batches": str(len(batches))})
     return spark.read.parquet(path).select(*STATE_COLUMNS)
 
 
-def upsert_service_requests(
-    spark: SparkSession, root: str, out_dir: str | None = None, parts: int = 10, run_id: str | None = None
+def upsert_requests(
+    spark: SparkSession, batches: Sequence[DataFrame], run_id: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the published request versions into the current-state table in ten batches.
+    """Merge ``batches`` into the current-state table of run ``run_id``.
 
-    The state folder is named by ``run_id`` (default: derived from ``root``), so
-    calling again with the same input resumes instead of starting over.
+    The state lives in ``<out_dir>/request_state/<run_id>`` (``out_dir``
+    defaults to the session's shared checkpoint folder), so calling again with
+    the same run id and batches resumes instead of starting over.
     """
-    versions = read_raw(spark, root, "service_requests").withColumn("community", norm_name("community"))
-    tag = run_id or run_tag("upsert", root, str(parts))
-    state_dir = output_dir(spark, out_dir, "request_state", tag)
-    return merge_batches(spark, versions, state_dir, parts)
+    return merge_batches(spark, batches, output_dir(spark, out_dir, "request_state", run_id))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from civiclens.plans import analyses as A
 from civiclens.plans import extended as X
 from civiclens.plans import tables as T
-from civiclens.plans import upsert as U
 from civiclens.plans.oracles import oracle_queries
 from civiclens.sources import loaders as L
 from civiclens.streaming import jobs as S
@@ -44,7 +43,6 @@ QUERIES = {
     "load_crime_stats": L.load_crime_stats,
     "load_business_licenses": L.load_business_licenses,
     "load_service_requests": L.load_service_requests,
-    "upsert_service_requests": U.upsert_service_requests,
     "stream_service_requests_latest": S.stream_service_requests_latest,
     "stream_yearly_crime_rates": S.stream_yearly_crime_rates,
     "stream_hourly_request_counts": S.stream_hourly_request_counts,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from civiclens.plans.inputs import population_by_year
 from civiclens.plans.report import run_study, study_outputs
@@ -13,7 +14,6 @@ from civiclens.plans.upsert import STATE_COLUMNS, merge_batches
 from civiclens.sources.loaders import current_requests
 from civiclens.sources.raw import read_raw, table_path
 from civiclens.streaming import jobs as S
-from civiclens.functions.expressions import norm_name
 from tests.oracle_check import diff, rows_of_spark
 
 
@@ -83,8 +83,6 @@ def test_yearly_rate_stream_counts_late_repeats_once(spark, sf01, scratch_dir):
 def test_open_requests_stream_matches_batch(spark, sf01, scratch_dir):
     import os
 
-    from pyspark.sql import functions as F
-
     os.makedirs(f"{scratch_dir}/parts")
     os.makedirs(f"{scratch_dir}/feed")
     files = _split_into_files(table_path(sf01, "service_requests"), f"{scratch_dir}/parts", 4, seed=11)
@@ -101,14 +99,19 @@ def test_open_requests_stream_matches_batch(spark, sf01, scratch_dir):
 
 
 def test_batch_merge_resumes_and_replays_idempotently(spark, sf01, scratch_dir):
-    versions = read_raw(spark, sf01, "service_requests").withColumn("community", norm_name("community"))
+    versions = read_raw(spark, sf01, "service_requests")
+    # Versions arrive out of order: each batch is a hash slice of all versions,
+    # and the last batch repeats the first two, so old and repeated versions
+    # reach the merge after newer ones.
+    slot = F.abs(F.xxhash64("request_id", "updated_at")) % 8
+    batches = [versions.filter(slot == k) for k in range(8)] + [versions.filter(slot <= 1)]
     state_dir = f"{scratch_dir}/state"
-    merge_batches(spark, versions, state_dir, parts=10, stop_after=4)
-    merge_batches(spark, versions, state_dir, parts=10, stop_after=3)
-    final = merge_batches(spark, versions, state_dir, parts=10)
+    merge_batches(spark, batches, state_dir, stop_after=4)
+    merge_batches(spark, batches, state_dir, stop_after=3)
+    final = merge_batches(spark, batches, state_dir)
     want = current_requests(spark, sf01).select(*STATE_COLUMNS)
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
-    again = merge_batches(spark, versions, f"{scratch_dir}/state", parts=10)
+    again = merge_batches(spark, batches, state_dir)
     assert again.exceptAll(want).count() == 0
 
 
