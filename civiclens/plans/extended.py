@@ -648,3 +648,30 @@ def resolution_time_trend(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(med, ["service_name", "year"], "inner").select(
         "service_name", "year", "closed", "mean_hours", "median_hours"
     )
+
+
+# Licence statuses that mean the licence is in force (compared upper-cased, trimmed).
+IN_FORCE_STATUSES = ("LICENSED", "RENEWAL LICENSED")
+
+
+def license_status_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and status year: licences whose dates contradict their status.
+
+    ``licensed_after_expiry`` counts licences in force in a status year after
+    the year they expired; ``expiry_before_issue`` counts licences that expire
+    before they were first issued; ``missing_expiry`` counts licences with no
+    expiry date.  Every (community, status_year) with a licence gets a row, so
+    the counts read against ``licenses``; a NULL community or status year is its
+    own group.  One aggregate with map-side combining, so a community holding
+    most licences is summed in many tasks before the shuffle.
+    """
+    lic = read_raw(spark, root, "business_licenses").select(
+        norm_name("community").alias("community"), "status_year", "status", "first_issued", "expiry_date"
+    )
+    in_force = F.upper(F.trim("status")).isin(list(IN_FORCE_STATUSES))
+    return lic.groupBy("community", "status_year").agg(
+        F.count(F.lit(1)).alias("licenses"),
+        F.count_if(in_force & (F.year("expiry_date") < F.col("status_year"))).alias("licensed_after_expiry"),
+        F.count_if(F.col("expiry_date") < F.col("first_issued")).alias("expiry_before_issue"),
+        F.count_if(F.col("expiry_date").isNull()).alias("missing_expiry"),
+    )

@@ -81,6 +81,7 @@ QUERIES = {
     "crime_rate_by_sector": X.crime_rate_by_sector,
     "resolution_time_trend": X.resolution_time_trend,
     "community_backlog_monthly": X.community_backlog_monthly,
+    "license_status_anomalies": X.license_status_anomalies,
 }
 
 ORACLES = oracle_queries()
