@@ -88,3 +88,38 @@ def test_forecast_extends_the_trend_line(spark, sf01):
             assert math.isclose(r.forecast_rate, max(0.0, fit[c].intercept_2012 + fit[c].slope * 8), rel_tol=1e-9)
         else:
             assert r.forecast_rate == r.last_rate
+
+
+def test_forecast_of_a_held_out_year_matches_a_per_community_polyfit(spark, sf01):
+    """Forecast 2016 from 2012-2015 and check it against numpy's least-squares line per community."""
+    from civiclens.plans.tables import yearly_rates
+
+    history = (2012, 2013, 2014, 2015)
+    fc = {r.community: r.forecast_rate for r in M.crime_rate_forecast(spark, sf01, history).collect()}
+    series: dict[str, list[tuple[int, int]]] = {}
+    for r in yearly_rates(spark, sf01, history).collect():
+        if r.crime_rate is not None:
+            series.setdefault(r.community, []).append((r.year, r.crime_rate))
+    assert set(fc) == set(series)
+    for c, pts in series.items():
+        if len({y for y, _ in pts}) >= 2:
+            slope, intercept = np.polyfit([y for y, _ in pts], [v for _, v in pts], 1)
+            want = max(0.0, slope * 2016 + intercept)
+        else:
+            want = float(max(pts)[1])
+        assert math.isclose(fc[c], want, rel_tol=1e-6, abs_tol=1e-6), c
+    actual = {r.community: r.crime_rate for r in yearly_rates(spark, sf01, (2016,)).collect()}
+    errors = [abs(fc[c] - v) for c, v in actual.items() if c in fc and v is not None]
+    assert errors and all(math.isfinite(e) for e in errors)
+
+
+def test_every_community_sits_in_its_nearest_cluster(spark, sf01):
+    """At convergence each community's standardized features are closest to its own cluster's mean."""
+    rows = M.community_clusters(spark, sf01).collect()
+    feats = np.array([[r[f] for f in M.CLUSTER_FEATURES] for r in rows])
+    z = (feats - feats.mean(axis=0)) / feats.std(axis=0, ddof=1)
+    labels = np.array([r.cluster for r in rows])
+    centres = {k: z[labels == k].mean(axis=0) for k in set(labels)}
+    for point, label in zip(z, labels):
+        dist = {k: float(((point - c) ** 2).sum()) for k, c in centres.items()}
+        assert dist[label] <= min(dist.values()) + 1e-9
