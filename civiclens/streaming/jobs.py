@@ -31,6 +31,12 @@ from civiclens.sources.sinks import output_dir, run_tag
 from civiclens.streaming.sink import BatchLog, latest_view
 
 
+# Files read per micro-batch by the registered jobs: bounds the state-store and
+# sink work of one micro-batch (about 100 GB at 128 MB files) while keeping the
+# number of micro-batches, each with its own commit, small on a large feed.
+FILES_PER_BATCH = 1000
+
+
 def stream_dirs(spark: SparkSession, name: str, source: str, out_dir: str | None) -> tuple[str, str]:
     """Checkpoint and sink folders of a job; stable per source so a re-run resumes."""
     tag = run_tag(name, source)
@@ -107,7 +113,7 @@ def request_state_table(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def stream_service_requests_latest(
-    spark: SparkSession, root: str, out_dir: str | None = None, files_per_batch: int | None = 1
+    spark: SparkSession, root: str, out_dir: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Latest state of every request maintained from the request feed."""
     source = table_path(root, "service_requests")
@@ -155,7 +161,7 @@ def yearly_rates_stream(
 
 
 def stream_yearly_crime_rates(
-    spark: SparkSession, root: str, out_dir: str | None = None, files_per_batch: int | None = 1
+    spark: SparkSession, root: str, out_dir: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Yearly crime rates kept current from the crime statistics feed."""
     source = table_path(root, "crime_stats")
@@ -193,7 +199,7 @@ def hourly_counts_stream(
 
 
 def stream_hourly_request_counts(
-    spark: SparkSession, root: str, out_dir: str | None = None, files_per_batch: int | None = 1
+    spark: SparkSession, root: str, out_dir: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """New requests per community in aligned one-hour windows from the request feed."""
     source = table_path(root, "service_requests")
@@ -275,7 +281,7 @@ def open_by_agency_stream(
 
 
 def stream_open_requests_by_agency(
-    spark: SparkSession, root: str, out_dir: str | None = None, files_per_batch: int | None = 1
+    spark: SparkSession, root: str, out_dir: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Currently open and total requests per agency maintained from the request feed."""
     source = table_path(root, "service_requests")
