@@ -675,3 +675,60 @@ def license_status_anomalies(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("expiry_date") < F.col("first_issued")).alias("expiry_before_issue"),
         F.count_if(F.col("expiry_date").isNull()).alias("missing_expiry"),
     )
+
+
+def category_rate_by_income_band(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
+    """Per income band and offence category: pooled ``year`` crime rate and share of the band's incidents.
+
+    A band's communities are the census communities with a ``year`` population;
+    ``population`` is theirs summed, so a community with no rows of a category
+    still counts in that category's denominator.  ``pooled_rate`` is the
+    category's incidents x 100,000 over the band's population; ``share_pct`` is
+    the category's part of the band's incidents.  A NULL band is a group of its
+    own.  Incidents are summed per (community, category) before the join, so
+    the band tables hold one row per community and per (band, category).
+    """
+    pop = population_by_year(spark, root, years=(year,)).filter(F.col("population").isNotNull())
+    census = banded_census_by_name(spark, root, ["income_band"])
+    members = pop.select("community", "population").join(census, "community", "inner")
+    bands = members.groupBy("income_band").agg(
+        F.count(F.lit(1)).alias("communities"), F.sum("population").alias("population")
+    )
+    crime = crime_rows(spark, root, ["community", "category", "crime_year", "crime_count"]).filter(
+        (F.col("crime_year") == year) & F.col("community").isNotNull()
+    )
+    per_community = crime.groupBy("community", "category").agg(F.sum("crime_count").alias("n"))
+    per_band = per_community.join(members.select("community", "income_band"), "community", "inner").groupBy(
+        "income_band", "category"
+    ).agg(F.sum("n").alias("incident_count"))
+    band_total = F.sum("incident_count").over(Window.partitionBy("income_band"))
+    shares = per_band.withColumn(
+        "share_pct",
+        F.try_divide(F.col("incident_count").cast("double") * F.lit(100.0), band_total.cast("double")),
+    )
+    bands = bands.withColumnRenamed("income_band", "_band")
+    out = shares.join(bands, shares["income_band"].eqNullSafe(bands["_band"]), "inner")
+    return out.select(
+        "income_band", "category", "communities", "population", "incident_count",
+        rate_per_100k("incident_count", "population").alias("pooled_rate"), "share_pct",
+    )
+
+
+def request_mix_by_income_band(spark: SparkSession, root: str) -> DataFrame:
+    """Per income band and service: current requests over all years and their share of the band's requests.
+
+    Requests are counted once each (latest version), in census communities
+    only; a NULL band is a group of its own.  Counts are taken per
+    (community, service) before the join with the census.
+    """
+    req = latest_requests(spark, root, ["community", "service_name"]).filter(F.col("community").isNotNull())
+    per_community = req.groupBy("community", "service_name").agg(F.count(F.lit(1)).alias("n"))
+    census = banded_census_by_name(spark, root, ["income_band"])
+    per_band = per_community.join(census, "community", "inner").groupBy("income_band", "service_name").agg(
+        F.sum("n").alias("requests")
+    )
+    band_total = F.sum("requests").over(Window.partitionBy("income_band"))
+    return per_band.select(
+        "income_band", "service_name", "requests",
+        (F.col("requests").cast("double") * F.lit(100.0) / band_total.cast("double")).alias("share_pct"),
+    )

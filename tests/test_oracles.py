@@ -82,6 +82,8 @@ QUERIES = {
     "resolution_time_trend": X.resolution_time_trend,
     "community_backlog_monthly": X.community_backlog_monthly,
     "license_status_anomalies": X.license_status_anomalies,
+    "category_rate_by_income_band": X.category_rate_by_income_band,
+    "request_mix_by_income_band": X.request_mix_by_income_band,
 }
 
 ORACLES = oracle_queries()

@@ -13,6 +13,7 @@ PLAN_QUERIES = [
     A.top_businesses_high_income, A.top_service_by_crime_count, A.disorder_crime_regression,
     A.request_volume_by_income, X.community_year_panel, X.crime_rate_rank_by_year,
     X.open_request_backlog_monthly, X.rolling_twelve_month_crime, X.top_crime_rate_communities,
+    X.category_rate_by_income_band, X.request_mix_by_income_band, X.license_status_anomalies,
 ]
 
 
