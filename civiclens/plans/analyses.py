@@ -209,10 +209,12 @@ def top_businesses(spark: SparkSession, root: str, band: str, year: int = YEAR)
 
 
 def top_businesses_high_income(spark: SparkSession, root: str) -> DataFrame:
+    """Licence types leading high-income communities in 2016, totalled over the communities they lead."""
     return top_businesses(spark, root, "high")
 
 
 def top_businesses_low_income(spark: SparkSession, root: str) -> DataFrame:
+    """Licence types leading low-income communities in 2016, totalled over the communities they lead."""
     return top_businesses(spark, root, "low")
 
 
@@ -277,10 +279,12 @@ def top_services(spark: SparkSession, root: str, band: str) -> DataFrame:
 
 
 def top_services_high_income(spark: SparkSession, root: str) -> DataFrame:
+    """Services leading high-income communities over all years, totalled over the communities they lead."""
     return top_services(spark, root, "high")
 
 
 def top_services_low_income(spark: SparkSession, root: str) -> DataFrame:
+    """Services leading low-income communities over all years, totalled over the communities they lead."""
     return top_services(spark, root, "low")
 
 
