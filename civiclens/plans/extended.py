@@ -732,3 +732,41 @@ def request_mix_by_income_band(spark: SparkSession, root: str) -> DataFrame:
         "income_band", "service_name", "requests",
         (F.col("requests").cast("double") * F.lit(100.0) / band_total.cast("double")).alias("share_pct"),
     )
+
+
+def license_rate_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    """Licences per 100,000 residents per community and status year, using that year's population.
+
+    Licences are counted per (community, status_year) before the join, so the
+    population join sees one row per key; community-years without a
+    population row are left out.
+    """
+    lic = read_raw(spark, root, "business_licenses").select(
+        norm_name("community").alias("community"), F.col("status_year").alias("year"), "license_id"
+    ).filter(F.col("community").isNotNull() & F.col("year").isNotNull())
+    counts = lic.groupBy("community", "year").agg(F.count("license_id").alias("licenses"))
+    pop = population_by_year(spark, root).select("community", "year", "population")
+    out = counts.join(pop, ["community", "year"], "inner")
+    return out.select(
+        "community", "year", "licenses", "population", rate_per_100k("licenses", "population").alias("rate"),
+    )
+
+
+def crime_category_trend(spark: SparkSession, root: str) -> DataFrame:
+    """City-wide incidents per offence category and year, beside the previous year's and the % change.
+
+    Every de-duplicated crime row counts, with or without a community.  The
+    prior year is the calendar year before (NULL when that year has no rows of
+    the category).  The window runs over one row per (category, year).
+    """
+    rows = crime_rows(spark, root, ["group_category", "category", "crime_year", "crime_count"])
+    per_year = rows.groupBy("group_category", "category", F.col("crime_year").alias("year")).agg(
+        F.sum("crime_count").alias("incidents")
+    )
+    w = Window.partitionBy("group_category", "category").orderBy("year")
+    prev = F.lag(F.struct("year", "incidents")).over(w)
+    out = per_year.withColumn("_prev", prev)
+    prior = F.when(F.col("_prev.year") == F.col("year") - 1, F.col("_prev.incidents"))
+    return out.select(
+        "group_category", "category", "year", "incidents", prior.alias("prior_incidents"),
+    ).withColumn("change_pct", pct_change("prior_incidents", "incidents"))

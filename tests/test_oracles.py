@@ -84,6 +84,8 @@ QUERIES = {
     "license_status_anomalies": X.license_status_anomalies,
     "category_rate_by_income_band": X.category_rate_by_income_band,
     "request_mix_by_income_band": X.request_mix_by_income_band,
+    "license_rate_per_capita": X.license_rate_per_capita,
+    "crime_category_trend": X.crime_category_trend,
 }
 
 ORACLES = oracle_queries()
