@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civiclens.functions.expressions import norm_name, strict_bands, utc_year
 from civiclens.operators.core import first_per_key, latest_per_key
 from civiclens.sources.raw import prepared_path, read_raw
+from civiclens.sources.schemas import RAW_SCHEMAS
 
 # Household median income bounds of the study: low (0, 84705), medium
 # (84705, 112016), high above 112016; a value on a bound is left unlabelled.
@@ -100,7 +101,8 @@ def crime_rows(spark: SparkSession, root: str, cols: Sequence[str]) -> DataFrame
     wanted = ["stat_id", *[c for c in cols if c != "stat_id"]]
     staged = prepared_path(root, "crime_stats_unique")
     if staged:
-        out = spark.read.parquet(staged).select(*wanted)
+        # Stored in crime_year folders; the declared schema keeps crime_year's type.
+        out = spark.read.schema(RAW_SCHEMAS["crime_stats"]).parquet(staged).select(*wanted)
     else:
         out = read_raw(spark, root, "crime_stats").select(*wanted).distinct()
     if "community" in wanted:

@@ -21,6 +21,12 @@ from civiclens.sources.raw import Catalogue, catalogue_root, read_raw
 from civiclens.sources.sinks import commit_table, committed_path
 
 
+# Write options per staged input: crime rows are stored in one folder per
+# crime_year, so the many jobs that read one year or a few read only those
+# folders (partition pruning) instead of every crime row.
+STAGE_OPTIONS: dict[str, dict] = {"crime_stats_unique": {"partition_by": ("crime_year",)}}
+
+
 def staged_inputs(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
     return {
         "crime_stats_unique": lambda: read_raw(spark, root, "crime_stats").distinct(),
@@ -46,7 +52,9 @@ def prepare_catalogue(
     def stage(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
         name, build = item
         table_dir = f"{stage_dir.rstrip('/')}/{name}"
-        return name, committed_path(spark, table_dir) or commit_table(build(), table_dir)
+        return name, committed_path(spark, table_dir) or commit_table(
+            build(), table_dir, **STAGE_OPTIONS.get(name, {})
+        )
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         paths = list(pool.map(stage, staged_inputs(spark, raw_root).items()))

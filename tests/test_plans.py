@@ -62,3 +62,12 @@ def test_leaders_are_ranked_after_aggregating(spark, sf01):
     plan = _plan(A.top_agency_by_crime_rate(spark, sf01))
     assert plan.index("Window [rank(") < plan.index("HashAggregate(keys=[community")
     assert "WindowGroupLimit" in plan
+
+
+def test_staged_crime_rows_are_read_only_for_the_years_asked(spark, sf01, scratch_dir):
+    from civiclens.plans.staging import prepare_catalogue
+
+    catalogue = prepare_catalogue(spark, sf01, f"{scratch_dir}/inputs")
+    plan = _plan(T.yearly_rates(spark, catalogue, (2015, 2016)))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "crime_stats_unique" in line]
+    assert scans and all("PartitionFilters: [crime_year" in line and "IN (2015,2016)" in line for line in scans)
