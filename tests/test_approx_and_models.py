@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from civiclens.functions.expressions import hours_between, norm_name
@@ -27,9 +28,11 @@ def test_approx_distinct_within_five_percent(spark, sf01):
             assert est == true if true <= 1 else abs(est - true) <= 0.05 * true
 
 
-def test_approx_quantiles_are_observed_values_near_the_exact_rank(spark, sf01):
-    got = {r.service_name: r for r in X.approx_resolution_quantiles(spark, sf01).collect()}
-    req = latest_requests(spark, sf01, ["requested_at", "closed_at", "service_name"]).filter(
+@pytest.mark.parametrize("catalogue", ["sf0.01", "odd"])
+def test_approx_quantiles_are_observed_values_near_the_exact_rank(spark, data_dir, catalogue):
+    root = str(data_dir / catalogue)
+    got = {r.service_name: r for r in X.approx_resolution_quantiles(spark, root).collect()}
+    req = latest_requests(spark, root, ["requested_at", "closed_at", "service_name"]).filter(
         F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("requested_at"))
     ).select("service_name", hours_between("requested_at", "closed_at").alias("h"))
     by_service: dict[str, list[float]] = {}
@@ -43,7 +46,7 @@ def test_approx_quantiles_are_observed_values_near_the_exact_rank(spark, sf01):
         for q, est in ((0.5, got[name].p50), (0.9, got[name].p90), (0.99, got[name].p99)):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
-            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
 def test_approx_top_communities_finds_every_heavy_community(spark, sf01):
