@@ -329,28 +329,19 @@ def crime_rate_trend(spark: SparkSession, root: str, years: Sequence[int] = ALL_
     ).withColumn("change_pct", pct_change("prior_rate", "rate"))
 
 
-def _ranked_by_value(rows: DataFrame, part: str, value: str) -> DataFrame:
-    """Rank rows by ``value`` descending within ``part`` (1, 2, 2, 4) plus the part's row count.
+def crime_rate_rank_by_year(spark: SparkSession, root: str, years: Sequence[int] = YEARS) -> DataFrame:
+    """Rank communities by crime rate within each year (ties share a rank).
 
-    The window runs over the distinct values of each part with their row
-    counts, so its size is bounded by the number of distinct values, not by
-    the number of rows; ranks are joined back on (part, value).
+    The window runs over the aggregated rates (one row per community and
+    year), so each year holds at most one row per community; ranking them in
+    place keeps the crime rows to a single scan.
     """
-    hist = rows.groupBy(part, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(part).orderBy(F.col(value).desc())
-    hist = hist.withColumn(
-        "rank",
-        (F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).cast("int"),
-    ).withColumn("_rows", F.sum("_c").over(Window.partitionBy(part)))
-    return rows.join(hist.select(part, value, "rank", "_rows"), [part, value], "inner")
-
-
-def crime_rate_rank_by_year(spark: SparkSession, root: str, years: Sequence[int] = YEARS) -> DataFrame:
-    """Rank communities by crime rate within each year (ties share a rank)."""
     rates = yearly_rates(spark, root, years).filter(F.col("crime_rate").isNotNull()).select(
         "year", "community", "crime_rate"
     )
-    ranked = _ranked_by_value(rates, "year", "crime_rate")
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("crime_rate").desc()))
+    rows = F.count(F.lit(1)).over(Window.partitionBy("year"))
+    ranked = rates.withColumn("rank", rank.cast("int")).withColumn("_rows", rows)
     pct = F.when(F.col("_rows") > 1, (F.col("rank") - 1) / (F.col("_rows") - 1)).otherwise(F.lit(0.0))
     return ranked.select("year", "community", "crime_rate", "rank", pct.cast("double").alias("percentile"))
 
@@ -375,6 +366,21 @@ def monthly_crime_seasonality(spark: SparkSession, root: str) -> DataFrame:
     return m.withColumn("year_share", F.try_divide(F.col("total").cast("double"), year_total.cast("double")))
 
 
+def fill_month_gaps(rows: DataFrame, key: str, value: str, last: int, carry: bool = False) -> DataFrame:
+    """Extend (``key``, month index ``m``, ``value``) rows to every month up to ``last``.
+
+    Each row covers the months from its own to the one before the key's next
+    row (or ``last``): the months after it get 0, or the row's value with
+    ``carry``.  One window per key over the rows that exist, then an explode,
+    so the input is read once and no month spine is joined back.
+    """
+    nxt = F.lead("m").over(Window.partitionBy(key).orderBy("m"))
+    spans = rows.withColumn("_to", F.coalesce(nxt - 1, F.lit(last)))
+    out = spans.select(key, F.posexplode(F.sequence(F.col("m"), F.col("_to"))).alias("_i", "_m"), value)
+    filled = F.col(value) if carry else F.when(F.col("_i") == 0, F.col(value)).otherwise(F.lit(0))
+    return out.select(key, F.col("_m").alias("m"), filled.cast("bigint").alias(value))
+
+
 def rolling_twelve_month_crime(spark: SparkSession, root: str, last_year: int = 2019) -> DataFrame:
     """Per community and month: the month's crime count and the trailing twelve-month sum.
 
@@ -389,12 +395,7 @@ def rolling_twelve_month_crime(spark: SparkSession, root: str, last_year: int =
         F.coalesce(F.sum("crime_count"), F.lit(0)).cast("bigint").alias("month_count")
     )
     last = last_year * 12 + 11
-    spine = monthly.groupBy("community").agg(F.min("m").alias("_first")).filter(F.col("_first") <= last).select(
-        "community", F.explode(F.sequence(F.col("_first"), F.lit(last))).alias("m")
-    )
-    full = spine.join(monthly, ["community", "m"], "left").withColumn(
-        "month_count", F.coalesce("month_count", F.lit(0)).cast("bigint")
-    )
+    full = fill_month_gaps(monthly.filter(F.col("m") <= last), "community", "month_count", last)
     w = Window.partitionBy("community").orderBy("m").rowsBetween(-11, 0)
     return full.select(
         "community",
@@ -454,27 +455,31 @@ def monthly_backlog(req: DataFrame, key: str, first_year: int, last_year: int) -
 
     ``req`` holds one row per request with requested_at, closed_at and ``key``.
     Each request adds +1 at the first month end it is open and -1 at the first
-    month end after it closed; a running sum over the months of each key value
-    gives the backlog, so no request is ever paired with every month.
+    month end after it closed (and a 0 at the first month, so every value is
+    listed); a running sum over the months of each key value gives the backlog
+    and is carried over months without a change.  One pass over the requests,
+    one aggregate per (value, month); no request is ever paired with every month.
     """
     months = (last_year - first_year + 1) * 12
     start = F.greatest(_month_index("requested_at", first_year), F.lit(0))
     end = F.when(F.col("closed_at").isNull(), F.lit(months)).otherwise(
         F.least(_month_index("closed_at", first_year), F.lit(months))
     )
-    spans = req.select(key, start.alias("s"), end.alias("e")).filter(F.col("s") < F.col("e"))
-    deltas = spans.select(key, F.col("s").alias("m"), F.lit(1).alias("d")).unionByName(
-        spans.filter(F.col("e") < months).select(key, F.col("e").alias("m"), F.lit(-1).alias("d"))
-    ).groupBy(key, "m").agg(F.sum("d").alias("d"))
-    values = req.select(key).distinct()
-    spine = values.select(key, F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("m"))
-    keys = [spine[key].eqNullSafe(deltas[key]), spine["m"] == deltas["m"]]
-    full = spine.join(deltas, keys, "left").select(
-        spine[key], spine["m"], F.coalesce(deltas["d"], F.lit(0)).alias("d")
-    )
-    w = Window.partitionBy(key).orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    s, e = F.col("_s"), F.col("_e")
+    events = F.array(
+        F.struct(F.lit(0).alias("m"), F.lit(0).alias("d")),
+        F.when(s < e, F.struct(s.alias("m"), F.lit(1).alias("d"))),
+        F.when((s < e) & (e < months), F.struct(e.alias("m"), F.lit(-1).alias("d"))),
+    )
+    spans = req.select(key, start.alias("_s"), end.alias("_e"))
+    deltas = spans.select(key, F.explode(events).alias("_ev")).filter(F.col("_ev").isNotNull()).groupBy(
+        key, F.col("_ev.m").alias("m")
+    ).agg(F.sum("_ev.d").alias("d"))
+    running = F.sum("d").over(Window.partitionBy(key).orderBy("m").rowsBetween(Window.unboundedPreceding, 0))
+    levels = deltas.select(key, "m", running.alias("open_requests"))
+    full = fill_month_gaps(levels, key, "open_requests", months - 1, carry=True)
     month = F.make_date(F.lit(first_year) + F.floor(F.col("m") / 12), F.col("m") % 12 + 1, F.lit(1))
-    return full.select(month.alias("month"), key, F.sum("d").over(w).cast("bigint").alias("open_requests"))
+    return full.select(month.alias("month"), key, "open_requests")
 
 
 def open_request_backlog_monthly(

@@ -49,10 +49,14 @@ def test_year_filter_reaches_the_licence_scan(spark, sf01):
         (A.top_services_high_income, "service_requests"),
         (A.top_businesses_low_income, "business_licenses"),
         (A.dominant_crime_low_income, "crime_stats"),
+        (X.crime_rate_rank_by_year, "crime_stats"),
+        (X.rolling_twelve_month_crime, "crime_stats"),
+        (X.open_request_backlog_monthly, "service_requests"),
+        (X.community_backlog_monthly, "service_requests"),
     ],
     ids=lambda x: getattr(x, "__name__", x),
 )
-def test_group_leaders_scan_the_fact_table_once(spark, sf01, fn, table):
+def test_fact_table_is_scanned_once(spark, sf01, fn, table):
     plan = _plan(fn(spark, sf01))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and f"/{table}.parquet" in line]
     assert len(scans) == 1
