@@ -10,6 +10,8 @@ zero denominator or negative radicand gives NULL instead of raising.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,12 +101,14 @@ def pearson_correlation(df: DataFrame, x: str, y: str, places: int | None = 2) -
 
 
 def grouped_linear_fit(
-    df: DataFrame, group: str, x: str, y: str, *, min_n: int = 2
+    df: DataFrame, group: str, x: str, y: str, *, min_n: int = 2, extra: Sequence[Column] = ()
 ) -> DataFrame:
     """Per group: n, slope and intercept of y on x over complete pairs.
 
     The moments are grouped aggregates, so each group is reduced map-side and
-    no group's rows are ever gathered in one place.
+    no group's rows are ever gathered in one place.  ``extra`` adds further
+    aggregates over the same pairs, written on the columns ``x`` and ``y``
+    (for example the last x and its y), computed in the same pass.
     """
     src = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         group, _exact(df, x).alias("x"), _exact(df, y).alias("y")
@@ -114,9 +118,11 @@ def grouped_linear_fit(
         F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.avg(F.col("x").cast("double")).alias("mx"), F.avg(F.col("y").cast("double")).alias("my"),
+        *extra,
     )
     n = F.col("n")
     num = n * F.col("sxy") - F.col("sx") * F.col("sy")
     den = n * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(n >= min_n, F.try_divide(_dbl(num), _dbl(den)))
-    return m.select(group, n.cast("bigint").alias("n"), slope.alias("slope"), "mx", "my")
+    extra_names = [c for c in m.columns if c not in (group, "n", "sx", "sy", "sxx", "sxy", "mx", "my")]
+    return m.select(group, n.cast("bigint").alias("n"), slope.alias("slope"), "mx", "my", *extra_names)

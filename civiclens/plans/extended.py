@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclens.functions.expressions import (
@@ -219,14 +219,22 @@ def approx_top_request_communities(
     return frequent_items(rows, "community", share, slack)
 
 
-def crime_rate_trend_fit(spark: SparkSession, root: str, years: Sequence[int] = ALL_YEARS) -> DataFrame:
-    """Per community: least-squares slope of the yearly rate against year, and the 2012 fit."""
+def crime_rate_trend_fit(
+    spark: SparkSession, root: str, years: Sequence[int] = ALL_YEARS, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Per community: least-squares slope of the yearly rate against year, and the 2012 fit.
+
+    ``extra`` adds aggregates over the same (x = year, y = crime_rate) pairs,
+    computed in the fit's own pass.
+    """
     rates = yearly_rates(spark, root, years).filter(F.col("crime_rate").isNotNull())
-    fit = grouped_linear_fit(rates, "community", "year", "crime_rate")
+    fit = grouped_linear_fit(rates, "community", "year", "crime_rate", extra=extra)
     base = min(years)
+    extra_names = [c for c in fit.columns if c not in ("community", "n", "slope", "mx", "my")]
     return fit.select(
         "community", "n", "slope",
         (F.col("my") - F.col("slope") * (F.col("mx") - F.lit(base))).alias("intercept_2012"),
+        *extra_names,
     )
 
 

@@ -111,18 +111,15 @@ def crime_rate_forecast(spark: SparkSession, root: str, years: Sequence[int] = A
     past the last year of ``years`` (never below 0); with one rate that rate
     is carried forward.
     """
-    fit = crime_rate_trend_fit(spark, root, years)
-    rates = yearly_rates(spark, root, years).filter(F.col("crime_rate").isNotNull())
-    last = rates.groupBy("community").agg(
-        F.max("year").alias("last_year"), F.max_by("crime_rate", "year").alias("last_rate")
-    )
+    last = [F.max("x").cast("int").alias("last_year"), F.max_by("y", "x").cast("bigint").alias("last_rate")]
+    fit = crime_rate_trend_fit(spark, root, years, extra=last)
     target = max(years) + 1
     base = min(years)
     trend = F.col("intercept_2012") + F.col("slope") * F.lit(target - base)
     forecast = F.when(F.col("slope").isNotNull(), F.greatest(trend, F.lit(0.0))).otherwise(
         F.col("last_rate").cast("double")
     )
-    return fit.join(last, "community", "inner").select(
+    return fit.select(
         "community", "n", "last_year", "last_rate", F.lit(target).alias("forecast_year"),
         forecast.alias("forecast_rate"), "slope",
     )

@@ -6,6 +6,7 @@ import pytest
 
 from civiclens.plans import analyses as A
 from civiclens.plans import extended as X
+from civiclens.plans import models as M
 from civiclens.plans import tables as T
 
 PLAN_QUERIES = [
@@ -53,6 +54,7 @@ def test_year_filter_reaches_the_licence_scan(spark, sf01):
         (X.rolling_twelve_month_crime, "crime_stats"),
         (X.open_request_backlog_monthly, "service_requests"),
         (X.community_backlog_monthly, "service_requests"),
+        (M.crime_rate_forecast, "crime_stats"),
     ],
     ids=lambda x: getattr(x, "__name__", x),
 )
