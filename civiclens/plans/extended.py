@@ -598,9 +598,11 @@ def top_crime_rate_communities(spark: SparkSession, root: str, year: int = YEAR,
 
     Only the ``top`` highest distinct rates can hold a qualifying row, so a
     bounded top-k of distinct rates (with their row counts) picks the cut and
-    is broadcast back to the rows.
+    is broadcast back to the rows.  The rates (one row per community) are
+    checkpointed first, so picking the cut and joining it back read the crime
+    rows once.
     """
-    rates = yearly_rates(spark, root, (year,)).filter(F.col("crime_rate").isNotNull())
+    rates = yearly_rates(spark, root, (year,)).filter(F.col("crime_rate").isNotNull()).checkpoint()
     hist = rates.groupBy("crime_rate").agg(F.count(F.lit(1)).alias("_c")).orderBy(F.col("crime_rate").desc()).limit(top)
     w = Window.orderBy(F.col("crime_rate").desc()).rowsBetween(Window.unboundedPreceding, -1)
     # ``hist`` holds at most ``top`` rows, so this window and the broadcast are bounded.
