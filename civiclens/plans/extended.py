@@ -785,3 +785,20 @@ def crime_category_trend(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "group_category", "category", "year", "incidents", prior.alias("prior_incidents"),
     ).withColumn("change_pct", pct_change("prior_incidents", "incidents"))
+
+
+def income_band_rate_trend(spark: SparkSession, root: str, years: Sequence[int] = ALL_YEARS) -> DataFrame:
+    """Per income band and year: communities, residents, incidents and pooled crime rate.
+
+    The yearly community rates (one row per community and year) are joined to
+    the census bands and summed per (band, year), so the pooled rate weighs
+    each community by its residents.  A NULL band is a group of its own.
+    """
+    rates = yearly_rates(spark, root, years).filter(F.col("population").isNotNull())
+    census = banded_census_by_name(spark, root, ["income_band"])
+    out = rates.join(census, "community", "inner").groupBy("income_band", "year").agg(
+        F.count(F.lit(1)).alias("communities"),
+        F.sum("population").alias("population"),
+        F.sum("incident_count").alias("incident_count"),
+    )
+    return out.withColumn("pooled_rate", rate_per_100k("incident_count", "population"))

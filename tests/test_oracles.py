@@ -86,6 +86,7 @@ QUERIES = {
     "request_mix_by_income_band": X.request_mix_by_income_band,
     "license_rate_per_capita": X.license_rate_per_capita,
     "crime_category_trend": X.crime_category_trend,
+    "income_band_rate_trend": X.income_band_rate_trend,
 }
 
 ORACLES = oracle_queries()
