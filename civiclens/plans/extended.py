@@ -31,7 +31,7 @@ from civiclens.operators.core import group_totals, period_change, top_per_group
 from civiclens.operators.quantiles import exact_group_median
 from civiclens.operators.regression import grouped_linear_fit, linear_fit, pair_moments
 from civiclens.operators.sketches import frequent_items
-from civiclens.plans.analyses import REGULATED_KEYWORDS, request_volume_by_income
+from civiclens.plans.analyses import DISORDER_SERVICES, REGULATED_KEYWORDS, request_volume_by_income
 from civiclens.plans.inputs import (
     CENSUS_MEASURES,
     banded_census_by_name,
@@ -802,3 +802,40 @@ def income_band_rate_trend(spark: SparkSession, root: str, years: Sequence[int]
         F.sum("incident_count").alias("incident_count"),
     )
     return out.withColumn("pooled_rate", rate_per_100k("incident_count", "population"))
+
+
+def disorder_leads_crime(
+    spark: SparkSession, root: str, years: Sequence[int] = ALL_YEARS, services: Sequence[str] = DISORDER_SERVICES
+) -> DataFrame:
+    """Lagged broken-windows test: does a rise in disorder requests come before a rise in crime?
+
+    For every community and year t, x is the change in its disorder-type
+    requests (current version per request, calendar year of requested_at)
+    from t-1 to t, and y the change in its reported crime (de-duplicated rows
+    of group 'crime') from t to t+1.  Only community-years with both counts
+    are used (no zero filling), and a pair needs t-1 and t+1 among them.
+    Returns one fit row of y on x: moments, line, equation and Pearson r.
+    Counts are aggregated per (community, year) first, so the lag and lead
+    windows run over at most one row per year of each community.
+    """
+    ys = list(years)
+    req = latest_requests(spark, root, ["community", "service_name", "requested_at"]).filter(
+        F.col("community").isNotNull() & F.col("service_name").isin(list(services))
+    )
+    disorder = req.withColumn("year", request_year()).filter(F.col("year").isin(ys)).groupBy(
+        "community", "year"
+    ).agg(F.count(F.lit(1)).alias("d"))
+    crime = crime_rows(spark, root, ["community", "group_category", "crime_year", "crime_count"]).filter(
+        F.col("community").isNotNull() & (F.col("group_category") == "crime") & F.col("crime_year").isin(ys)
+    )
+    counts = crime.groupBy("community", F.col("crime_year").alias("year")).agg(F.sum("crime_count").alias("c"))
+    panel = disorder.join(counts, ["community", "year"], "inner")
+    w = Window.partitionBy("community").orderBy("year")
+    prev, nxt = F.lag(F.struct("year", "d")).over(w), F.lead(F.struct("year", "c")).over(w)
+    steps = panel.select("year", "d", "c", prev.alias("_p"), nxt.alias("_n")).filter(
+        (F.col("_p.year") == F.col("year") - 1) & (F.col("_n.year") == F.col("year") + 1)
+    )
+    pairs = steps.select(
+        (F.col("d") - F.col("_p.d")).alias("x"), (F.col("_n.c") - F.col("c")).alias("y")
+    )
+    return linear_fit(pairs, "x", "y", nulls="pairwise", corr_places=2)

@@ -87,6 +87,7 @@ QUERIES = {
     "license_rate_per_capita": X.license_rate_per_capita,
     "crime_category_trend": X.crime_category_trend,
     "income_band_rate_trend": X.income_band_rate_trend,
+    "disorder_leads_crime": X.disorder_leads_crime,
 }
 
 ORACLES = oracle_queries()

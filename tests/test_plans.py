@@ -15,7 +15,7 @@ PLAN_QUERIES = [
     A.request_volume_by_income, X.community_year_panel, X.crime_rate_rank_by_year,
     X.open_request_backlog_monthly, X.rolling_twelve_month_crime, X.top_crime_rate_communities,
     X.category_rate_by_income_band, X.request_mix_by_income_band, X.license_status_anomalies,
-    X.license_rate_per_capita, X.crime_category_trend, X.income_band_rate_trend,
+    X.license_rate_per_capita, X.crime_category_trend, X.income_band_rate_trend, X.disorder_leads_crime,
 ]
 
 
