@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclens.sources.sinks import checkpointed
+
 _POS_BITS = 33  # monotonically_increasing_id: partition id above, row position below
 
 
@@ -26,7 +28,7 @@ def exact_group_median(df: DataFrame, group: Sequence[str], value: str, out: str
     when the count is even).  Groups with no values are absent."""
     g = list(group)
     vals = df.filter(F.col(value).isNotNull()).select(*g, value)
-    ranged = vals.repartitionByRange(*g, value).sortWithinPartitions(*g, value).checkpoint()
+    ranged = checkpointed(vals.repartitionByRange(*g, value).sortWithinPartitions(*g, value))
     ids = ranged.withColumn("_mid", F.monotonically_increasing_id())
     ids = ids.withColumn("_pid", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))

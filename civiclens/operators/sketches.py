@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civiclens.sources.sinks import checkpointed
+
 _TOTAL = "__rows__"
 
 
@@ -64,7 +66,7 @@ def frequent_items(df: DataFrame, column: str, share: float, slack: float) -> Da
     # The merged summaries (at most k counters per partition) are checkpointed, so
     # the total and the counters below both read them instead of each re-running
     # the pass over the whole column.
-    merged = parts.groupBy("is_total", "item").agg(F.sum("count").alias("rows")).checkpoint()
+    merged = checkpointed(parts.groupBy("is_total", "item").agg(F.sum("count").alias("rows")))
     total = merged.filter("is_total").select(F.lit(1).alias("_k"), F.col("rows").alias("_n"))
     items = merged.filter(~F.col("is_total")).withColumn("_k", F.lit(1))
     # ``total`` is a single row, so it is broadcast to the (at most k x partitions) counters.

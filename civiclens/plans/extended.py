@@ -43,6 +43,7 @@ from civiclens.plans.inputs import (
 )
 from civiclens.plans.tables import PRIOR_YEAR, YEAR, YEARS, yearly_rates
 from civiclens.sources.raw import read_raw
+from civiclens.sources.sinks import checkpointed
 
 ALL_YEARS = tuple(range(2012, 2020))
 # University-share bands: low (0, 30), middle (30, 60), high (60, 100).
@@ -602,7 +603,7 @@ def top_crime_rate_communities(spark: SparkSession, root: str, year: int = YEAR,
     checkpointed first, so picking the cut and joining it back read the crime
     rows once.
     """
-    rates = yearly_rates(spark, root, (year,)).filter(F.col("crime_rate").isNotNull()).checkpoint()
+    rates = checkpointed(yearly_rates(spark, root, (year,)).filter(F.col("crime_rate").isNotNull()))
     hist = rates.groupBy("crime_rate").agg(F.count(F.lit(1)).alias("_c")).orderBy(F.col("crime_rate").desc()).limit(top)
     w = Window.orderBy(F.col("crime_rate").desc()).rowsBetween(Window.unboundedPreceding, -1)
     # ``hist`` holds at most ``top`` rows, so this window and the broadcast are bounded.

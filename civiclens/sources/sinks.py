@@ -48,6 +48,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` (eager, lineage cut) into the session's shared checkpoint folder.
+
+    Resolves the folder first (see ``shared_dir``), so a session without one
+    fails with a clear message on a cluster instead of inside Spark.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_dir(spark: SparkSession, out_dir: str | None, *parts: str) -> str:
     base = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/civiclens"
     return "/".join([base, *parts])
