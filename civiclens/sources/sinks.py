@@ -114,17 +114,24 @@ def commit_table(
     return attempt
 
 
-def committed_path(spark: SparkSession, table_dir: str) -> str | None:
-    """Attempt folder of the newest committed version, or None if there is none."""
+def committed_record(spark: SparkSession, table_dir: str, fields: Sequence[str] = ()) -> dict | None:
+    """The newest commit record of the table (``path`` plus the ``info`` ``fields``), or None."""
+    names = ["path", "committed_ns", *[f for f in fields if f not in ("path", "committed_ns")]]
     try:
-        log = spark.read.schema("path string, committed_ns string").json(
+        log = spark.read.schema(", ".join(f"`{n}` string" for n in names)).json(
             f"{table_dir.rstrip('/')}/{COMMITS}"
         )
     except AnalysisException:
         return None
     row = log.orderBy(F.col("committed_ns").cast("decimal(24,0)").desc(), F.col("path").desc()) \
-        .select("path").limit(1).collect()
-    return row[0]["path"] if row else None
+        .limit(1).collect()
+    return row[0].asDict() if row else None
+
+
+def committed_path(spark: SparkSession, table_dir: str) -> str | None:
+    """Attempt folder of the newest committed version, or None if there is none."""
+    record = committed_record(spark, table_dir)
+    return record["path"] if record else None
 
 
 def read_committed(spark: SparkSession, table_dir: str) -> DataFrame | None:

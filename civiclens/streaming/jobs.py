@@ -4,8 +4,10 @@ Each job reads its raw table folder as a file stream (new Parquet files are
 new data, in any order and any batch sizes), keeps its state in Spark's
 checkpointed state store, and writes every micro-batch through ``foreachBatch``
 into an exactly-once ``BatchLog``.  The current table is the newest row per key
-over that log.  Restarting a job from its checkpoint resumes after the last
-committed micro-batch; a replayed batch carries the same rows and is read once.
+over that log; each run ends by compacting the log into a snapshot, so reading
+the table does not scan every micro-batch ever written.  Restarting a job from
+its checkpoint resumes after the last committed micro-batch; a replayed batch
+carries the same rows and is read once.
 
 No watermark is set: rows may arrive after any delay and are never dropped,
 so de-duplication state keeps one entry per key (Spark's RocksDB state store
@@ -119,6 +121,7 @@ def stream_service_requests_latest(
     source = table_path(root, "service_requests")
     checkpoint, sink_dir = stream_dirs(spark, "service_requests_latest", source, out_dir)
     latest_requests_stream(spark, source, checkpoint, sink_dir, files_per_batch)
+    BatchLog(spark, sink_dir, REQUEST_STATE).compact(["request_id"], ["updated_at"])
     return request_state_table(spark, sink_dir)
 
 
@@ -168,8 +171,9 @@ def stream_yearly_crime_rates(
     checkpoint, sink_dir = stream_dirs(spark, "yearly_crime_rates", source, out_dir)
     yearly_rates_stream(spark, source, population_by_year(spark, root, years=YEARS), checkpoint, sink_dir,
                         files_per_batch=files_per_batch)
-    rows = BatchLog(spark, sink_dir, RATE_ROWS).read()
-    return latest_view(rows, ["community", "year"], ["batch_id"], RATE_ROWS.fieldNames())
+    log = BatchLog(spark, sink_dir, RATE_ROWS)
+    log.compact(["community", "year"], ["batch_id"])
+    return latest_view(log.read(), ["community", "year"], ["batch_id"], RATE_ROWS.fieldNames())
 
 
 # ---------------------------------------------------------------- hourly request counts
@@ -205,8 +209,9 @@ def stream_hourly_request_counts(
     source = table_path(root, "service_requests")
     checkpoint, sink_dir = stream_dirs(spark, "hourly_request_counts", source, out_dir)
     hourly_counts_stream(spark, source, checkpoint, sink_dir, files_per_batch)
-    rows = BatchLog(spark, sink_dir, HOURLY_ROWS).read()
-    return latest_view(rows, ["window_start", "community"], ["batch_id"], HOURLY_ROWS.fieldNames())
+    log = BatchLog(spark, sink_dir, HOURLY_ROWS)
+    log.compact(["window_start", "community"], ["batch_id"])
+    return latest_view(log.read(), ["window_start", "community"], ["batch_id"], HOURLY_ROWS.fieldNames())
 
 
 # ---------------------------------------------------------------- open requests per agency
@@ -287,6 +292,7 @@ def stream_open_requests_by_agency(
     source = table_path(root, "service_requests")
     checkpoint, sink_dir = stream_dirs(spark, "open_requests_by_agency", source, out_dir)
     open_by_agency_stream(spark, source, checkpoint, sink_dir, files_per_batch)
-    rows = BatchLog(spark, sink_dir, AGENCY_ROWS).read()
-    view = latest_view(rows, ["agency"], ["batch_id"], AGENCY_ROWS.fieldNames())
+    log = BatchLog(spark, sink_dir, AGENCY_ROWS)
+    log.compact(["agency"], ["batch_id"])
+    view = latest_view(log.read(), ["agency"], ["batch_id"], AGENCY_ROWS.fieldNames())
     return view.filter(F.col("total_requests") > 0)

@@ -135,3 +135,29 @@ def test_prepared_inputs_give_the_same_outputs(spark, sf01, scratch_dir):
     for name, build, _ in study_outputs(2016, 2015, tuple(range(2012, 2017))):
         a, b = build(spark, sf01), build(spark, catalogue)
         assert not diff(rows_of_spark(a), rows_of_spark(b)), name
+
+
+def test_compacted_log_reads_the_same_table(spark, sf01, scratch_dir):
+    import os
+
+    os.makedirs(f"{scratch_dir}/parts")
+    os.makedirs(f"{scratch_dir}/feed")
+    files = _split_into_files(table_path(sf01, "service_requests"), f"{scratch_dir}/parts", 6, seed=5)
+    ck, sink = f"{scratch_dir}/ck", f"{scratch_dir}/sink"
+    log = S.BatchLog(spark, sink, S.REQUEST_STATE)
+    _stage(files, f"{scratch_dir}/feed", 3)
+    S.latest_requests_stream(spark, f"{scratch_dir}/feed", ck, sink, files_per_batch=1)
+    log.compact(["request_id"], ["updated_at"])
+    snap = log.snapshot()
+    assert snap is not None and snap[1] == 2
+    _stage(files, f"{scratch_dir}/feed", 6)
+    S.latest_requests_stream(spark, f"{scratch_dir}/feed", ck, sink, files_per_batch=1)
+    want = current_requests(spark, sf01).select(*STATE_COLUMNS)
+    before = S.request_state_table(spark, sink)
+    assert before.exceptAll(want).count() == 0 and want.exceptAll(before).count() == 0
+    log.compact(["request_id"], ["updated_at"])
+    assert log.snapshot()[1] == 5
+    after = S.request_state_table(spark, sink)
+    assert after.exceptAll(want).count() == 0 and want.exceptAll(after).count() == 0
+    log.compact(["request_id"], ["updated_at"])
+    assert log.snapshot()[1] == 5
