@@ -27,7 +27,7 @@ from civiclens.functions.expressions import (
     utc_month,
     utc_year,
 )
-from civiclens.operators.core import group_totals, period_change, top_per_group
+from civiclens.operators.core import fill_month_gaps, group_totals, period_change, top_per_group
 from civiclens.operators.quantiles import exact_group_median
 from civiclens.operators.regression import grouped_linear_fit, linear_fit, pair_moments
 from civiclens.operators.sketches import frequent_items
@@ -375,21 +375,6 @@ def monthly_crime_seasonality(spark: SparkSession, root: str) -> DataFrame:
     return m.withColumn("year_share", F.try_divide(F.col("total").cast("double"), year_total.cast("double")))
 
 
-def fill_month_gaps(rows: DataFrame, key: str, value: str, last: int, carry: bool = False) -> DataFrame:
-    """Extend (``key``, month index ``m``, ``value``) rows to every month up to ``last``.
-
-    Each row covers the months from its own to the one before the key's next
-    row (or ``last``): the months after it get 0, or the row's value with
-    ``carry``.  One window per key over the rows that exist, then an explode,
-    so the input is read once and no month spine is joined back.
-    """
-    nxt = F.lead("m").over(Window.partitionBy(key).orderBy("m"))
-    spans = rows.withColumn("_to", F.coalesce(nxt - 1, F.lit(last)))
-    out = spans.select(key, F.posexplode(F.sequence(F.col("m"), F.col("_to"))).alias("_i", "_m"), value)
-    filled = F.col(value) if carry else F.when(F.col("_i") == 0, F.col(value)).otherwise(F.lit(0))
-    return out.select(key, F.col("_m").alias("m"), filled.cast("bigint").alias(value))
-
-
 def rolling_twelve_month_crime(spark: SparkSession, root: str, last_year: int = 2019) -> DataFrame:
     """Per community and month: the month's crime count and the trailing twelve-month sum.
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civiclens.functions.expressions import strict_bands
-from civiclens.operators.core import group_totals, period_change, top_per_group
+from civiclens.operators.core import fill_month_gaps, group_totals, period_change, top_per_group
 from civiclens.operators.regression import linear_fit
 from civiclens.sources.raw import read_qualified
 
@@ -104,3 +104,32 @@ def test_qualified_scan_reads_a_catalogue_table(spark, sf01):
     back = read_qualified(spark, "global_temp", "business_licenses")
     assert back.count() == read_raw(spark, sf01, "business_licenses").count()
     assert back.filter(F.col("license_id").isNull()).count() == 0
+
+
+def _filled(rows, last, carry):
+    """Plain-Python gap filling: from each key's first month to ``last``."""
+    out = {}
+    by_key = {}
+    for k, m, v in rows:
+        by_key.setdefault(k, {})[m] = v
+    for k, months in by_key.items():
+        current = None
+        for m in range(min(months), last + 1):
+            if m in months:
+                current = months[m]
+                out[(k, m)] = current
+            else:
+                out[(k, m)] = current if carry else 0
+    return out
+
+
+@SETTINGS
+@given(
+    st.dictionaries(st.tuples(keys, st.integers(0, 14)), st.integers(-5, 9), max_size=20),
+    st.booleans(),
+)
+def test_fill_month_gaps_matches_definition(spark, cells, carry):
+    rows = [(k, m, v) for (k, m), v in cells.items()]
+    df = spark.createDataFrame(rows, "k string, m int, v bigint")
+    got = {(r.k, r.m): r.v for r in fill_month_gaps(df, "k", "v", 15, carry=carry).collect()}
+    assert got == _filled(rows, 15, carry)
