@@ -17,6 +17,7 @@ empty table gives an empty file set; other columns are ignored.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,13 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.llm import rans
-from civiclens.llm.storage import stored, text_slices
+from civiclens.llm.storage import stored
 from civiclens.sources.sinks import new_attempt_id, output_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
 CACHED_WORDS = 200_000
+PUNCTUATION = string.punctuation.encode()
+SPECIAL = b"<|"
 
 BLOCK_SCHEMA = (
     "part int, seq long, first_token long, n_tokens long, doc_ids array<bigint>, "
@@ -50,40 +53,51 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-class WordEncoder:
-    """Ids of whole texts, looked up word by word.
+class WordIds(dict):
+    """Ids of words as bytes, encoded when first met and kept, up to ``CACHED_WORDS`` words.
 
-    For a tokenizer that never joins text across white space, the ids of a text are those
-    of its words in turn. Each word is therefore encoded once and its ids are kept, up to
-    ``CACHED_WORDS`` words.
+    It serves tokenizers that drop white space, ignore case and never join letters to the
+    punctuation after them. The ids of a text are then those of its words in turn, those of a
+    word with punctuation at its end are those of both parts, and a word of ASCII letters
+    alone needs no normalising before the vocabulary model.
     """
 
     def __init__(self, definition: str, dtype: str) -> None:
+        super().__init__()
         self.tokenizer, self.dtype = _tokenizer(definition), dtype
-        self.ids: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
-        words = [(t or "").encode().split() for t in texts]
-        new = [w for w in set().union(*words) if w not in self.ids]
-        if len(self.ids) + len(new) > CACHED_WORDS:
-            self.ids.clear()
-            new = list(set().union(*words))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.ids.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, encoded))
-        return [b"".join(map(self.ids.__getitem__, ws)) + end for ws in words]
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        low = word.lower()
+        core = low.rstrip(PUNCTUATION)
+        if SPECIAL in word:  # may hold a special token, which is matched as it is written
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        elif low.isalpha():
+            ids = [t.id for t in self.model.tokenize(low.decode())]
+        elif core != low and core[-1:].isalpha():
+            return self._keep(word, self[core] + self[low[len(core):]])
+        else:
+            ids = self.tokenizer.encode(low.decode(), add_special_tokens=False).ids
+        return self._keep(word, np.array(ids, self.dtype).tobytes())
+
+    def _keep(self, word: bytes, ids: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int, dtype: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(shared.value, dtype), np.array([end_id], dtype).tobytes()
+        words, end = WordIds(shared.value, dtype), np.array([end_id], dtype).tobytes()
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for a, b in text_slices(texts):
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(a, b - a), pa.array(encoder.encode(texts[a:b], end), pa.binary())], ["doc_id", "ids"]
-                )
+            ids = [words.encode(text.as_py()) + end for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
 
@@ -146,8 +160,8 @@ def write_token_files(
 ) -> str:
     """Tokenize ``docs`` (doc_id, text) and write them as token-id files; returns their folder.
 
-    ``tokenizer_file`` is a definition for the tokenizers library that splits at white space
-    and drops it. It is read by the driver alone.
+    ``tokenizer_file`` is a definition for the tokenizers library of the kind that ``WordIds``
+    serves. It is read by the driver alone.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
