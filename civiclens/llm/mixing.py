@@ -81,12 +81,12 @@ def plan_mix(
     docs: DataFrame, weight_of: Callable[[int], int] = lambda rank: rank % 3 + 1,
     schedules: dict[int, Schedule] = SCHEDULES, max_epochs: int = MAX_EPOCHS,
 ) -> DataFrame:
-    """``docs`` with _words, _source_words, _target and _times, the times at which training takes a document.
+    """(doc, _words, _source_words, _target, _times): each row of ``docs`` whole, and the times at which training takes it.
 
     ``weight_of`` gives a source's weight by its rank among all sources; ``schedules`` gives
     the schedule by weight.
     """
-    spark, sized = docs.sparkSession, _sized(docs)
+    spark, sized = docs.sparkSession, _sized(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")))
     ranges = stored(sized.groupBy("source", "_range").agg(F.sum("_words").alias("words"), F.count("*").alias("n")), "mix-ranges")
     found = ranges.groupBy("source").agg(F.sum("words").alias("words")).collect()  # one row per source
     found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
@@ -108,20 +108,20 @@ def plan_mix(
         F.slice(F.array(*(F.lit(i) for i in range(max_epochs))), F.lit(1), copies),
         lambda i: _time((i * F.col("_source_words") + F.col("_middle")) / F.col("_target")))
     joined = sized.join(places, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_range") == F.col("_r")))
-    return joined.withColumn("_middle", middle).withColumn("_times", times).select(*docs.columns, "_words", "_source_words", "_target", "_times")
+    return joined.withColumn("_middle", middle).withColumn("_times", times).select("doc", "_words", "_source_words", "_target", "_times")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents in training order; one that is due again later comes again."""
-    due = plan_mix(docs).select(*docs.columns, F.explode("_times").alias("_time"))
-    return due.orderBy("_time").select(*docs.columns)
+    due = plan_mix(docs).select("doc", F.explode("_times").alias("_time"))
+    return due.orderBy("_time").select("doc.*")
 
 
 def document_mix(docs: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, taken, times) of every document."""
     plan = plan_mix(docs.select("doc_id", "text", "source"))
     return plan.select(
-        "doc_id", F.col("_words").alias("size"), F.col("_source_words").alias("source_size"), F.col("_target").alias("target"),
+        "doc.doc_id", F.col("_words").alias("size"), F.col("_source_words").alias("source_size"), F.col("_target").alias("target"),
         (F.size("_times") * F.col("_words")).cast("long").alias("taken"), F.col("_times").alias("times"))
 
 

@@ -9,7 +9,8 @@ data, and copies share one fingerprint before anything is emitted.
 
 Defined results: a null text is an empty text; texts without words have fingerprint zero and
 are linked like any other; a null doc_id is never the smallest of its component unless all
-are null; rows that share a doc_id are one document; other columns are ignored.
+are null; rows that share a doc_id are linked each by its own text, and of repeated rows one
+stays when near copies are removed; other columns are ignored or, when filtering, kept.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -48,16 +49,22 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<u8")[0])
 
 
+def row_hash() -> Column:
+    """Tells rows apart whose doc_id is null or repeated."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp): the fingerprint of each document as a signed 64-bit integer."""
+    """(doc_id, row, fp): the fingerprint of each document as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
+            texts = batch.column(2)
             fps = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(fps.view(np.int64))], ["doc_id", "row", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_hash().alias("row"), "text")
+    return rows.mapInArrow(run, "doc_id long, row long, fp long")
 
 
 def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -78,23 +85,30 @@ def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """(doc_id, fp, component_id): the smallest doc_id that chains of links lead to, itself included."""
-    prints = stored(fingerprints(docs, shingle_words), "simhash")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+def _first_rows(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(fp, own, first): the row with the smallest doc_id among those with a fingerprint, and in its whole component."""
+    own = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("own")
+    distinct = stored(prints.groupBy("fp").agg(own), "simhash-distinct")
     roots = connected_components(stored(links(distinct.select("fp"), max_distance), "simhash-links"))
     grouped = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     grouped = stored(grouped, "simhash-groups")
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = grouped.join(smallest, "root").select("fp", "component_id")
-    return prints.join(labels, "fp").select("doc_id", "fp", "component_id")
+    return grouped.join(grouped.groupBy("root").agg(F.min("own").alias("first")), "root").select("fp", "own", "first")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """(doc_id, fp, component_id): the smallest doc_id that chains of links lead to, itself included."""
+    prints = stored(fingerprints(docs, shingle_words), "simhash")
+    firsts = _first_rows(prints, max_distance).select("fp", F.col("first.doc_id").alias("component_id"))
+    return prints.join(firsts, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` without near copies: of each component the document with the smallest doc_id stays."""
-    found = near_duplicates(docs, shingle_words, max_distance)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    prints = stored(fingerprints(docs, shingle_words), "simhash")
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("place")
+    kept = _first_rows(prints, max_distance).where("own = first").select("first.doc_id", "first.row").select(place, "row")
+    rows = docs.select(place, row_hash().alias("row"), F.struct("*").alias("doc"))
+    return rows.join(kept, ["place", "row"], "left_semi").dropDuplicates(["place", "row"]).select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
