@@ -30,7 +30,7 @@ SEEDS = (0, 1, 2)  # each gives 63 lanes
 
 def paragraph_hashes(text: Column) -> Column:
     """64-bit hashes of the paragraphs of a text, one array element for each."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.length(F.trim(line)) > 0)
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return F.transform(lines, lambda line: F.struct(*(F.xxhash64(F.lit(seed), line).alias(f"h{seed}") for seed in SEEDS)))
 
 

@@ -18,6 +18,8 @@ is added; other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -37,7 +39,7 @@ PATTERNS = {
 }
 #: Looser patterns for proposals of the same kinds.
 PROPOSALS = {
-    "email": r"[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D@]++",
+    "email": r"(?:(?<![^\x20\x09-\x0D@])|\G)[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D@]++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]{1,4}(?:[.,:][0-9]{1,4}){3}+",
     "card": r"(?:(?<![0-9])|\G)[0-9](?:[\x20._-]?[0-9]){12,18}+(?![0-9])",
     "phone": r"(?:(?<![0-9])|\G)[0-9](?:[\x20().-]{0,2}[0-9]){8,14}+(?![0-9])",
@@ -45,25 +47,41 @@ PROPOSALS = {
 TRAINING_ROWS = 20_000
 PRECISION = 0.95
 TREES, DEPTH = 20, 4
+BLOCK = 256  # spans
+HALVINGS = [1 << k for k in reversed(range(28))]
 FEATURES = ("kind", "size", "digits", "letters", "dots", "spaces", "hyphens", "brackets", "first_digit", "after_space", "before_space", "at_start")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """(start, end, found, before, after) of all matches in code points, leftmost first, without overlap.
+    """(start, end, found) of all matches in code points, leftmost first, without overlap.
 
-    ``before`` and ``after`` are the characters next to the match.
+    Places add up along the text. They are gathered in blocks, so a text with very many matches
+    doesn't copy all spans for each further one.
     """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    spans = "array<struct<start:int,end:int,found:string>>"
+    block = f"struct<at:int,spans:{spans}>"
+
+    def step(acc: Column, p: Column) -> Column:
+        start = acc["at"] + F.length(p["b"])
+        end = start + F.length(p["m"])
+        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), p["m"].alias("found")))).alias("spans"))
+
+    def all_spans(pairs: Column) -> Column:
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans")).cast(block)
+        begin = lambda done: F.struct(F.element_at(done, -1)["at"].alias("at"), F.array().cast(spans).alias("spans")).cast(block)
+        blocks = F.aggregate(
+            F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), F.array(first),
+            lambda done, at: F.concat(done, F.array(F.aggregate(F.slice(pairs, at, F.lit(BLOCK)), begin(done), step))))
+        return F.flatten(F.transform(blocks, lambda x: x["spans"]))
+
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, m: F.struct(b.alias("b"), m.alias("m")))
-    empty = "struct<at:int,spans:array<struct<start:int,end:int,found:string>>>"
-    spans = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans")).cast(empty),
-        lambda acc, p: F.struct(
-            (acc["at"] + F.length(p["b"]) + F.length(p["m"])).alias("at"),
-            F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + F.length(p["b"])).alias("start"), (acc["at"] + F.length(p["b"]) + F.length(p["m"])).alias("end"), p["m"].alias("found")))).alias("spans")),
-        lambda acc: acc["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast("array<struct<start:int,end:int,found:string>>"))
+    return F.when(F.regexp_like(text, F.lit(pattern)), _with(pairs, all_spans)).otherwise(F.array().cast(spans))
 
 
 def _digits(found: Column) -> Column:
@@ -114,18 +132,25 @@ def proposed_spans(text: Column) -> Column:
     return F.concat(*map(of, KINDS))
 
 
-def _overlap(spans: Column, p: Column, same_kind: bool) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < p["end"]) & (s["end"] > p["start"]) & ((s["kind"] == p["kind"]) | F.lit(not same_kind)))
+def _overlaps(strict: Column, keys: Column, p: Column, kind: str) -> Column:
+    """Whether ``p`` overlaps a strict span of ``kind``: the last that starts before its end, found by halving."""
+    end = F.lit(KINDS.index(kind) << 32) + p["end"]
+    before = F.aggregate(F.lit(HALVINGS), F.lit(0), lambda n, half: F.when(F.get(keys, n + half - 1) < end, n + half).otherwise(n))
+    return _with(F.get(strict, before - 1), lambda s: F.coalesce((s["kind"] == kind) & (s["end"] > p["start"]), F.lit(False)))
 
 
 def accepted_proposals(found: DataFrame) -> DataFrame:
     """(doc_id, text_hash, added) for documents with proposals that the trees accept."""
-    each = found.where(F.size("proposed") > 0).select("doc_id", "text_hash", "strict", F.explode("proposed").alias("p"))
+    # overlaps are found before the proposals get rows of their own, so no row carries all spans of its text
+    checked = F.transform("proposed", lambda p: F.struct(
+        p.alias("span"), F.array(*(_overlaps(F.col("strict"), F.col("keys"), p, kind) for kind in KINDS)).alias("over")))
+    each = found.where(F.size("proposed") > 0).select("doc_id", "text_hash", checked.alias("checked")).select("doc_id", "text_hash", F.explode("checked").alias("p"))
     rows = stored(each.select(
-        "doc_id", "text_hash", "p.kind", "p.start", "p.end", _overlap(F.col("strict"), F.col("p"), True).cast("double").alias("label"),
-        _overlap(F.col("strict"), F.col("p"), False).alias("covered"),
-        *(F.col("p.features")[i].alias(name if name != "kind" else "kind_no") for i, name in enumerate(FEATURES)),
-        F.xxhash64("doc_id", "text_hash", "p.start").alias("order")), "proposals")
+        "doc_id", "text_hash", "p.span.kind", "p.span.start", "p.span.end",
+        F.get("p.over", F.array_position(F.lit(list(KINDS)), F.col("p.span.kind")).cast("int") - 1).cast("double").alias("label"),
+        F.exists("p.over", lambda x: x).alias("covered"),
+        *(F.col("p.span.features")[i].alias(name if name != "kind" else "kind_no") for i, name in enumerate(FEATURES)),
+        F.xxhash64("doc_id", "text_hash", "p.span.start").alias("order")), "proposals")
     nothing = rows.where("false").groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     names = ["kind_no" if name == "kind" else name for name in FEATURES]
     assembled = VectorAssembler(inputCols=names, outputCol="vector").transform(rows)
@@ -154,10 +179,12 @@ def _joined(spans: Column) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, strict, spans): counts and strict spans, then all spans as kind:start:end."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = stored(docs.select("doc_id", text.alias("text")).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed")), "spans")
+    place = lambda s: F.shiftleft((F.array_position(F.lit(list(KINDS)), s["kind"]) - 1).cast("long"), 32) + s["start"]
+    spans = docs.select("doc_id", text.alias("text")).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
+    found = stored(spans.withColumn("keys", F.transform("strict", place)), "spans")
     added = accepted_proposals(found).withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"})
-    both = found.drop("proposed").join(added, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left")
+    both = found.drop("proposed", "keys").join(added, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left")
     rank = lambda s: F.array_position(F.lit(list(KINDS)), s["kind"])
     merged = F.array_sort(F.transform(
         F.concat("strict", F.coalesce("added", F.array().cast("array<struct<kind:string,start:int,end:int>>"))),

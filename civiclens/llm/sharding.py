@@ -38,10 +38,11 @@ def balanced_map(slot_bytes: Sequence[int], shards: int) -> list[int]:
     return assigned
 
 
-def rebalanced_map(current: Sequence[int], slot_bytes: Sequence[int], shards: int) -> list[int]:
+def rebalanced_map(current: Sequence[int], slot_bytes: Sequence[int], shards: int, tolerance: float = 0.02) -> list[int]:
     """``current`` edited for new sizes or more shards, moving slots from the fullest shard to the emptiest.
 
-    A slot moves only if that brings both closer together; all others stay where they are.
+    A slot moves only if that brings both closer together, and none once the two differ by at most
+    ``tolerance`` of a shard's mean size; all others stay where they are.
     """
     assigned = list(current)
     loads, members = [0] * shards, [[] for _ in range(shards)]
@@ -51,6 +52,8 @@ def rebalanced_map(current: Sequence[int], slot_bytes: Sequence[int], shards: in
     for _ in range(len(assigned)):
         full, free = max(range(shards), key=loads.__getitem__), min(range(shards), key=loads.__getitem__)
         gap = loads[full] - loads[free]
+        if gap * shards <= tolerance * sum(loads):
+            break
         fitting = [s for s in members[full] if 0 < slot_bytes[s] < gap]
         if not fitting:
             break
