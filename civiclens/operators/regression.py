@@ -4,8 +4,10 @@ The moments (n, sums, sums of squares and cross-products) are reduced by a
 single ungrouped aggregate with map-side partial sums, then the fit is a few
 column expressions over that one row; nothing is collected to the driver.
 Integer inputs are summed as DECIMAL(38,0), so the sums are exact and the
-determinant-style numerators and denominators are free of cancellation; a
-zero denominator or negative radicand gives NULL instead of raising.
+determinant-style numerators and denominators are free of cancellation.  For
+other numbers the centred sums are aggregated as such, so a constant column has
+a variance of exactly 0; a zero denominator or negative radicand gives NULL
+instead of raising.
 """
 
 from __future__ import annotations
@@ -47,7 +49,14 @@ def pair_moments(df: DataFrame, x: str, y: str, nulls: str = "pairwise") -> Data
         n = F.count(F.lit(1))
     else:
         n = F.count("y")
+    exact = all(isinstance(f.dataType, T.DecimalType) for f in src.schema.fields)
+    if nulls == "pairwise" and not exact:
+        a, b = F.col("x").cast("double"), F.col("y").cast("double")
+        centred = [F.regr_sxx(b, a).alias("sxx"), F.regr_syy(b, a).alias("syy"), F.regr_sxy(b, a).alias("sxy")]
+    else:
+        centred = []
     return src.agg(
+        *centred,
         n.alias("n"),
         F.avg(F.col("x").cast("double")).alias("x_mean"),
         F.sum("x").alias("x_sum"),
@@ -66,9 +75,12 @@ def _dbl(c: str | Column) -> Column:
 def fit_from_moments(m: DataFrame, corr_places: int | None = 2) -> DataFrame:
     """Slope, intercept, equation and Pearson r from a ``pair_moments`` row."""
     n = F.col("n")
-    num = n * F.col("xy_sum") - F.col("x_sum") * F.col("y_sum")
-    dx = n * F.col("x_sum_sq") - F.col("x_sum") * F.col("x_sum")
-    dy = n * F.col("y_sum_sq") - F.col("y_sum") * F.col("y_sum")
+    if "sxx" in m.columns:
+        num, dx, dy = F.col("sxy"), F.col("sxx"), F.col("syy")
+    else:
+        num = n * F.col("xy_sum") - F.col("x_sum") * F.col("y_sum")
+        dx = n * F.col("x_sum_sq") - F.col("x_sum") * F.col("x_sum")
+        dy = n * F.col("y_sum_sq") - F.col("y_sum") * F.col("y_sum")
     slope = F.try_divide(_dbl(num), _dbl(dx))
     radicand = _dbl(dx) * _dbl(dy)
     r = F.try_divide(_dbl(num), F.when(radicand > 0, F.sqrt(radicand)))

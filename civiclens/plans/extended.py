@@ -341,18 +341,22 @@ def crime_rate_trend(spark: SparkSession, root: str, years: Sequence[int] = ALL_
 def crime_rate_rank_by_year(spark: SparkSession, root: str, years: Sequence[int] = YEARS) -> DataFrame:
     """Rank communities by crime rate within each year (ties share a rank).
 
-    The window runs over the aggregated rates (one row per community and
-    year), so each year holds at most one row per community; ranking them in
-    place keeps the crime rows to a single scan.
+    Ranks are found over the distinct rates of a year with their numbers of communities and joined
+    back, so no task holds all communities of a year.  The rates are checkpointed first, which
+    keeps the crime rows to a single scan.
     """
-    rates = yearly_rates(spark, root, years).filter(F.col("crime_rate").isNotNull()).select(
+    rates = checkpointed(yearly_rates(spark, root, years).filter(F.col("crime_rate").isNotNull()).select(
         "year", "community", "crime_rate"
+    ))
+    counts = rates.groupBy("year", "crime_rate").agg(F.count(F.lit(1)).alias("_c"))
+    higher = Window.partitionBy("year").orderBy(F.col("crime_rate").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.withColumn("rank", (F.coalesce(F.sum("_c").over(higher), F.lit(0)) + 1).cast("int")).withColumn(
+        "_rows", F.sum("_c").over(Window.partitionBy("year"))
     )
-    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("crime_rate").desc()))
-    rows = F.count(F.lit(1)).over(Window.partitionBy("year"))
-    ranked = rates.withColumn("rank", rank.cast("int")).withColumn("_rows", rows)
     pct = F.when(F.col("_rows") > 1, (F.col("rank") - 1) / (F.col("_rows") - 1)).otherwise(F.lit(0.0))
-    return ranked.select("year", "community", "crime_rate", "rank", pct.cast("double").alias("percentile"))
+    return rates.join(ranks, ["year", "crime_rate"]).select(
+        "year", "community", "crime_rate", "rank", pct.cast("double").alias("percentile")
+    )
 
 
 def category_share_by_community(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
@@ -543,8 +547,8 @@ def socio_crime_correlations(
 ) -> DataFrame:
     """Pearson correlation of the ``year`` crime rate with each census measure.
 
-    All measures are reduced in one aggregation pass (n and five sums per
-    measure over its complete pairs), then turned into one row per measure.
+    All measures are reduced in one aggregation pass (n and three centred sums
+    per measure over its complete pairs), then turned into one row per measure.
     """
     rates = yearly_rates(spark, root, (year,)).select("community", "crime_rate")
     census = banded_census_by_name(spark, root, list(measures)).select("community", *measures)
@@ -556,16 +560,13 @@ def socio_crime_correlations(
         x = F.when(both, F.col(m).cast("double"))
         yy = F.when(both, y)
         aggs += [
-            F.count(x).alias(f"n{i}"), F.sum(x).alias(f"sx{i}"), F.sum(yy).alias(f"sy{i}"),
-            F.sum(x * x).alias(f"sxx{i}"), F.sum(yy * yy).alias(f"syy{i}"), F.sum(x * yy).alias(f"sxy{i}"),
+            F.count(x).alias(f"n{i}"), F.regr_sxx(yy, x).alias(f"sxx{i}"), F.regr_syy(yy, x).alias(f"syy{i}"), F.regr_sxy(yy, x).alias(f"sxy{i}"),
         ]
     sums = rows.agg(*aggs)
     per_measure = []
     for i, m in enumerate(measures):
-        n, sx, sy = F.col(f"n{i}"), F.col(f"sx{i}"), F.col(f"sy{i}")
-        num = n * F.col(f"sxy{i}") - sx * sy
-        rad = (n * F.col(f"sxx{i}") - sx * sx) * (n * F.col(f"syy{i}") - sy * sy)
-        r = F.when((n >= 2) & (rad > 0), num / F.sqrt(rad))
+        n, rad = F.col(f"n{i}"), F.col(f"sxx{i}") * F.col(f"syy{i}")
+        r = F.when((n >= 2) & (rad > 0), F.col(f"sxy{i}") / F.sqrt(rad))
         per_measure.append(F.struct(F.lit(m).alias("measure"), n.cast("bigint").alias("n"), r.alias("correlation")))
     return sums.select(F.inline(F.array(*per_measure)))
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from civiclens.plans.extended import ALL_YEARS, crime_rate_trend_fit
 from civiclens.plans.inputs import banded_census_by_name
 from civiclens.plans.tables import YEAR, yearly_rates
+from civiclens.sources.sinks import checkpointed
 
 MODEL_TERMS = ("median_income", "uni_pct", "post_sec_pct", "non_edu_pct")
 
@@ -45,7 +46,7 @@ def crime_rate_multivariate_model(
     1e5).  The small matrix is solved on the driver; a rank-deficient design
     gives NULL coefficients.
     """
-    rows = _model_rows(spark, root, year, terms)
+    rows = checkpointed(_model_rows(spark, root, year, terms))
     cols = ["y", *terms]
     means = rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).collect()[0]
     n = int(means["n"])
@@ -96,7 +97,7 @@ def community_clusters(
     cond = F.lit(True)
     for f in features:
         cond = cond & F.col(f).isNotNull()
-    rows = rows.filter(cond).select("community", *[F.col(f).cast("double").alias(f) for f in features])
+    rows = checkpointed(rows.filter(cond).select("community", *[F.col(f).cast("double").alias(f) for f in features]))
     vec = VectorAssembler(inputCols=list(features), outputCol="_raw").transform(rows)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(scaled)

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from civiclens.plans import analyses as A
 from civiclens.plans import tables as T
 from civiclens.plans.staging import prepare_catalogue
-from civiclens.sources.raw import read_raw
+from civiclens.sources.raw import files_version, read_raw
 from civiclens.sources.sinks import commit_table, output_dir, run_tag
 
 MANIFEST = "_manifest"
+STUDY_TABLES = ("community_census", "population_history", "crime_stats", "business_licenses", "service_requests")
 _MANIFEST_SCHEMA = "output string, rows long, path string"
 
 
@@ -68,21 +69,18 @@ def read_manifest(spark: SparkSession, run_dir: str) -> DataFrame | None:
 
 def run_study(
     spark: SparkSession, root: str, run_dir: str, *, year: int = 2016, prior_year: int = 2015,
-    years: tuple[int, ...] = tuple(range(2012, 2017)), stop_after: int | None = None, parallel: int = 4,
+    years: tuple[int, ...] = tuple(range(2012, 2017)), parallel: int = 4,
 ) -> DataFrame:
     """Build and store every output not yet in the run's manifest; return the manifest.
 
     Outputs don't depend on each other once the inputs are staged, so up to
     ``parallel`` of them run as concurrent Spark jobs (each writes its own
     folder); the manifest is appended from this thread only, after each write.
-    ``stop_after`` ends the run after that many newly written outputs.
     """
     catalogue = prepare_catalogue(spark, root, f"{run_dir}/_inputs")
     done_df = read_manifest(spark, run_dir)
     done = {r["output"] for r in done_df.select("output").distinct().collect()} if done_df is not None else set()
     todo = [(n, b, o) for n, b, o in study_outputs(year, prior_year, years) if n not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
 
     def write(item: tuple[str, Callable, dict]) -> tuple[str, int, str]:
         name, build, opts = item
@@ -105,8 +103,8 @@ def socio_crime_report_run(
 ) -> DataFrame:
     """Run the whole study over ``root``; one (output, rows) row per stored output.
 
-    The run folder is named by ``run_id`` (default: derived from ``root``), so a
-    second call resumes the first one.
+    The run folder is named by ``run_id`` (default: derived from ``root`` and the state of
+    its files), so a second call resumes the first one unless the input has changed.
     """
-    tag = run_id or run_tag("report", str(root))
+    tag = run_id or run_tag("report", str(root), files_version(spark, root, STUDY_TABLES))
     return run_study(spark, root, output_dir(spark, out_dir, "report", tag))

@@ -7,22 +7,24 @@ is appended to a change log as one committed entry
 proportion to the batch, not to the whole table.  The current state is the
 version with the greatest updated_at per request over the log: a version
 replaces the stored one only when it is newer, and merging a batch twice, or
-an older version, changes nothing.  After the last batch the state is
-compacted once into a committed snapshot.  A stop at any point resumes from
-the last committed batch; a batch that died half-way is simply merged again.
+an older version, changes nothing.  Each call ends by compacting the state into
+a committed snapshot.  Batches have names; those merged by an earlier call are
+skipped, so new batches can be merged at any time, and a call that was stopped
+carries on where it was.  A batch that died half-way is simply merged again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civiclens.functions.expressions import norm_name
 from civiclens.operators.core import latest_per_key
-from civiclens.sources.sinks import commit_table, committed_path, output_dir
+from civiclens.sources.sinks import output_dir
 from civiclens.streaming.sink import BatchLog, latest_view
 
 STATE_COLUMNS = ["request_id", "updated_at", "closed_at", "status", "service_name", "agency", "community"]
@@ -55,42 +57,38 @@ def batch_state_rows(batch: DataFrame) -> DataFrame:
     return latest_per_key(rows, "request_id", "updated_at", STATE_COLUMNS)
 
 
-def merge_batches(
-    spark: SparkSession, batches: Sequence[DataFrame], state_dir: str, stop_after: int | None = None
-) -> DataFrame:
-    """Merge raw request-version ``batches`` (in arrival order) into the state in ``state_dir``.
+def merged_batches(spark: SparkSession, state_dir: str) -> set[str]:
+    """Names of the batches that the state holds."""
+    try:
+        rows = spark.read.schema("name string").json(f"{state_dir}/merged").collect()  # one short row per batch
+    except AnalysisException:
+        return set()
+    return {r["name"] for r in rows}
+
+
+def merge_batches(spark: SparkSession, batches: Mapping[str, DataFrame], state_dir: str) -> DataFrame:
+    """Merge raw request-version ``batches``, by name, into the state in ``state_dir``; returns the state.
 
-    A call with the same ``state_dir`` must be given the same batches; it
-    resumes after the last committed batch.  ``stop_after`` ends the run after
-    that many batches (to exercise restarts); the state merged so far is
-    returned.  Once every batch is merged the state is compacted into a
-    committed snapshot, which later calls return directly.
+    Batches whose names are already merged are skipped.
     """
-    snapshot_dir = f"{state_dir}/snapshot"
-    done_path = committed_path(spark, snapshot_dir)
-    if done_path:
-        return spark.read.parquet(done_path).select(*STATE_COLUMNS)
     log = BatchLog(spark, f"{state_dir}/log", STATE_SCHEMA)
-    done = last_committed_batch(log)
-    merged_now = 0
-    for k, batch in enumerate(batches, start=1):
-        if k <= done:
-            continue
-        if stop_after is not None and merged_now >= stop_after:
-            return current_state(spark, state_dir)
-        log.write(batch_state_rows(batch), k)
-        merged_now += 1
-    path = commit_table(current_state(spark, state_dir), snapshot_dir, info={"batches": str(len(batches))})
-    return spark.read.parquet(path).select(*STATE_COLUMNS)
+    done, last = merged_batches(spark, state_dir), last_committed_batch(log)
+    for name in [n for n in batches if n not in done]:
+        last += 1
+        log.write(batch_state_rows(batches[name]), last)
+        spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").json(f"{state_dir}/merged")
+    log.compact(["request_id"], ["updated_at"])
+    snapshot = log.snapshot()
+    return snapshot[0].select(*STATE_COLUMNS) if snapshot else current_state(spark, state_dir)
 
 
 def upsert_requests(
-    spark: SparkSession, batches: Sequence[DataFrame], run_id: str, out_dir: str | None = None
+    spark: SparkSession, batches: Mapping[str, DataFrame], run_id: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge ``batches`` into the current-state table of run ``run_id``.
+    """Merge ``batches`` (by name) into the current-state table of run ``run_id``.
 
     The state lives in ``<out_dir>/request_state/<run_id>`` (``out_dir``
-    defaults to the session's shared checkpoint folder), so calling again with
-    the same run id and batches resumes instead of starting over.
+    defaults to the session's shared checkpoint folder), so later calls with
+    the same run id add to it.
     """
     return merge_batches(spark, batches, output_dir(spark, out_dir, "request_state", run_id))

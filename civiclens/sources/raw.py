@@ -8,9 +8,12 @@ pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civiclens.sources.schemas import RAW_SCHEMAS
 
@@ -51,6 +54,17 @@ def read_raw(spark: SparkSession, root: str | Catalogue, name: str) -> DataFrame
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def files_version(spark: SparkSession, root: str | Catalogue, names: Iterable[str]) -> str:
+    """Changes whenever a file of the raw tables ``names`` is added, removed or rewritten.
+
+    Built from the paths, sizes and times of the files; their content isn't read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(root, n) for n in names])
+    entry = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum(entry).alias("h")).first()
+    return f"{row['n']}-{int(row['h'] or 0) % (1 << 64):016x}"
+
+
 def read_qualified(spark: SparkSession, schema_name: str, table: str) -> DataFrame:
     """Read a catalogue table through a schema-qualified, back-quoted name."""
     def q(part: str) -> str:
@@ -59,15 +73,24 @@ def read_qualified(spark: SparkSession, schema_name: str, table: str) -> DataFra
     return spark.table(f"{q(schema_name)}.{q(table)}")
 
 
-def import_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def import_csv(spark: SparkSession, path: str, name: str, bad_records: str | None = None) -> DataFrame:
     """Load an exported data set (CSV with a header row) into a typed table.
 
-    Values that don't fit the declared type become NULL rather than failing
-    the load, matching how the catalogue's dirty exports are handled.
+    Columns are found by their names in the header, in any order; a missing one raises an error and
+    others are left out.  Fields may be quoted and hold commas, line breaks and doubled quotes.
+    Values that don't fit the declared type become NULL; ``bad_records`` names a further
+    column that holds the whole line of such a record and is NULL for all others.
     """
-    return (
-        spark.read.schema(RAW_SCHEMAS[name])
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    declared = RAW_SCHEMAS[name]
+    header = reader.csv(path).columns
+    missing = sorted(set(declared.fieldNames()) - set(header))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    fields = [declared[c] if c in declared.fieldNames() else T.StructField(c, T.StringType()) for c in header]
+    corrupt = bad_records or "_bad_record"
+    rows = (
+        reader.schema(T.StructType([*fields, T.StructField(corrupt, T.StringType())]))
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt).csv(path)
     )
+    return rows.select(*declared.fieldNames(), *([bad_records] if bad_records else []))

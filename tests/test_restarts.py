@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from civiclens.plans import report
 from civiclens.plans.inputs import population_by_year
-from civiclens.plans.report import run_study, study_outputs
+from civiclens.plans.report import read_manifest, run_study, socio_crime_report_run, study_outputs
 from civiclens.plans.tables import yearly_rates
 from civiclens.plans.upsert import STATE_COLUMNS, merge_batches
 from civiclens.sources.loaders import current_requests
@@ -104,28 +107,51 @@ def test_batch_merge_resumes_and_replays_idempotently(spark, sf01, scratch_dir):
     # and the last batch repeats the first two, so old and repeated versions
     # reach the merge after newer ones.
     slot = F.abs(F.xxhash64("request_id", "updated_at")) % 8
-    batches = [versions.filter(slot == k) for k in range(8)] + [versions.filter(slot <= 1)]
+    batches = {f"part {k}": versions.filter(slot == k) for k in range(8)} | {"repeats": versions.filter(slot <= 1)}
     state_dir = f"{scratch_dir}/state"
-    merge_batches(spark, batches, state_dir, stop_after=4)
-    merge_batches(spark, batches, state_dir, stop_after=3)
-    final = merge_batches(spark, batches, state_dir)
+    broken = versions.withColumn("status", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        merge_batches(spark, {**{k: batches[k] for k in list(batches)[:3]}, "part 3": broken}, state_dir)
+    part = merge_batches(spark, {k: batches[k] for k in list(batches)[:5]}, state_dir)
     want = current_requests(spark, sf01).select(*STATE_COLUMNS)
+    assert 0 < part.count() < want.count()
+    final = merge_batches(spark, batches, state_dir)  # batches published after a complete merge count too
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
-    again = merge_batches(spark, batches, state_dir)
-    assert again.exceptAll(want).count() == 0
+    again = merge_batches(spark, {**batches, "all again": versions}, state_dir)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
-def test_study_run_resumes_and_reports_every_output(spark, data_dir, scratch_dir):
+def test_study_run_resumes_and_reports_every_output(spark, data_dir, scratch_dir, monkeypatch):
     root = str(data_dir / "sf0.001")
     run_dir = f"{scratch_dir}/run"
-    run_study(spark, root, run_dir, stop_after=5)
-    manifest = {r.output: r.rows for r in run_study(spark, root, run_dir).collect()}
     outputs = study_outputs(2016, 2015, tuple(range(2012, 2017)))
+
+    def stopped(spark, catalogue):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(report, "study_outputs", lambda *args: [*outputs[:5], (outputs[5][0], stopped, {})])
+        run_study(spark, root, run_dir)
+    assert read_manifest(spark, run_dir).count() == 5
+    manifest = {r.output: r.rows for r in run_study(spark, root, run_dir).collect()}
     assert set(manifest) == {name for name, _, _ in outputs}
     for name, build, _ in outputs:
         assert manifest[name] == build(spark, root).count(), name
 
 
+def test_study_run_sees_new_rows(spark, data_dir, scratch_dir):
+    import shutil
+
+    root = f"{scratch_dir}/catalogue"
+    shutil.copytree(data_dir / "sf0.001", root)
+    count = lambda: {r.output: r.rows for r in socio_crime_report_run(spark, root, f"{scratch_dir}/out").collect()}["census_snapshot"]
+    before = count()
+    path = table_path(root, "community_census")
+    table = pq.read_table(path)
+    pq.write_table(pa.concat_tables([table, table.slice(0, 2)]), path)
+    assert count() == before + 2
+
+
 def test_prepared_inputs_give_the_same_outputs(spark, sf01, scratch_dir):
     from civiclens.plans.staging import prepare_catalogue
 
