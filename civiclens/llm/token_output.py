@@ -1,7 +1,7 @@
 """Token-id files: the whole corpus tokenized and entropy-coded for parallel reading.
 
 ``write_token_files`` tokenizes every text, appends an end id to each document and writes
-the ids in ascending doc_id order as blocks of whole documents. All blocks share one
+the ids in ascending doc_id order, or in an order that the caller gives, as blocks of whole documents. All blocks share one
 frequency table and are coded by a static range asymmetric numeral system (``rans``);
 each has its own checkpoints and checksum, so any block, or any part of one, is decoded
 without the others. ``read_token_files`` turns the files back into one row per document.
@@ -25,7 +25,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.llm import rans
@@ -90,16 +91,17 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
-def _tokenize(docs: DataFrame, definition: str, end_id: int, dtype: str) -> DataFrame:
+def _tokenize(docs: DataFrame, definition: str, end_id: int, dtype: str, position: Column) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = WordIds(shared.value, dtype), np.array([end_id], dtype).tobytes()
         for batch in batches:
             ids = [words.encode(text.as_py()) + end for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), batch.column(2)], ["doc_id", "ids", "position"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", position.cast("string").alias("position"))
+    return texts.mapInArrow(run, "doc_id long, ids binary, position string")
 
 
 def _count_symbols(encoded: DataFrame, n_symbols: int, dtype: str) -> np.ndarray:
@@ -150,25 +152,26 @@ def _encode_blocks(encoded: DataFrame, freq: np.ndarray, dtype: str, block_token
         if docs:
             yield block()
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered = encoded.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id", "ids")
     return ordered.mapInArrow(run, BLOCK_SCHEMA)
 
 
 def write_token_files(
     docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, out_dir: str | None = None,
-    block_tokens: int = BLOCK_TOKENS,
+    block_tokens: int = BLOCK_TOKENS, position: Column | None = None,
 ) -> str:
     """Tokenize ``docs`` (doc_id, text) and write them as token-id files; returns their folder.
 
     ``tokenizer_file`` is a definition for the tokenizers library of the kind that ``WordIds``
-    serves. It is read by the driver alone.
+    serves. It is read by the driver alone. Documents are written by ascending ``position``, a
+    text, if it is given, then by doc_id.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     spark = docs.sparkSession
     n_symbols = max(_tokenizer(definition).get_vocab_size(), end_id + 1)
     dtype = "<u2" if n_symbols <= 1 << 16 else "<u4"
-    encoded = stored(_tokenize(docs, definition, end_id, dtype), "token-ids", out_dir)
+    encoded = stored(_tokenize(docs, definition, end_id, dtype, F.lit(None) if position is None else position), "token-ids", out_dir)
     freq = rans.frequency_table(_count_symbols(encoded, n_symbols, dtype)).freq.astype(np.int64)
     path = f"{output_dir(spark, out_dir, 'corpus', 'token-files')}-{new_attempt_id()}"
     _encode_blocks(encoded, freq, dtype, block_tokens).write.parquet(f"{path}/blocks")
@@ -225,9 +228,23 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def encode_documents(docs: DataFrame) -> DataFrame:
+def encode_documents(docs: DataFrame, position: Column | None = None) -> DataFrame:
     """Write ``docs`` as token-id files and return one row per document, read back from them."""
-    return read_token_files(docs.sparkSession, write_token_files(docs, default_tokenizer_file()))
+    return read_token_files(docs.sparkSession, write_token_files(docs, default_tokenizer_file(), position=position))
+
+
+def encode_in_stored_order(docs: DataFrame) -> DataFrame:
+    """Like ``encode_documents``, in the order in which a sorted table was written.
+
+    That order is known of tables read straight from Parquet files; others are encoded by doc_id.
+    """
+    row = F.lpad(F.col("_metadata.row_index").cast("string"), 12, "0")
+    position = F.concat_ws(":", "_metadata.file_name", row)
+    try:
+        docs.select(position)
+    except AnalysisException:
+        return encode_documents(docs)
+    return encode_documents(docs, position)
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:

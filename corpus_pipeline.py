@@ -13,7 +13,7 @@ from civiclens.llm.mixing import mixed_documents
 from civiclens.llm.quality import keep_good
 from civiclens.llm.simhash import keep_one_per_group
 from civiclens.llm.storage import stored
-from civiclens.llm.token_output import encode_documents
+from civiclens.llm.token_output import encode_in_stored_order
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token-id files of the mixed documents, one row per document."""
-    return encode_documents(docs)
+    """Token-id files of the mixed documents, in training order, one row per document."""
+    return encode_in_stored_order(docs)
 
 
 STAGES = [
