@@ -10,6 +10,7 @@ proposals reach ``PRECISION``.
 
 The trees learn from at most ``TRAINING_ROWS`` proposals, chosen by hash; every proposal is scored.
 Repeated groups in the patterns are possessive, so long runs of digits or dots can't exhaust the stack.
+All patterns search only zones: the stretches of a text that can hold a match, which one quick pattern finds.
 
 Defined results: a null text is an empty text without spans; a null doc_id stays null; rows that
 share a doc_id are searched each by its own text; without examples of both classes nothing
@@ -44,6 +45,9 @@ PROPOSALS = {
     "card": r"(?:(?<![0-9])|\G)[0-9](?:[\x20._-]?[0-9]){12,18}+(?![0-9])",
     "phone": r"(?:(?<![0-9])|\G)[0-9](?:[\x20().-]{0,2}[0-9]){8,14}+(?![0-9])",
 }
+#: Maximal stretches of the characters that matches of a kind consist of. No match crosses their borders.
+NUMBERS = r"\+?[0-9][0-9\x20().,:_+-]{6,}+"
+ADDRESSES = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D@]*+@[^\x20\x09-\x0D]*+"
 TRAINING_ROWS = 20_000
 PRECISION = 0.95
 TREES, DEPTH = 20, 4
@@ -58,30 +62,53 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """(start, end, found) of all matches in code points, leftmost first, without overlap.
+    """(start, end, found, before, after) of all matches in code points, leftmost first, without overlap.
 
-    Places add up along the text. They are gathered in blocks, so a text with very many matches
-    doesn't copy all spans for each further one.
+    ``before`` and ``after`` are the characters beside a match, empty at the ends of the text and
+    between matches that touch. Places add up along the text. They are gathered in blocks, so a text
+    with very many matches doesn't copy all spans for each further one.
     """
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    spans = "array<struct<start:int,end:int,found:string>>"
-    block = f"struct<at:int,spans:{spans}>"
+    span = "struct<start:int,end:int,found:string,before:string,after:string>"
+    block = f"struct<at:int,spans:array<{span}>>"
 
     def step(acc: Column, p: Column) -> Column:
         start = acc["at"] + F.length(p["b"])
         end = start + F.length(p["m"])
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), p["m"].alias("found")))).alias("spans"))
+        found = F.struct(start, end, p["m"], F.substring(p["b"], -1, 1), F.substring(p["a"], 1, 1)).cast(span)
+        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(found)).alias("spans")).cast(block)
 
     def all_spans(pairs: Column) -> Column:
-        first = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans")).cast(block)
-        begin = lambda done: F.struct(F.element_at(done, -1)["at"].alias("at"), F.array().cast(spans).alias("spans")).cast(block)
+        none = F.array().cast(f"array<{span}>")
+        first = F.struct(F.lit(0).alias("at"), none.alias("spans")).cast(block)
+        begin = lambda done: F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans")).cast(block)
         blocks = F.aggregate(
             F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), F.array(first),
             lambda done, at: F.concat(done, F.array(F.aggregate(F.slice(pairs, at, F.lit(BLOCK)), begin(done), step))))
         return F.flatten(F.transform(blocks, lambda x: x["spans"]))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, m: F.struct(b.alias("b"), m.alias("m")))
-    return F.when(F.regexp_like(text, F.lit(pattern)), _with(pairs, all_spans)).otherwise(F.array().cast(spans))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    zipped = _with(F.split(text, pattern, -1), lambda between: F.arrays_zip(between, found, F.slice(between, F.lit(2), F.size(between))))
+    pairs = F.filter(zipped.cast("array<struct<b:string,m:string,a:string>>"), lambda p: p["m"].isNotNull())
+    return F.when(F.regexp_like(text, F.lit(pattern)), _with(pairs, all_spans)).otherwise(F.array().cast(f"array<{span}>"))
+
+
+def zones(text: Column) -> Column:
+    """(numbers, addresses): where the text can hold personal data."""
+    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string,after:string>>")
+    addresses = F.when(F.contains(text, F.lit("@")), matches(text, ADDRESSES)).otherwise(none)
+    return F.struct(matches(text, NUMBERS).alias("numbers"), addresses.alias("addresses"))
+
+
+def _in_zones(zones: Column, kind: str, pattern: str) -> Column:
+    """``matches`` of the pattern in the zones for ``kind``, placed in the whole text."""
+    def placed(zone: Column, m: Column) -> Column:
+        return F.struct(
+            (zone["start"] + m["start"]).alias("start"), (zone["start"] + m["end"]).alias("end"), m["found"].alias("found"),
+            F.when(m["start"] == 0, zone["before"]).otherwise(m["before"]).alias("before"),
+            F.when(zone["start"] + m["end"] == zone["end"], zone["after"]).otherwise(m["after"]).alias("after"))
+
+    here = zones["addresses" if kind == "email" else "numbers"]
+    return F.flatten(F.transform(here, lambda zone: F.transform(matches(zone["found"], pattern), lambda m: placed(zone, m))))
 
 
 def _digits(found: Column) -> Column:
@@ -106,28 +133,27 @@ def _valid(kind: str, found: Column) -> Column:
     return n.between(9, 15) if kind == "phone" else F.lit(True)
 
 
-def strict_spans(text: Column) -> Column:
+def strict_spans(zones: Column) -> Column:
     """(kind, start, end) of what the strict patterns find, by kind and start. Matches that fail a check are dropped."""
     def of(kind: str) -> Column:
-        valid = F.filter(matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["found"]))
+        valid = F.filter(_in_zones(zones, kind, PATTERNS[kind]), lambda m: _valid(kind, m["found"]))
         return F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
     return F.concat(*map(of, KINDS))
 
 
-def proposed_spans(text: Column) -> Column:
+def proposed_spans(zones: Column) -> Column:
     """(kind, start, end, features) of what the looser patterns find."""
     def described(kind: str, m: Column) -> Column:
         count = lambda chars: F.length(m["found"]) - F.length(F.regexp_replace(m["found"], chars, ""))
-        before, after = F.substring(text, m["start"], F.lit(1)), F.substring(text, m["end"] + 1, F.lit(1))
         values = (
             F.lit(KINDS.index(kind)), F.length(m["found"]), count("[0-9]"), count("[A-Za-z]"), count(r"\."), count(" "), count("-"),
-            count("[()]"), F.ascii(F.regexp_extract(m["found"], "[0-9]", 0)), after.rlike(r"^\s?$").cast("int"),
-            before.rlike(r"^[\s+]?$").cast("int"), (m["start"] == 0).cast("int"))
+            count("[()]"), F.ascii(F.regexp_extract(m["found"], "[0-9]", 0)), m["after"].rlike(r"^\s?$").cast("int"),
+            m["before"].rlike(r"^[\s+]?$").cast("int"), (m["start"] == 0).cast("int"))
         return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.array(*(v.cast("double") for v in values)).alias("features"))
 
     def of(kind: str) -> Column:
-        return F.transform(matches(text, PROPOSALS[kind]), lambda m: described(kind, m))
+        return F.transform(_in_zones(zones, kind, PROPOSALS[kind]), lambda m: described(kind, m))
 
     return F.concat(*map(of, KINDS))
 
@@ -180,8 +206,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, strict, spans): counts and strict spans, then all spans as kind:start:end."""
     text = F.coalesce(F.col("text"), F.lit(""))
     place = lambda s: F.shiftleft((F.array_position(F.lit(list(KINDS)), s["kind"]) - 1).cast("long"), 32) + s["start"]
-    spans = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
+    searched = docs.select("doc_id", text.alias("text")).select("doc_id", F.xxhash64("text").alias("text_hash"), zones(F.col("text")).alias("zones"))
+    spans = searched.select("doc_id", "text_hash", strict_spans(F.col("zones")).alias("strict"), proposed_spans(F.col("zones")).alias("proposed"))
     found = stored(spans.withColumn("keys", F.transform("strict", place)), "spans")
     added = accepted_proposals(found).withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"})
     both = found.drop("proposed", "keys").join(added, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left")
