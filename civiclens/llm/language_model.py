@@ -22,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ HELD_OUT_FOLDS = 5
 HELD_OUT_FOLD = 1
 CHUNK_CHARS = 4_000_000
 SLICE_PAIRS = 2_000_000
-FILTER_BYTES = 32_000_000
-BITS_PER_ENTRY = 8
+FILTER_BYTES = 64_000_000
+BITS_PER_ENTRY = 10
 PROBES = 4
 LEVEL = 1.5  # ratio of the counts of one level to those of the level before
 BACKOFF = 0.85  # weight of the word's own frequency
@@ -41,7 +42,7 @@ END = b"\n"  # never part of a word
 
 CHUNKS = (
     "chunk long, doc_ids array<bigint>, held_out array<boolean>, doc_tokens array<bigint>, "
-    "words array<binary>, in_training array<bigint>, codes binary"
+    "words array<binary>, in_training array<bigint>, hashes binary, codes binary"
 )
 
 
@@ -69,56 +70,69 @@ def count_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, (low + np.maximum(low, high)) / 2, 0.0)
 
 
-def _places(keys: np.ndarray, level: np.ndarray | int, n_bits: int) -> Iterator[np.ndarray]:
+def _places(keys: np.ndarray, level: np.ndarray | int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's 64-bit word of the filter and its ``PROBES`` bits in that word."""
     seed = _mix(keys + np.uint64(0x9E3779B97F4A7C15) * np.asarray(level, np.uint64))
-    step = _mix(seed) | np.uint64(1)
+    bits = np.zeros(len(keys), np.uint64)
     for i in range(PROBES):
-        yield ((seed + np.uint64(i) * step) % np.uint64(n_bits)).astype(np.int64)
+        bits |= np.uint64(1) << (seed >> np.uint64(6 * i) & np.uint64(63))
+    return ((seed >> np.uint64(32)) * np.uint64(n_words) >> np.uint64(32)).astype(np.int64), bits
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Bits, packed, of a filter that holds ``counts`` of ``keys``."""
+    """A filter, as 64-bit words, that holds ``counts`` of ``keys``."""
     levels = level_of(counts)
-    entries = np.repeat(keys, levels)
-    level = np.arange(len(entries)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-    bits = np.zeros(max(64, len(entries) * BITS_PER_ENTRY + 7 & ~7), bool)
-    for places in _places(entries, level, len(bits)):
-        bits[places] = True
-    return np.packbits(bits, bitorder="little")
+    packed = np.zeros(1 + int(levels.sum()) * BITS_PER_ENTRY // 64, np.uint64)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        keys, levels = keys[levels >= level], levels[levels >= level]
+        words, bits = _places(keys, level, len(packed))
+        np.bitwise_or.at(packed, words, bits)
+    return packed
 
 
 def probe(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Level of each key: how many of its levels in turn are members."""
     levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
     while len(left):
-        inside = np.ones(len(left), bool)
-        for places in _places(keys[left], level, 8 * len(packed)):
-            inside &= (packed[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
-        left = left[inside]
+        words, bits = _places(keys[left], level, len(packed))
+        left = left[packed[words] & bits == bits]
         levels[left] = level
         level += 1
     return levels
 
 
+def _one_list(values: pa.Array) -> pa.ListArray:
+    """A column of one row that holds ``values``."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def tokenized_chunks(docs: DataFrame) -> DataFrame:
     """Documents in chunks of bounded size, their words coded by place in the chunk's own list."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, held, texts = (c.to_pylist() for c in batch.columns)
-            for a, b in text_slices(texts, CHUNK_CHARS):
-                code: defaultdict[bytes, int] = defaultdict()
-                code.default_factory = code.__len__
-                code[END]
-                codes = [np.array([*map(code.__getitem__, (t or "").encode().lower().split()), 0], np.int32) for t in texts[a:b]]
-                training = [c for c, h in zip(codes, held[a:b]) if not h] or [np.empty(0, np.int32)]
-                counts = np.bincount(np.concatenate(training), minlength=len(code))
+            for a, b in text_slices(batch.column(2).to_pylist(), CHUNK_CHARS):
+                ids, held, texts = (c.slice(a, b - a) for c in batch.columns)
+                split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+                found, doc = split.flatten(), pc.list_parent_indices(split).to_numpy()
+                is_word = pc.not_equal(pc.binary_length(found), 0)  # white space at the ends leaves empty strings
+                coded = found.filter(is_word).dictionary_encode()
+                sizes = np.bincount(doc[is_word.to_numpy(zero_copy_only=False)], minlength=b - a) + 1
+                codes = np.zeros(sizes.sum(), np.int32)
+                word_at = np.ones(len(codes), bool)
+                word_at[np.cumsum(sizes) - 1] = False
+                codes[word_at] = coded.indices.to_numpy() + 1
+                words = pa.concat_arrays([pa.array([END]), coded.dictionary.cast(pa.binary())])
+                learnt = np.repeat(~held.to_numpy(zero_copy_only=False), sizes)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([chunk]), pa.array([ids[a:b]], pa.list_(pa.int64())), pa.array([held[a:b]]),
-                    pa.array([[len(c) for c in codes]]), pa.array([list(code)], pa.list_(pa.binary())), pa.array([counts.tolist()], pa.list_(pa.int64())),
-                    pa.array([np.concatenate(codes).tobytes()], pa.binary()),
-                ], ["chunk", "doc_ids", "held_out", "doc_tokens", "words", "in_training", "codes"])
+                    pa.array([chunk]), _one_list(ids), _one_list(held), _one_list(pa.array(sizes)), _one_list(words),
+                    _one_list(pa.array(np.bincount(codes[learnt], minlength=len(words)))),
+                    pa.array([np.array([*map(xxh64_intdigest, words.to_pylist())], np.uint64).tobytes()], pa.binary()),
+                    pa.array([codes.tobytes()], pa.binary()),
+                ], ["chunk", "doc_ids", "held_out", "doc_tokens", "words", "in_training", "hashes", "codes"])
                 chunk += 1
 
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == HELD_OUT_FOLD, F.lit(False))
@@ -127,18 +141,19 @@ def tokenized_chunks(docs: DataFrame) -> DataFrame:
 
 def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of a chunk's tokens, where documents start, and the keys of all pairs."""
-    from xxhash import xxh64_intdigest
-
-    hashes = np.array([xxh64_intdigest(w) for w in row["words"]], np.uint64)
+    hashes = np.frombuffer(row["hashes"], np.uint64)
     codes = np.frombuffer(row["codes"], np.int32)
-    starts = np.cumsum(row["doc_tokens"]) - row["doc_tokens"]
+    sizes = row["doc_tokens"].to_numpy()
+    starts = np.cumsum(sizes) - sizes
     return codes, starts, pair_keys(hashes, codes, starts)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows as dictionaries, with lists as Arrow arrays (None for a null list)."""
     for batch in batches:
         for i in range(batch.num_rows):
-            yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+            row = {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+            yield {name: value.values if isinstance(value, pa.ListScalar) else value.as_py() for name, value in row.items()}
 
 
 def pair_filter(chunks: DataFrame, bits: int) -> DataFrame:
@@ -147,7 +162,7 @@ def pair_filter(chunks: DataFrame, bits: int) -> DataFrame:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             codes, _, keys = _tokens(row)
-            learnt = np.repeat(~np.array(row["held_out"], bool), row["doc_tokens"])
+            learnt = np.repeat(~row["held_out"].to_numpy(zero_copy_only=False), row["doc_tokens"].to_numpy())
             found, counts = np.unique(keys[learnt], return_counts=True)
             cuts = np.searchsorted(found >> np.uint64(63 - bits) >> np.uint64(1), np.arange((1 << bits) + 1))
             parts = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
@@ -162,7 +177,7 @@ def pair_filter(chunks: DataFrame, bits: int) -> DataFrame:
         packed = build_filter(keys, np.bincount(place, np.concatenate([c for _, c in read])))
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([packed.tobytes()], pa.binary())], ["slice", "filter"])
 
-    found = chunks.select("held_out", "doc_tokens", "words", "codes").mapInArrow(pairs, "slice int, pairs binary, counts binary")
+    found = chunks.select("held_out", "doc_tokens", "hashes", "codes").mapInArrow(pairs, "slice int, pairs binary, counts binary")
     return found.groupBy("slice").applyInArrow(build, "slice int, filter binary")
 
 
@@ -176,10 +191,11 @@ def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFr
     counts = (
         entries.select("chunk", "place", "words").join(known, "words")
         .groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("counts")))
-    counted = stored(chunks.drop("in_training").join(counts, "chunk", "left"), "word-chunks-counted")
+    counted = stored(chunks.drop("words", "in_training").join(counts, "chunk", "left"), "word-chunks-counted")
     bits = max(0, int(total) // SLICE_PAIRS).bit_length()
     filters = stored(pair_filter(chunks, bits), "pair-filter")
     sizes = filters.select("slice", F.length("filter").alias("size")).orderBy("slice").collect()  # one short row per slice
+    filled = np.array([s["slice"] for s in sizes], np.uint64)
     passes: list[list[int]] = [[]]
     room = filter_bytes
     for s in sizes:
@@ -192,42 +208,38 @@ def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFr
     def scored(slices: list[int], first: bool) -> DataFrame:
         rows = filters.where(F.col("slice").isin(slices)).collect() if slices else []  # filter_bytes at most
         shared = spark.sparkContext.broadcast({r["slice"]: bytes(r["filter"]) for r in rows})
-        last = 1 << bits
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = {s: np.frombuffer(b, np.uint8) for s, b in shared.value.items()}
+            parts = {s: np.frombuffer(b, np.uint64) for s, b in shared.value.items()}
             for row in _rows(batches):
                 codes, starts, keys = _tokens(row)
-                n = np.zeros(len(row["words"]))
-                if row["places"]:
-                    n[row["places"]] = row["counts"]
+                n = np.zeros(len(row["hashes"]) // 8)
+                if row["places"] is not None:
+                    n[row["places"].to_numpy()] = row["counts"].to_numpy()
                 base = (n + 0.5) / (total + 0.5 * (distinct + 1))
                 before = np.roll(codes, 1)
                 before[starts] = 0
-                part = (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(last + 1))
-                logs = np.zeros(len(codes))
-                for s in range(last):
-                    own = order[cuts[s]:cuts[s + 1]]
-                    if s in parts:
-                        seen = np.minimum(count_of(probe(parts[s], keys[own])), n[before[own]])
-                    elif first and s not in filled:
-                        seen = np.zeros(len(own))
-                    else:
-                        continue
-                    context, single = n[before[own]], base[codes[own]]
-                    logs[own] = np.log10(np.where(context > 0, (1 - BACKOFF) * seen / np.maximum(context, 1) + BACKOFF * single, single))
+                keys, place = np.unique(keys, return_inverse=True)  # each pair is looked up once
+                own_slice = keys >> np.uint64(63 - bits) >> np.uint64(1)
+                seen = np.full(len(keys), -1.0)  # of pairs that another pass looks up
+                if first:
+                    seen[~np.isin(own_slice, filled)] = 0
+                for s, packed in parts.items():
+                    start, end = np.searchsorted(own_slice, np.array([s, s + 1], np.uint64))
+                    seen[start:end] = count_of(probe(packed, keys[start:end]))
+                context, single = n[before], base[codes]
+                seen = np.minimum(seen[place], context)
+                mixed = (1 - BACKOFF) * np.maximum(seen, 0) / np.maximum(context, 1) + BACKOFF * single
+                logs = np.where(seen < 0, 0, np.log10(np.where(context > 0, mixed, single)))
                 add = lambda x: np.add.reduceat(x, starts)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([row["chunk"]] * len(starts)), pa.array(np.arange(len(starts))), pa.array(row["doc_ids"], pa.int64()),
-                    pa.array(row["held_out"]), pa.array(row["doc_tokens"]), pa.array(add((n > 0)[codes].astype(np.int64))),
+                    pa.array([row["chunk"]] * len(starts)), pa.array(np.arange(len(starts))), row["doc_ids"],
+                    row["held_out"], row["doc_tokens"], pa.array(add((n > 0)[codes].astype(np.int64))),
                     pa.array(add(np.log10(base)[codes])), pa.array(add(logs)),
                 ], ["chunk", "place", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
         return counted.mapInArrow(run, "chunk long, place long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
 
-    filled = {s["slice"] for s in sizes}
     scores = [scored(slices, first=i == 0) for i, slices in enumerate(passes)]
     result = scores[0]
     if len(scores) > 1:
