@@ -1,6 +1,6 @@
 """Language-model scores of documents from a log-frequency Bloom filter of word pairs.
 
-Words are counted exactly over all training documents. Word pairs go into a Bloom filter that holds
+Words are counted over all training documents, told apart by 64-bit hashes. Word pairs go into a Bloom filter that holds
 quantised counts: a pair that occurs c times is entered once for each level up to
 log(c), and probing its levels in turn until one is missing gives the count back within half
 a level. A pair's probability mixes that count with the smoothed frequency of its second word.
@@ -42,7 +42,7 @@ END = b"\n"  # never part of a word
 
 CHUNKS = (
     "chunk long, doc_ids array<bigint>, held_out array<boolean>, doc_tokens array<bigint>, "
-    "words array<binary>, in_training array<bigint>, hashes binary, codes binary"
+    "train_tokens long, in_training binary, hashes binary, codes binary"
 )
 
 
@@ -107,7 +107,7 @@ def _one_list(values: pa.Array) -> pa.ListArray:
 
 
 def tokenized_chunks(docs: DataFrame) -> DataFrame:
-    """Documents in chunks of bounded size, their words coded by place in the chunk's own list."""
+    """Documents in chunks of bounded size, their words coded by place in the chunk's sorted hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -121,18 +121,17 @@ def tokenized_chunks(docs: DataFrame) -> DataFrame:
                 is_word = pc.not_equal(pc.binary_length(found), 0)  # white space at the ends leaves empty strings
                 coded = found.filter(is_word).dictionary_encode()
                 sizes = np.bincount(doc[is_word.to_numpy(zero_copy_only=False)], minlength=b - a) + 1
-                codes = np.zeros(sizes.sum(), np.int32)
+                words = [END.decode(), *coded.dictionary.to_pylist()]
+                hashes, places = np.unique(np.array([*map(xxh64_intdigest, words)], np.uint64), return_inverse=True)
+                codes = np.full(sizes.sum(), places[0], np.int32)
                 word_at = np.ones(len(codes), bool)
                 word_at[np.cumsum(sizes) - 1] = False
-                codes[word_at] = coded.indices.to_numpy() + 1
-                words = pa.concat_arrays([pa.array([END]), coded.dictionary.cast(pa.binary())])
-                learnt = np.repeat(~held.to_numpy(zero_copy_only=False), sizes)
+                codes[word_at] = places[1:][coded.indices.to_numpy()]
+                in_training = np.bincount(codes[np.repeat(~held.to_numpy(zero_copy_only=False), sizes)], minlength=len(hashes))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([chunk]), _one_list(ids), _one_list(held), _one_list(pa.array(sizes)), _one_list(words),
-                    _one_list(pa.array(np.bincount(codes[learnt], minlength=len(words)))),
-                    pa.array([np.array([*map(xxh64_intdigest, words.to_pylist())], np.uint64).tobytes()], pa.binary()),
-                    pa.array([codes.tobytes()], pa.binary()),
-                ], ["chunk", "doc_ids", "held_out", "doc_tokens", "words", "in_training", "hashes", "codes"])
+                    pa.array([chunk]), _one_list(ids), _one_list(held), _one_list(pa.array(sizes)), pa.array([in_training.sum()]),
+                    *(pa.array([x.tobytes()], pa.binary()) for x in (in_training.astype(np.int32), hashes, codes)),
+                ], ["chunk", "doc_ids", "held_out", "doc_tokens", "train_tokens", "in_training", "hashes", "codes"])
                 chunk += 1
 
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == HELD_OUT_FOLD, F.lit(False))
@@ -156,25 +155,64 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: value.values if isinstance(value, pa.ListScalar) else value.as_py() for name, value in row.items()}
 
 
+def _slices(hashes: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """(slice, start, end) of the slices that sorted ``hashes`` fall into by their first ``bits`` bits."""
+    own, starts = np.unique(hashes >> np.uint64(63 - bits) >> np.uint64(1), return_index=True)
+    return [*zip(own.tolist(), starts.tolist(), [*starts[1:].tolist(), len(hashes)])]
+
+
+def word_counts(chunks: DataFrame, bits: int) -> DataFrame:
+    """(chunk, slice, counts, distinct): training counts of each chunk's words, by slice of their hashes.
+
+    ``distinct`` adds up to the number of distinct training words.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            hashes, counts = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["in_training"], np.int32)
+            parts = _slices(hashes, bits)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([s for s, _, _ in parts], pa.int32()), pa.array([row["chunk"]] * len(parts)),
+                pa.array([hashes[a:b].tobytes() for _, a, b in parts], pa.binary()), pa.array([counts[a:b].tobytes() for _, a, b in parts], pa.binary()),
+            ], ["slice", "chunk", "hashes", "counts"])
+
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [*_rows(batches)]
+        _, place = np.unique(np.concatenate([np.frombuffer(r["hashes"], np.uint64) for r in rows]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([np.frombuffer(r["counts"], np.int32) for r in rows])).astype(np.int64)
+        end = 0
+        for i, row in enumerate(rows):
+            start, end = end, end + len(row["counts"]) // 4
+            yield pa.RecordBatch.from_arrays([
+                pa.array([row["chunk"]]), pa.array([key[0].as_py()], pa.int32()), pa.array([n[place[start:end]].tobytes()], pa.binary()),
+                pa.array([int((n > 0).sum()) if i == 0 else 0]),
+            ], ["chunk", "slice", "counts", "distinct"])
+
+    found = chunks.select("chunk", "hashes", "in_training").mapInArrow(split, "slice int, chunk long, hashes binary, counts binary")
+    return found.groupBy("slice").applyInArrow(count, "chunk long, slice int, counts binary, distinct long")
+
+
 def pair_filter(chunks: DataFrame, bits: int) -> DataFrame:
-    """(slice, filter): the Bloom filter of each of 2**``bits`` slices of all training pairs."""
+    """(slice, filter): the Bloom filter of each of 2**``bits`` slices of all training pairs.
+
+    Within a slice, 32 bits tell pairs apart: two of its pairs meet far less often than the filter errs.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             codes, _, keys = _tokens(row)
             learnt = np.repeat(~row["held_out"].to_numpy(zero_copy_only=False), row["doc_tokens"].to_numpy())
             found, counts = np.unique(keys[learnt], return_counts=True)
-            cuts = np.searchsorted(found >> np.uint64(63 - bits) >> np.uint64(1), np.arange((1 << bits) + 1))
-            parts = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            parts = _slices(found, bits)
             yield pa.RecordBatch.from_arrays([
-                pa.array([s for s, _, _ in parts], pa.int32()), pa.array([found[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                pa.array([s for s, _, _ in parts], pa.int32()), pa.array([found[a:b].astype(np.uint32).tobytes() for _, a, b in parts], pa.binary()),
                 pa.array([counts[a:b].astype(np.int32).tobytes() for _, a, b in parts], pa.binary()),
             ], ["slice", "pairs", "counts"])
 
     def build(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = [(np.frombuffer(r["pairs"], np.uint64), np.frombuffer(r["counts"], np.int32)) for r in _rows(batches)]
+        read = [(np.frombuffer(r["pairs"], np.uint32), np.frombuffer(r["counts"], np.int32)) for r in _rows(batches)]
         keys, place = np.unique(np.concatenate([k for k, _ in read]), return_inverse=True)
-        packed = build_filter(keys, np.bincount(place, np.concatenate([c for _, c in read])))
+        packed = build_filter(keys.astype(np.uint64), np.bincount(place, np.concatenate([c for _, c in read])))
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([packed.tobytes()], pa.binary())], ["slice", "filter"])
 
     found = chunks.select("held_out", "doc_tokens", "hashes", "codes").mapInArrow(pairs, "slice int, pairs binary, counts binary")
@@ -185,14 +223,12 @@ def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFr
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score); scores are log10 probabilities."""
     spark = docs.sparkSession
     chunks = stored(tokenized_chunks(docs), "word-chunks")
-    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "in_training")).alias("place", "e")).select("chunk", "place", "e.*")
-    known = stored(entries.where("in_training > 0").groupBy("words").agg(F.sum("in_training").alias("n")), "word-counts")
-    total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    counts = (
-        entries.select("chunk", "place", "words").join(known, "words")
-        .groupBy("chunk").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("counts")))
-    counted = stored(chunks.drop("words", "in_training").join(counts, "chunk", "left"), "word-chunks-counted")
-    bits = max(0, int(total) // SLICE_PAIRS).bit_length()
+    total = chunks.agg(F.coalesce(F.sum("train_tokens"), F.lit(0))).first()[0]
+    bits = max(0, total // SLICE_PAIRS).bit_length()
+    counts = stored(word_counts(chunks, bits), "word-counts")
+    distinct = counts.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    by_chunk = counts.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("slice", "counts"))).alias("counts"))
+    counted = chunks.drop("in_training", "train_tokens").join(by_chunk.select("chunk", F.col("counts.counts").alias("counts")), "chunk")
     filters = stored(pair_filter(chunks, bits), "pair-filter")
     sizes = filters.select("slice", F.length("filter").alias("size")).orderBy("slice").collect()  # one short row per slice
     filled = np.array([s["slice"] for s in sizes], np.uint64)
@@ -213,9 +249,7 @@ def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFr
             parts = {s: np.frombuffer(b, np.uint64) for s, b in shared.value.items()}
             for row in _rows(batches):
                 codes, starts, keys = _tokens(row)
-                n = np.zeros(len(row["hashes"]) // 8)
-                if row["places"] is not None:
-                    n[row["places"].to_numpy()] = row["counts"].to_numpy()
+                n = np.frombuffer(b"".join(row["counts"].to_pylist()), np.int64)  # slices are in the order of the hashes
                 base = (n + 0.5) / (total + 0.5 * (distinct + 1))
                 before = np.roll(codes, 1)
                 before[starts] = 0
@@ -226,7 +260,7 @@ def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFr
                     seen[~np.isin(own_slice, filled)] = 0
                 for s, packed in parts.items():
                     start, end = np.searchsorted(own_slice, np.array([s, s + 1], np.uint64))
-                    seen[start:end] = count_of(probe(packed, keys[start:end]))
+                    seen[start:end] = count_of(probe(packed, keys[start:end] & np.uint64(0xFFFFFFFF)))
                 context, single = n[before], base[codes]
                 seen = np.minimum(seen[place], context)
                 mixed = (1 - BACKOFF) * np.maximum(seen, 0) / np.maximum(context, 1) + BACKOFF * single
