@@ -43,13 +43,15 @@ def latest_per_key(
     map-side partial step, so it is independent of row order and never gathers
     a group's rows in a window; Spark runs it sort-based because the kept value
     is a struct.  ``version_count`` adds the number of distinct ``order`` values
-    seen per key; exact copies of a row count once.
+    seen per key; exact copies of a row count once.  The rows are then dealt by
+    ``key`` first, which serves both aggregates with a single shuffle.
     """
     keys = _cols(key)
     payload = [c for c in cols if c not in keys and c != order]
     aggs = [F.max_by(F.struct(order, *payload), order).alias("_latest")]
     if version_count:
         aggs.append(F.count_distinct(order).alias(version_count))
+        df = df.repartition(*keys)
     out = df.groupBy(*keys).agg(*aggs)
     names = [*keys, *(c for c in cols if c not in keys)]
     picked = [F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in names]

@@ -426,7 +426,7 @@ def income_band_summary(spark: SparkSession, root: str, year: int = YEAR) -> Dat
 
 def request_resolution_by_service(spark: SparkSession, root: str) -> DataFrame:
     """Per service and agency: requests, closed requests, mean and exact median hours to close."""
-    req = _closed_hours(spark, root, ["service_name", "agency"])
+    req = checkpointed(_closed_hours(spark, root, ["service_name", "agency"]).select("service_name", "agency", "hours"))
     stats = req.groupBy("service_name", "agency").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count("hours").alias("closed"),
@@ -640,9 +640,9 @@ def crime_rate_by_sector(spark: SparkSession, root: str, years: Sequence[int] =
 
 def resolution_time_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per service and calendar year of the request: closed requests and exact median hours to close."""
-    req = _closed_hours(spark, root, ["service_name"]).filter(F.col("hours").isNotNull()).withColumn(
-        "year", request_year()
-    )
+    req = checkpointed(_closed_hours(spark, root, ["service_name"]).filter(F.col("hours").isNotNull()).select(
+        "service_name", request_year().alias("year"), "hours"
+    ))
     counts = req.groupBy("service_name", "year").agg(
         F.count(F.lit(1)).alias("closed"), F.avg("hours").alias("mean_hours")
     )

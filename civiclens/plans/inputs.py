@@ -117,6 +117,8 @@ REQUEST_COLUMNS = [
     "service_name", "agency", "division", "community", "requested_year",
     "latitude", "longitude", "notes",
 ]
+# What the study's outputs read of a request; other columns come from the raw table.
+STAGED_REQUEST_COLUMNS = ["request_id", "updated_at", "service_name", "agency", "community", "requested_year"]
 
 
 def latest_requests(
@@ -132,8 +134,8 @@ def latest_requests(
     if "year" in wanted and "requested_year" not in need:
         need.append("requested_year")
     staged = prepared_path(root, "service_requests_current")
-    if staged:
-        out = spark.read.parquet(staged).select(*need, *(["version_count"] if version_count else []))
+    if staged and not version_count and set(need) <= set(STAGED_REQUEST_COLUMNS):
+        out = spark.read.parquet(staged).select(*need)
     else:
         raw = read_raw(spark, root, "service_requests")
         out = latest_per_key(

@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclens.operators.core import latest_per_key
-from civiclens.plans.inputs import REQUEST_COLUMNS, census_by_name, census_rows, population_by_year
+from civiclens.plans.inputs import STAGED_REQUEST_COLUMNS, census_by_name, census_rows, population_by_year
 from civiclens.sources.raw import Catalogue, catalogue_root, read_raw
 from civiclens.sources.sinks import commit_table, committed_path
 
@@ -31,8 +31,8 @@ def staged_inputs(spark: SparkSession, root: str) -> dict[str, Callable[[], Data
     return {
         "crime_stats_unique": lambda: read_raw(spark, root, "crime_stats").distinct(),
         "service_requests_current": lambda: latest_per_key(
-            read_raw(spark, root, "service_requests"), "request_id", "updated_at", REQUEST_COLUMNS,
-            version_count="version_count",
+            read_raw(spark, root, "service_requests").select(*STAGED_REQUEST_COLUMNS), "request_id", "updated_at",
+            STAGED_REQUEST_COLUMNS,
         ),
         "population_by_year": lambda: population_by_year(spark, root, ("population", "dwelling_count")),
         "census_by_name": lambda: census_by_name(census_rows(spark, root)),

@@ -16,13 +16,11 @@ keeps that on local disk with checkpointed snapshots).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from civiclens.functions.expressions import norm_name, whole_rate
 from civiclens.plans.inputs import population_by_year
@@ -216,73 +214,33 @@ def stream_hourly_request_counts(
 
 # ---------------------------------------------------------------- open requests per agency
 
-AGENCY_DELTAS = T.StructType([
-    T.StructField("agency", T.StringType()), T.StructField("open_delta", T.LongType()),
-    T.StructField("total_delta", T.LongType()),
-])
-AGENCY_ROWS = T.StructType([
-    T.StructField("agency", T.StringType()), T.StructField("open_requests", T.LongType()),
-    T.StructField("total_requests", T.LongType()),
-])
-_REQUEST_STATE = T.StructType([
-    T.StructField("updated_us", T.LongType()), T.StructField("agency", T.StringType()),
-    T.StructField("is_open", T.BooleanType()),
+OPEN_STATE = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("updated_at", T.TimestampType()),
+    T.StructField("agency", T.StringType()), T.StructField("is_open", T.BooleanType()),
 ])
 
 
-def _agency_moves(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per request: when a newer version arrives, move it between agency counters.
-
-    Emits -1 for the agency/open flag of the version it replaces and +1 for
-    the new one; an older or repeated version emits nothing.
-    """
-    old = state.get if state.exists else None
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["updated_us"].idxmax()
-        cand = pdf.loc[i]
-        if best is None or cand["updated_us"] > best["updated_us"]:
-            best = cand
-    if best is None or (old is not None and best["updated_us"] <= old[0]):
-        return
-    agency = None if pd.isna(best["agency"]) else str(best["agency"])
-    is_open = bool(pd.isna(best["closed_us"]))
-    rows = [(agency, int(is_open), 1)]
-    if old is not None:
-        rows.append((old[1], -int(old[2]), -1))
-    state.update((int(best["updated_us"]), agency, is_open))
-    yield pd.DataFrame(rows, columns=["agency", "open_delta", "total_delta"])
-
-
-def open_by_agency_stream(
+def open_requests_stream(
     spark: SparkSession, source: str, checkpoint: str, sink_dir: str, files_per_batch: int | None = None
 ) -> None:
-    """Per-agency open and total counts kept current from the request feed.
-
-    A stateful step per request turns version arrivals into counter moves;
-    a streaming aggregate sums the moves per agency and each batch upserts the
-    changed agencies.
-    """
-    log = BatchLog(spark, sink_dir, AGENCY_ROWS)
+    """Keep each request's agency and whether it is open, from the versions that arrive."""
+    log = BatchLog(spark, sink_dir, OPEN_STATE)
     feed = read_feed(spark, source, SERVICE_REQUESTS, files_per_batch).select(
-        "request_id", F.unix_micros("updated_at").alias("updated_us"),
-        F.unix_micros("closed_at").alias("closed_us"), "agency",
-    )
-    moves = feed.groupBy("request_id").applyInPandasWithState(
-        _agency_moves, AGENCY_DELTAS, _REQUEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    totals = moves.groupBy("agency").agg(
-        F.sum("open_delta").alias("open_requests"), F.sum("total_delta").alias("total_requests")
+        "request_id", "updated_at", "agency", F.col("closed_at").isNull().alias("is_open")
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        log.write(latest_view(batch, ["request_id"], ["updated_at"], OPEN_STATE.fieldNames()), batch_id)
 
-    run_to_end(totals, sink, checkpoint, "update", "open_requests_by_agency")
+    run_to_end(feed, sink, checkpoint, "append", "open_requests_by_agency")
+
+
+def agency_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Open and total requests per agency; a request counts for the agency of its newest version."""
+    rows = BatchLog(spark, sink_dir, OPEN_STATE).read()
+    return latest_view(rows, ["request_id"], ["updated_at"], OPEN_STATE.fieldNames()).groupBy("agency").agg(
+        F.count_if("is_open").alias("open_requests"), F.count(F.lit(1)).alias("total_requests")
+    )
 
 
 def stream_open_requests_by_agency(
@@ -290,9 +248,7 @@ def stream_open_requests_by_agency(
 ) -> DataFrame:
     """Currently open and total requests per agency maintained from the request feed."""
     source = table_path(root, "service_requests")
-    checkpoint, sink_dir = stream_dirs(spark, "open_requests_by_agency", source, out_dir)
-    open_by_agency_stream(spark, source, checkpoint, sink_dir, files_per_batch)
-    log = BatchLog(spark, sink_dir, AGENCY_ROWS)
-    log.compact(["agency"], ["batch_id"])
-    view = latest_view(log.read(), ["agency"], ["batch_id"], AGENCY_ROWS.fieldNames())
-    return view.filter(F.col("total_requests") > 0)
+    checkpoint, sink_dir = stream_dirs(spark, "open_requests_per_agency", source, out_dir)
+    open_requests_stream(spark, source, checkpoint, sink_dir, files_per_batch)
+    BatchLog(spark, sink_dir, OPEN_STATE).compact(["request_id"], ["updated_at"])
+    return agency_totals(spark, sink_dir)

@@ -8,6 +8,7 @@ from civiclens.plans import analyses as A
 from civiclens.plans import extended as X
 from civiclens.plans import models as M
 from civiclens.plans import tables as T
+from civiclens.sources.loaders import current_requests
 
 PLAN_QUERIES = [
     T.incident_rates, T.yearly_rates, A.crime_rate_by_income, A.dominant_crime_high_income,
@@ -64,6 +65,16 @@ def test_fact_table_is_scanned_once(spark, sf01, fn, table):
     assert len(scans) == 1
 
 
+def test_current_requests_with_version_counts_take_one_shuffle(spark, sf01):
+    plan = _plan(current_requests(spark, sf01))
+    assert plan.count("Exchange hashpartitioning(") == 1
+
+
+def test_resolution_times_are_checkpointed_before_they_are_split(spark, sf01):
+    for fn in (X.request_resolution_by_service, X.resolution_time_trend):
+        assert "FileScan parquet" not in _plan(fn(spark, sf01))
+
+
 def test_leaders_are_ranked_after_aggregating(spark, sf01):
     plan = _plan(A.top_agency_by_crime_rate(spark, sf01))
     assert plan.index("Window [rank(") < plan.index("HashAggregate(keys=[community")

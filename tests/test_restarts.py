@@ -83,17 +83,19 @@ def test_yearly_rate_stream_counts_late_repeats_once(spark, sf01, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_open_requests_stream_matches_batch(spark, sf01, scratch_dir):
+def test_open_requests_stream_restarts_with_versions_out_of_order(spark, sf01, scratch_dir):
     import os
 
     os.makedirs(f"{scratch_dir}/parts")
     os.makedirs(f"{scratch_dir}/feed")
-    files = _split_into_files(table_path(sf01, "service_requests"), f"{scratch_dir}/parts", 4, seed=11)
-    _stage(files, f"{scratch_dir}/feed", 4)
+    files = _split_into_files(table_path(sf01, "service_requests"), f"{scratch_dir}/parts", 4, seed=11, repeat_every=9)
     ck, sink = f"{scratch_dir}/ck", f"{scratch_dir}/sink"
-    S.open_by_agency_stream(spark, f"{scratch_dir}/feed", ck, sink, files_per_batch=1)
-    rows = S.BatchLog(spark, sink, S.AGENCY_ROWS).read()
-    got = S.latest_view(rows, ["agency"], ["batch_id"], S.AGENCY_ROWS.fieldNames())
+    _stage(files, f"{scratch_dir}/feed", 2)
+    S.open_requests_stream(spark, f"{scratch_dir}/feed", ck, sink, files_per_batch=1)
+    S.BatchLog(spark, sink, S.OPEN_STATE).compact(["request_id"], ["updated_at"])
+    _stage(files, f"{scratch_dir}/feed", 4)
+    S.open_requests_stream(spark, f"{scratch_dir}/feed", ck, sink, files_per_batch=1)
+    got = S.agency_totals(spark, sink)
     cur = current_requests(spark, sf01)
     want = cur.groupBy("agency").agg(
         F.count_if(F.col("closed_at").isNull()).alias("open_requests"), F.count(F.lit(1)).alias("total_requests")
@@ -101,6 +103,33 @@ def test_open_requests_stream_matches_batch(spark, sf01, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_hourly_counts_keep_a_request_where_it_was_first_seen(spark, scratch_dir):
+    import os
+    from datetime import datetime, timezone
+
+    feed, ck, sink = f"{scratch_dir}/feed", f"{scratch_dir}/ck", f"{scratch_dir}/sink"
+    os.makedirs(feed)
+    at = lambda hour, minute=0: datetime(2016, 5, 1, hour, minute, tzinfo=timezone.utc)
+
+    def publish(name: str, rows: list[tuple]) -> None:
+        fields = [("request_id", pa.int64()), ("requested_at", pa.timestamp("us", "UTC")),
+                  ("updated_at", pa.timestamp("us", "UTC")), ("community", pa.string())]
+        columns = [pa.array(values, t) for values, (_, t) in zip(zip(*rows), fields)]
+        pq.write_table(pa.table(columns, names=[f for f, _ in fields]), f"{feed}/{name}.parquet")
+
+    run = lambda: S.hourly_counts_stream(spark, feed, ck, sink, files_per_batch=1)
+    publish("a", [(1, at(9, 5), at(9, 5), "Beltline"), (2, at(9, 59), at(10), "beltline "), (3, at(10), at(10), None)])
+    run()
+    publish("b", [(1, at(9, 5), at(9, 5), "Beltline"), (2, at(9, 59), at(12), "Bowness"), (4, at(9), at(9), "Beltline")])
+    run()
+    publish("c", [(4, at(9), at(15), "Bowness"), (5, at(10, 30), at(11), "Bowness"), (3, at(10), at(11), None)])
+    run()
+    log = S.BatchLog(spark, sink, S.HOURLY_ROWS)
+    got = S.latest_view(log.read(), ["window_start", "community"], ["batch_id"], S.HOURLY_ROWS.fieldNames())
+    rows = {(r.hour, r.community, r.requests) for r in got.select(F.hour("window_start").alias("hour"), "community", "requests").collect()}
+    assert rows == {(9, "BELTLINE", 3), (10, None, 1), (10, "BOWNESS", 1)}
+
+
 def test_batch_merge_resumes_and_replays_idempotently(spark, sf01, scratch_dir):
     versions = read_raw(spark, sf01, "service_requests")
     # Versions arrive out of order: each batch is a hash slice of all versions,
