@@ -18,25 +18,27 @@ from __future__ import annotations
 
 import os
 import string
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.llm import rans
-from civiclens.llm.storage import stored
+from civiclens.llm.storage import stored, text_slices
 from civiclens.sources.sinks import new_attempt_id, output_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 PUNCTUATION = string.punctuation.encode()
 SPECIAL = b"<|"
 
@@ -55,7 +57,10 @@ def _tokenizer(definition: str):
 
 
 class WordIds(dict):
-    """Ids of words as bytes, encoded when first met and kept, up to ``CACHED_WORDS`` words.
+    """Ids of words as bytes, encoded when first met and kept.
+
+    Once ``CACHED_WORDS`` words are held they become the older half, from which words that are
+    met again come back; the older half before them is forgotten. So common words stay.
 
     It serves tokenizers that drop white space, ignore case and never join letters to the
     punctuation after them. The ids of a text are then those of its words in turn, those of a
@@ -65,10 +70,13 @@ class WordIds(dict):
 
     def __init__(self, definition: str, dtype: str) -> None:
         super().__init__()
-        self.tokenizer, self.dtype = _tokenizer(definition), dtype
-        self.model = self.tokenizer.model
+        self.tokenizer, self.pack = _tokenizer(definition), {"<u2": "<%dH", "<u4": "<%dI"}[dtype]
+        self.model, self.older = self.tokenizer.model, {}
 
     def __missing__(self, word: bytes) -> bytes:
+        known = self.older.get(word)
+        if known is not None:
+            return self._keep(word, known)
         low = word.lower()
         core = low.rstrip(PUNCTUATION)
         if SPECIAL in word:  # may hold a special token, which is matched as it is written
@@ -79,25 +87,41 @@ class WordIds(dict):
             return self._keep(word, self[core] + self[low[len(core):]])
         else:
             ids = self.tokenizer.encode(low.decode(), add_special_tokens=False).ids
-        return self._keep(word, np.array(ids, self.dtype).tobytes())
+        return self._keep(word, struct.pack(self.pack % len(ids), *ids))
 
     def _keep(self, word: bytes, ids: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text; a word that occurs several times in ``texts`` is looked up once."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().cast(pa.binary()).dictionary_encode()
+        ids = pa.array([self[w] for w in coded.dictionary.to_pylist()], pa.large_binary()).take(coded.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy(zero_copy_only=False)))
+        places = ends[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+        data = ids.buffers()[2] or pa.py_buffer(b"")
+        for start, end in zip(places, places[1:]):
+            yield data[start:end].to_pybytes()
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str, dtype: str) -> WordIds:
+    """The words that this Python process has met, for all tasks that it runs."""
+    return WordIds(definition, dtype)
 
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int, dtype: str, position: Column) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(shared.value, dtype), np.array([end_id], dtype).tobytes()
+        words, end = word_ids(shared.value, dtype), np.array([end_id], dtype).tobytes()
         for batch in batches:
-            ids = [words.encode(text.as_py()) + end for text in batch.column(1)]
+            texts = batch.column(1)
+            ids = [ids + end for a, b in text_slices(texts.to_pylist()) for ids in words.encode(texts[a:b])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), batch.column(2)], ["doc_id", "ids", "position"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", position.cast("string").alias("position"))

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -58,7 +59,7 @@ def test_words_have_the_ids_of_whole_texts(tokenizer):
     words = WordIds(tokenizer.to_str(), "<u4")
     for _ in range(3000):
         text = "".join(rng.choice(pieces) + rng.choice(["", " ", " ", "\n"]) for _ in range(rng.randrange(8)))
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(next(words.encode(pa.array([text], pa.string()))), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("n", [0, 1, rans.LANES, rans.LANES * rans.CHECKPOINT + 5, 3 * rans.LANES * rans.CHECKPOINT])
