@@ -1,14 +1,18 @@
 """Homomorphic multiset fingerprints of documents.
 
-A paragraph (a line with text) hashes to a wide vector of bits, and a document's fingerprint is
-the sum of its paragraphs' vectors in each lane, modulo ``2**20``. So the order of paragraphs
+A text is cut into passages: lines, their sentences, and within these stretches of words that end
+where the last two words say so. Every cut depends only on the words beside it, so an edit changes the
+passages that it touches and no others, also in a text without line breaks or full stops.
+
+A passage hashes to a wide vector of bits, and a document's fingerprint is
+the sum of its passages' vectors in each lane, modulo ``2**20``. So the order of passages
 doesn't matter, and inserting or deleting one adds or subtracts its vector. Equal multisets of
-paragraphs have equal fingerprints. Centred on their mean, the lanes are random
+passages have equal fingerprints. Centred on their mean, the lanes are random
 projections, so the angle between two fingerprints estimates how much the multisets share.
 
 Three lanes share one 64-bit number, each with a spare bit that takes the carry and is then
 cleared. A fingerprint is an array of these numbers, the last being the number of
-paragraphs.
+passages.
 
 Defined results: a null text is an empty text; empty texts have fingerprint zero and are alike
 (1.0); a null doc_id comes last; rows that share a doc_id follow each other by their text; other
@@ -26,16 +30,33 @@ LANE = 21  # bits of a lane with its spare bit
 ONES = 1 | 1 << LANE | 1 << 2 * LANE
 KEPT = ((1 << LANE - 1) - 1) * ONES  # without the spare bits
 SEEDS = (0, 1, 2)  # each gives 63 lanes
+STRETCH = 8  # mean number of words after which a stretch ends; a power of two
+SENTENCE_END = r"\n|(?<=[.!?])[\x20\x09-\x0D]+|(?<=[。！？])"
+#: A word with the white space after it. Of a run of more than 32 characters, as in scripts without spaces, each counts as a word up to the last 32.
+WORD = r"[^\x20\x09-\x0D](?=[^\x20\x09-\x0D]{32})|[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
+
+
+def _passages(sentence: Column) -> Column:
+    """Stretches of a sentence. The hash of a word and the word before says whether one ends; where a word repeats, its place counts too."""
+    def ended(words: Column, word: Column, i: Column) -> Column:
+        last = F.get(words, i - 1)
+        ends = last.isNotNull() & (F.xxhash64(last, word, F.when(word == last, i)).bitwiseAND(F.lit(STRETCH - 1)) == 0)
+        return F.when(ends, F.concat(word, F.lit("\n"))).otherwise(word)
+
+    marked = F.transform(F.array(F.regexp_extract_all(sentence, F.lit(WORD), F.lit(0))), lambda words: F.array_join(F.transform(words, lambda word, i: ended(words, word, i)), ""))
+    return F.split(marked[0], "\n")
 
 
-def paragraph_hashes(text: Column) -> Column:
-    """64-bit hashes of the paragraphs of a text, one array element for each."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return F.transform(lines, lambda line: F.struct(*(F.xxhash64(F.lit(seed), line).alias(f"h{seed}") for seed in SEEDS)))
+def passage_hashes(text: Column) -> Column:
+    """64-bit hashes of the passages of a text, one array element for each."""
+    sentences = F.split(F.coalesce(text, F.lit("")), SENTENCE_END)
+    passages = F.transform(F.flatten(F.transform(sentences, lambda s: _passages(s))), lambda passage: F.rtrim(passage, F.lit(" \t\r\x0b\x0c")))
+    passages = F.filter(passages, lambda passage: passage != "")
+    return F.transform(passages, lambda passage: F.struct(*(F.xxhash64(F.lit(seed), passage).alias(f"h{seed}") for seed in SEEDS)))
 
 
 def multiset_hash(hashes: Column) -> Column:
-    """Fingerprint of the paragraphs with these hashes, as an array of numbers."""
+    """Fingerprint of the passages with these hashes, as an array of numbers."""
     def lanes(seed: int, shift: int) -> Column:
         return F.aggregate(
             hashes, F.lit(0).cast("long"),
@@ -45,14 +66,14 @@ def multiset_hash(hashes: Column) -> Column:
 
 
 def add(a: Column, b: Column) -> Column:
-    """Fingerprint of the paragraphs of both; a document extended by more paragraphs."""
+    """Fingerprint of the passages of both; a document extended by more passages."""
     n = len(SEEDS) * LANE
     lanes = F.zip_with(F.slice(a, 1, n), F.slice(b, 1, n), lambda x, y: (x + y).bitwiseAND(F.lit(KEPT)))
     return F.concat(lanes, F.array(F.element_at(a, -1) + F.element_at(b, -1)))
 
 
 def subtract(a: Column, b: Column) -> Column:
-    """Fingerprint of ``a`` after the paragraphs of ``b`` are deleted from it."""
+    """Fingerprint of ``a`` after the passages of ``b`` are deleted from it."""
     spare, n = (1 << LANE - 1) * ONES, len(SEEDS) * LANE
     lanes = F.zip_with(F.slice(a, 1, n), F.slice(b, 1, n), lambda x, y: (x.bitwiseOR(F.lit(spare)) - y).bitwiseAND(F.lit(KEPT)))
     return F.concat(lanes, F.array(F.element_at(a, -1) - F.element_at(b, -1)))
@@ -64,7 +85,7 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def _centred(fingerprint: Column) -> Column:
-    """Twice each lane less the number of paragraphs: a sum of random signs."""
+    """Twice each lane less the number of passages: a sum of random signs."""
     words = F.slice(fingerprint, 1, len(SEEDS) * LANE)
     n, mask = F.element_at(fingerprint, -1), F.lit((1 << LANE - 1) - 1)
     return F.flatten(F.transform(words, lambda w: F.array(*(
@@ -76,7 +97,7 @@ def _dot(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of paragraphs in common, estimated from two centred fingerprints (0 to 1)."""
+    """Share of passages in common, estimated from two centred fingerprints (0 to 1)."""
     both = _dot(a, a) + _dot(b, b)
     return F.when(both == 0, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(2 * _dot(a, b), both))))
 
@@ -121,7 +142,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         "doc_id", "text", "next_text", F.concat(F.left("text", n - cut), F.left("next_text", cut)).alias("edited"))
     hashed = edited.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        *(paragraph_hashes(F.col(c)).alias(c) for c in ("text", "edited", "next_text")))
+        *(passage_hashes(F.col(c)).alias(c) for c in ("text", "edited", "next_text")))
     prints = hashed.select("doc_id", "n_chars", "edited_sha256", *(multiset_hash(F.col(c)).alias(c) for c in ("text", "edited", "next_text")))
     centred = prints.select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("text")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),

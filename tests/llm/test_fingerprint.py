@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from civiclens.llm.fingerprint import (
-    add, as_text, document_fingerprints, fingerprint_edits, likeness, multiset_hash, paragraph_hashes, subtract, with_next,
+    add, as_text, document_fingerprints, fingerprint_edits, likeness, multiset_hash, passage_hashes, subtract, with_next,
 )
 
 
@@ -44,7 +44,7 @@ def test_next_document_across_all_ranges(spark):
 
 def test_fingerprints_add_and_subtract(spark):
     row = spark.createDataFrame([("a\nb\nb", "c\na", "c\nb\na\nb\na", "b\na\nb", "x\ny\nz")], "p string, q string, both string, turned string, other string")
-    prints = row.select(*(multiset_hash(paragraph_hashes(F.col(c))).alias(c) for c in row.columns))
+    prints = row.select(*(multiset_hash(passage_hashes(F.col(c))).alias(c) for c in row.columns))
     got = prints.select(
         (add(F.col("p"), F.col("q")) == F.col("both")).alias("inserted"), (subtract(F.col("both"), F.col("q")) == F.col("p")).alias("deleted"),
         (as_text(F.col("p")) == as_text(F.col("turned"))).alias("any_order"), (as_text(F.col("p")) != as_text(F.col("other"))).alias("apart")).first()
@@ -56,5 +56,14 @@ def test_likeness_estimates_the_share_in_common(spark):
 
     lines = lambda a, b: "\n".join(f"line {i}" for i in range(a, b))
     rows = spark.createDataFrame([(0.0, lines(0, 40), lines(40, 80)), (0.5, lines(0, 40), lines(20, 60)), (1.0, lines(0, 40), lines(0, 40))], "share double, a string, b string")
-    prints = rows.select("share", *(_centred(multiset_hash(paragraph_hashes(F.col(c)))).alias(c) for c in "ab"))
+    prints = rows.select("share", *(_centred(multiset_hash(passage_hashes(F.col(c)))).alias(c) for c in "ab"))
     assert all(abs(r.share - r.found) < 0.25 for r in prints.select("share", likeness(F.col("a"), F.col("b")).alias("found")).collect())
+
+
+def test_texts_without_line_breaks_stay_like_their_edited_texts(spark):
+    words = lambda name: [f"{name}{i * i}" for i in range(600)]
+    texts = [join(words(name)) for join in (" ".join, "".join, ". ".join) for name in "ab"] + ["again " * 600, "other " * 600]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = fingerprint_edits(docs).collect()
+    assert min(r.near_edited for r in found) > 0.3
+    assert max(r.near_next for r in found) < 0.4
