@@ -1,10 +1,10 @@
 """Token counts of a unigram tokenizer, without building any token.
 
 An Aho-Corasick automaton finds every vocabulary piece that ends at each character, and a
-dynamic programme carries the best score and its number of pieces. Ties and unknown
-characters follow the tokenizers library's unigram model: of equally good segmentations
-the one that was found first stays, runs of unknown characters are one piece, and each character
-that isn't in the vocabulary scores ``UNKNOWN`` less than the worst piece.
+dynamic programme carries the best score and its number of tokens. White space is text like any
+other: spaces become ``MARK``, one more stands before the text, and line breaks and runs of spaces
+count. A character that isn't in the vocabulary scores ``UNKNOWN`` less than the worst piece and
+counts as its UTF-8 bytes. Of equally good segmentations the one that was found first stays.
 
 Defined results: null and empty texts have 0 tokens; a null doc_id stays null; rows that
 share a doc_id are counted each by its own text; other columns are ignored.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -22,27 +23,32 @@ from pyspark.sql import functions as F
 
 PIECES_FILE = "piece_bpe_32k.model"
 UNKNOWN = 10.0
-MARK = "▁"  # stands for the space before a word
+MARK = "▁"  # stands for a space
 CACHED_WORDS = 200_000
+CACHED_SIZE = 64  # characters of the longest word that is kept
 
 
 def unigram_vocabulary(model_file: str) -> list[tuple[str, float]]:
-    """(piece, log score) of the text pieces in a SentencePiece model file.
+    """(piece, log score) of the text pieces in a SentencePiece model file, those of white space included.
 
-    The file orders pieces by how common they are; scores follow Zipf's law over that order.
+    The file holds merge ranks, not probabilities. It orders pieces by how common they are; scores follow
+    Zipf's law over that order.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     kept = [
         model.id_to_piece(i) for i in range(model.get_piece_size())
-        if not (model.is_unknown(i) or model.is_control(i) or model.is_byte(i) or MARK in model.id_to_piece(i)[1:])
+        if not (model.is_unknown(i) or model.is_control(i) or model.is_byte(i))
     ]
     return [(piece, -math.log(rank + 1.0)) for rank, piece in enumerate(kept, 1)]
 
 
 class PieceCounter(dict):
-    """Number of pieces of each word, counted when first met and kept, up to ``CACHED_WORDS`` words."""
+    """Number of tokens of each word, counted when first met and kept, up to ``CACHED_WORDS`` words.
+
+    A word here is a stretch of text that no piece crosses the borders of: spaces with what follows them, or a line break.
+    """
 
     def __init__(self, vocabulary: Sequence[tuple[str, float]]) -> None:
         import ahocorasick
@@ -53,40 +59,44 @@ class PieceCounter(dict):
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN
+        pieces = [piece for piece, _ in vocabulary]
+        breaks = "" if any("\n" in piece for piece in pieces) else "\n"
+        crossed = any(MARK in piece.lstrip(MARK) for piece in pieces)
+        self.words = re.compile("(?s:.+)" if crossed else f"{MARK}+[^{MARK}{breaks}]*|[^{MARK}{breaks}]+" + "|\n" * bool(breaks))
 
     def __missing__(self, word: str) -> int:
-        n = self.pieces(MARK + word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = n
+        n = self.pieces(word)
+        if len(word) <= CACHED_SIZE:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = n
         return n
 
     def pieces(self, text: str) -> int:
-        """Pieces of the best segmentation of ``text``."""
+        """Tokens of the best segmentation of ``text``."""
         ending: list[list[tuple[int, float]]] = [[] for _ in range(len(text) + 1)]
         for last, piece in self.automaton.iter(text):  # the longest piece that ends here comes first
             ending[last + 1].append(piece)
-        best, count, unknown = [0.0], [0], [False]
+        best, count = [0.0], [0]
         for end in range(1, len(text) + 1):
-            top, n, odd, single = -math.inf, 0, False, False
+            top, n, single = -math.inf, 0, False
             for size, score in ending[end]:
                 total = best[end - size] + score
                 if total > top:
-                    top, n, odd = total, count[end - size] + 1, False
+                    top, n = total, count[end - size] + 1
                 single |= size == 1
             if not single and best[end - 1] + self.unknown > top:
-                top, n, odd = best[end - 1] + self.unknown, count[end - 1] + (not unknown[end - 1]), True
+                top, n = best[end - 1] + self.unknown, count[end - 1] + len(text[end - 1].encode())
             best.append(top)
             count.append(n)
-            unknown.append(odd)
         return count[-1]
 
     def count(self, text: str | None) -> int:
-        return sum(map(self.__getitem__, (text or "").split()))
+        return sum(map(self.__getitem__, self.words.findall(MARK + text.replace(" ", MARK)))) if text else 0
 
 
 def count_tokens(docs: DataFrame, vocabulary: Sequence[tuple[str, float]]) -> DataFrame:
-    """(doc_id, n_tokens) under the unigram model of ``vocabulary``, words being split at white space."""
+    """(doc_id, n_tokens) under the unigram model of ``vocabulary``."""
     shared = docs.sparkSession.sparkContext.broadcast(list(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

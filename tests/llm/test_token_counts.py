@@ -13,8 +13,9 @@ from civiclens.llm.token_counts import MARK, PIECES_FILE, PieceCounter, count_to
 
 def library_tokenizer(vocabulary) -> Tokenizer:
     worst = min(score for _, score in vocabulary)
-    tokenizer = Tokenizer(models.Unigram([("<unk>", worst), *vocabulary], 0, False))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace(MARK, "always")])
+    octets = [(f"<0x{i:02X}>", worst) for i in range(256)]  # for characters outside the vocabulary
+    tokenizer = Tokenizer(models.Unigram([("<unk>", worst), *vocabulary, *octets], 0, True))
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARK, "always", split=False)
     return tokenizer
 
 
@@ -40,3 +41,11 @@ def test_odd_rows_and_sample_table(spark, odd_docs, odd_rows, no_docs, sample, s
     assert sorted(map(tuple, count_tokens(odd_docs, vocabulary).collect()), key=str) == want(odd_rows)
     assert sorted(map(tuple, document_token_counts(spark, sample).collect()), key=str) == want(sample_rows)
     assert count_tokens(no_docs, vocabulary).count() == 0
+
+
+def test_unknown_characters_count_as_bytes_and_white_space_counts(vocabulary):
+    counter, library = PieceCounter(vocabulary), library_tokenizer(vocabulary)
+    assert counter.count("ᚠᚢᚦᚨᚱᚲ") == 1 + 6 * 3
+    assert counter.count("a\n\nb") == counter.count("a") + 3
+    for text in ["  a\n\nb  ᚠᚢ ", "\n", " ", "\t\tx\r\n  y", " 🙂 é 東京 ꙮ", "a" + " " * 50 + "b", "if (x) {\r\n    y();\r\n}"]:
+        assert counter.count(text) == len(library.encode(text).ids), repr(text)
