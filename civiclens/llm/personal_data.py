@@ -5,10 +5,11 @@ patterns propose more spans of the same kinds, which may overlap. Gradient-boost
 from the format and the surroundings of the proposals which of them are real: those that a strict
 pattern confirms are the positive examples. What decides strictly (a checksum, a plus
 sign, a limit) is kept from the trees, so they also recognise data written a little differently.
-A proposal is added if it overlaps no strict span and scores above a threshold at which held-out
-proposals reach ``PRECISION``.
+A proposal is added if it overlaps no strict span and scores above the threshold of its kind, at which
+held-out proposals of this kind reach ``PRECISION``. So many sure e-mail addresses don't excuse wrong card numbers.
 
-The trees learn from at most ``TRAINING_ROWS`` proposals, chosen by hash; every proposal is scored.
+The trees learn from at most ``TRAINING_ROWS`` proposals, chosen by hash, of which a quarter is held out. Every
+proposal is scored, and all that the trees haven't learnt from count for the thresholds.
 Repeated groups in the patterns are possessive, so long runs of digits or dots can't exhaust the stack.
 All patterns search only zones: the stretches of a text that can hold a match, which one quick pattern finds.
 
@@ -19,12 +20,13 @@ is added; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.llm.storage import stored
@@ -165,6 +167,21 @@ def _overlaps(strict: Column, keys: Column, p: Column, kind: str) -> Column:
     return _with(F.get(strict, before - 1), lambda s: F.coalesce((s["kind"] == kind) & (s["end"] > p["start"]), F.lit(False)))
 
 
+def kind_thresholds(levels: Iterable[Row]) -> dict[str, float]:
+    """Lowest score above 0.5 for each kind from which on ``PRECISION`` of its proposals are good; kinds without one are left out.
+
+    ``levels`` has the good proposals and all proposals by kind and score.
+    """
+    thresholds, good, n = {}, Counter(), Counter()
+    for level in sorted(levels, key=lambda level: -level["score"]):
+        kind = level["kind"]
+        good[kind] += level["good"]
+        n[kind] += level["n"]
+        if good[kind] >= PRECISION * n[kind] and level["score"] > 0.5:
+            thresholds[kind] = level["score"]
+    return thresholds
+
+
 def accepted_proposals(found: DataFrame) -> DataFrame:
     """(doc_id, text_hash, added) for documents with proposals that the trees accept."""
     # overlaps are found before the proposals get rows of their own, so no row carries all spans of its text
@@ -181,20 +198,19 @@ def accepted_proposals(found: DataFrame) -> DataFrame:
     names = ["kind_no" if name == "kind" else name for name in FEATURES]
     assembled = VectorAssembler(inputCols=names, outputCol="vector").transform(rows)
     sample = stored(rows.orderBy("order", "start", "end", "kind").limit(TRAINING_ROWS), "proposal-sample")
-    learnt = VectorAssembler(inputCols=names, outputCol="vector").transform(sample).withColumn("held", F.pmod("order", F.lit(4)) == 0)
-    if learnt.where("not held").select("label").distinct().count() < 2:
+    held = F.pmod("order", F.lit(4)) == 0
+    learnt = VectorAssembler(inputCols=names, outputCol="vector").transform(sample).where(~held)
+    if learnt.select("label").distinct().count() < 2:
         return nothing
-    trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=7).fit(learnt.where("not held").coalesce(1))
+    trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=7).fit(learnt.coalesce(1))
     score = F.round(vector_to_array("probability")[1], 2)
-    levels = trees.transform(learnt.where("held")).groupBy(score.alias("score")).agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
-    threshold, good, n = None, 0.0, 0
-    for level in levels:  # at most 101 rows
-        good, n = good + level["good"], n + level["n"]
-        if good >= PRECISION * n and level["score"] > 0.5:
-            threshold = level["score"]
-    if threshold is None:
+    last = sample.agg(F.max("order")).first()[0]  # the sample holds the lowest hashes
+    levels = trees.transform(assembled.where(held | (F.col("order") > last))).groupBy("kind", score.alias("score")).agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    thresholds = kind_thresholds(levels.collect())  # at most 101 rows a kind
+    if not thresholds:
         return nothing
-    accepted = trees.transform(assembled.where("not covered")).where(score >= threshold)
+    enough = F.coalesce(*(F.when(F.col("kind") == kind, score >= threshold) for kind, threshold in thresholds.items()), F.lit(False))
+    accepted = trees.transform(assembled.where(~F.col("covered") & F.col("kind").isin(list(thresholds)))).where(enough)
     return accepted.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
 
 

@@ -52,3 +52,13 @@ def test_strict_spans_of_odd_texts(spark, odd_docs, odd_rows, no_docs):
 def test_digests_of_the_sample_table(spark, sample, sample_rows):
     found = {r.doc_id: r.base_sha256 for r in document_personal_data(spark, sample).collect()}
     assert found == {d: hashlib.sha256(",".join(plain_spans(text)).encode()).hexdigest() for d, text, _ in sample_rows}
+
+
+def test_each_kind_has_to_be_precise_by_itself(spark):
+    """Six of ten phone-like numbers are confirmed by a plus sign, and 49 of 50 card-like numbers by their check digit."""
+    mails = " ".join(f"mail{i}@example.org" for i in range(12))
+    texts = [f"{mails} call {'+' if i % 10 < 6 else ''}44 20 7946 0958 or pay 411111111111111{2 if i % 50 == 49 else 1} now" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id: set(r.spans.split(",")) - set(r.strict.split(",")) for r in find_personal_data(docs).collect()}
+    assert {span.split(":")[0] for spans in added.values() for span in spans} == {"card"}
+    assert all(bool(spans) == (i % 50 == 49) for i, spans in added.items())
