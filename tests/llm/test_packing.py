@@ -43,12 +43,13 @@ def test_pieces_go_where_the_squares_stay_smallest(lengths):
 
 @pytest.mark.parametrize("group_tokens", [1 << 20, 2000])
 def test_few_sequences_in_any_number_of_groups(spark, group_tokens):
-    pieces = spark.range(3000).select(F.col("id").alias("piece_id"), (F.pmod(F.xxhash64("id"), F.lit(100)) + 1).cast("int").alias("length"))
+    share = F.pmod(F.xxhash64("id"), F.lit(1000)) / 1000  # most documents are short
+    pieces = spark.range(3000).select(F.col("id").alias("piece_id"), (1 + 99 * share ** 3).cast("int").alias("length"))
     placed = place_pieces(pieces, 100, group_tokens).join(pieces, "piece_id").toPandas().sort_values(["sequence_id", "offset"])
     assert sorted(placed.piece_id) == list(range(3000))
     assert (placed.groupby("sequence_id").length.cumsum() - placed.length == placed.offset).all()
     assert placed.groupby("sequence_id").length.sum().max() <= 100
-    assert placed.sequence_id.nunique() <= 1.06 * placed.length.sum() / 100
+    assert placed.sequence_id.nunique() <= 1.01 * placed.length.sum() / 100 + 1
 
 
 def test_pieces_that_never_fill_a_sequence_end(spark):
