@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.llm.storage import stored, text_slices
-from civiclens.llm.token_output import default_tokenizer_file, word_ids
+from civiclens.llm.token_output import SLICE_CHARS, default_tokenizer_file, id_type, word_ids
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -61,15 +61,16 @@ def sum_of_squares(lengths: list[int], size: int) -> tuple[list[int], list[int],
     return places, offsets, gaps
 
 
-def tokenized_pieces(docs: DataFrame, definition: str, end_id: int, size: int) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, definition: str, end_id: int, size: int, dtype: str) -> DataFrame:
     """(piece_id, doc_id, piece, start, length, ids): every document's ids and ``end_id``, cut after each ``size`` ids."""
+    bytes_each = np.dtype(dtype).itemsize
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end, width = word_ids(shared.value, "<u4"), np.array([end_id], "<u4").tobytes(), 4 * size
+        words, end, width = word_ids(shared.value, dtype), np.array([end_id], dtype).tobytes(), bytes_each * size
         piece_id = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for a, b in text_slices(batch.column(1).to_pylist()):
+            for a, b in text_slices(batch.column(1).to_pylist(), SLICE_CHARS):
                 rows = []
                 for doc_id, ids in zip(batch.column(0)[a:b].to_pylist(), words.encode(batch.column(1)[a:b])):
                     ids += end
@@ -78,7 +79,7 @@ def tokenized_pieces(docs: DataFrame, definition: str, end_id: int, size: int) -
                 k = np.array(pieces, np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(piece_id, piece_id + len(k))), pa.array(doc_ids, pa.int64()), pa.array(k),
-                    pa.array(k.astype(np.int64) * size), pa.array(np.array([len(x) // 4 for x in ids], np.int32)), pa.array(ids, pa.binary()),
+                    pa.array(k.astype(np.int64) * size), pa.array(np.array([len(x) // bytes_each for x in ids], np.int32)), pa.array(ids, pa.binary()),
                 ], ["piece_id", "doc_id", "piece", "start", "length", "ids"])
                 piece_id += len(k)
 
@@ -121,7 +122,9 @@ def pack_documents(
     part of which document lies where in them. ``tokenizer_file`` is read by the driver alone.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        pieces = stored(tokenized_pieces(docs, f.read(), end_id, size), "packed-pieces")
+        definition = f.read()
+    dtype = id_type(definition, end_id)
+    pieces = stored(tokenized_pieces(docs, definition, end_id, size, dtype), "packed-pieces")
     places = place_pieces(pieces.select("piece_id", "length"), size, group_tokens)
     laid = pieces.join(places, "piece_id").repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
@@ -144,7 +147,7 @@ def pack_documents(
         fields = ["doc_id", "piece", "start", "length", "offset"]
         structs = pa.StructArray.from_arrays([table[c].combine_chunks() for c in fields], fields)
         return pa.RecordBatch.from_arrays([
-            pa.array(ids), pa.array([b"".join(parts[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()),
+            pa.array(ids), pa.array([np.frombuffer(b"".join(parts[a:b]), dtype).astype("<u4").tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
             pa.ListArray.from_arrays(pa.array(ends), structs)], ["sequence_id", "ids", "pieces"])
 
     rows = laid.select("sequence_id", "doc_id", "piece", "start", "length", "offset", "ids")

@@ -17,6 +17,7 @@ empty table gives an empty file set; other columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 import string
 import struct
 import zlib
@@ -41,6 +42,19 @@ BLOCK_TOKENS = 1 << 20
 CACHED_WORDS = 400_000
 PUNCTUATION = string.punctuation.encode()
 SPECIAL = b"<|"
+SLICE_CHARS = 16_000_000
+#: Letters of Latin scripts beyond ASCII that have one code point in any normal form and one lower-case letter.
+LATIN = re.compile("[a-zß-öø-ÿāăąćĉċčďđēĕėęěĝğġģĥħĩīĭįıĵķĺļľłńņňōŏőœŕŗřśŝşšţťũūŭůűųŵŷźżž]+")
+
+
+def byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is printed, else one from 256 on."""
+    printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printed else next(others)) for b in range(256)]
+
+
+BYTE_LETTERS = dict(enumerate(byte_letters()))
 
 BLOCK_SCHEMA = (
     "part int, seq long, first_token long, n_tokens long, doc_ids array<bigint>, "
@@ -64,7 +78,7 @@ class WordIds(dict):
 
     It serves tokenizers that drop white space, ignore case and never join letters to the
     punctuation after them. The ids of a text are then those of its words in turn, those of a
-    word with punctuation at its end are those of both parts, and a word of ASCII letters
+    word with punctuation at its end are those of both parts, and a word of Latin letters
     alone needs no normalising before the vocabulary model.
     """
 
@@ -85,6 +99,8 @@ class WordIds(dict):
             ids = [t.id for t in self.model.tokenize(low.decode())]
         elif core != low and core[-1:].isalpha():
             return self._keep(word, self[core] + self[low[len(core):]])
+        elif LATIN.fullmatch(lowered := low.decode().lower()):
+            ids = [t.id for t in self.model.tokenize(lowered.encode().decode("latin-1").translate(BYTE_LETTERS))]
         else:
             ids = self.tokenizer.encode(low.decode(), add_special_tokens=False).ids
         return self._keep(word, struct.pack(self.pack % len(ids), *ids))
@@ -114,6 +130,11 @@ def word_ids(definition: str, dtype: str) -> WordIds:
     return WordIds(definition, dtype)
 
 
+def id_type(definition: str, end_id: int) -> str:
+    """The smallest little-endian type that holds all ids of a tokenizer, and ``end_id``."""
+    return "<u2" if max(_tokenizer(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
 def _tokenize(docs: DataFrame, definition: str, end_id: int, dtype: str, position: Column) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -121,7 +142,7 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, dtype: str, positio
         words, end = word_ids(shared.value, dtype), np.array([end_id], dtype).tobytes()
         for batch in batches:
             texts = batch.column(1)
-            ids = [ids + end for a, b in text_slices(texts.to_pylist()) for ids in words.encode(texts[a:b])]
+            ids = [ids + end for a, b in text_slices(texts.to_pylist(), SLICE_CHARS) for ids in words.encode(texts[a:b])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), batch.column(2)], ["doc_id", "ids", "position"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", position.cast("string").alias("position"))
@@ -194,7 +215,7 @@ def write_token_files(
         definition = f.read()
     spark = docs.sparkSession
     n_symbols = max(_tokenizer(definition).get_vocab_size(), end_id + 1)
-    dtype = "<u2" if n_symbols <= 1 << 16 else "<u4"
+    dtype = id_type(definition, end_id)
     encoded = stored(_tokenize(docs, definition, end_id, dtype, F.lit(None) if position is None else position), "token-ids", out_dir)
     freq = rans.frequency_table(_count_symbols(encoded, n_symbols, dtype)).freq.astype(np.int64)
     path = f"{output_dir(spark, out_dir, 'corpus', 'token-files')}-{new_attempt_id()}"
