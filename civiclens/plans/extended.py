@@ -21,13 +21,14 @@ from civiclens.functions.expressions import (
     norm_name,
     pct_change,
     rate_per_100k,
+    safe_div,
     split_types,
     strict_bands,
     utc_instant,
     utc_month,
     utc_year,
 )
-from civiclens.operators.core import fill_month_gaps, group_totals, period_change, top_per_group
+from civiclens.operators.core import fill_month_gaps, first_per_key, group_totals, period_change, top_per_group
 from civiclens.operators.quantiles import exact_group_median
 from civiclens.operators.regression import grouped_linear_fit, linear_fit, pair_moments
 from civiclens.operators.sketches import frequent_items
@@ -404,6 +405,42 @@ def rolling_twelve_month_crime(spark: SparkSession, root: str, last_year: int =
     )
 
 
+def crime_spike_alerts(spark: SparkSession, root: str, months: int = 12, deviations: int = 3, last_year: int = 2019) -> DataFrame:
+    """Months in which a community's crime count lies over ``deviations`` standard deviations above its previous ``months``.
+
+    The month itself is no part of its baseline, and earlier spikes are.  The comparison is made in
+    whole numbers (count x, sum S and sum of squares Q of the n months before), so an exact tie is no spike:
+    x > S/n and (n - 1) (n x - S)^2 > d^2 n (n Q - S^2).
+    """
+    monthly = rolling_twelve_month_crime(spark, root, last_year).withColumn("m", F.col("crime_year") * 12 + F.col("crime_month"))
+    before = Window.partitionBy("community").orderBy("m").rowsBetween(-months, -1)
+    x = F.col("month_count").cast("decimal(12,0)")
+    judged = monthly.select(
+        "community", "crime_year", "crime_month", "month_count", F.count(F.lit(1)).over(before).alias("_n"),
+        F.sum(x).over(before).cast("decimal(14,0)").alias("_s"), F.sum(x * x).over(before).cast("decimal(28,0)").alias("_q"),
+    ).where(F.col("_n") == months)
+    above = (x * months - F.col("_s")).cast("decimal(15,0)")
+    spread = (F.col("_q") * months - F.col("_s") * F.col("_s")).cast("decimal(30,0)")
+    spikes = judged.where((above > 0) & (above * above * (months - 1) > spread * (deviations * deviations * months)))
+    deviation = F.sqrt(spread.cast("double") / (months * (months - 1)))
+    return spikes.select(
+        "community", "crime_year", "crime_month", "month_count", (F.col("_s").cast("double") / months).alias("expected"),
+        deviation.alias("deviation"), F.try_divide(above.cast("double") / months, deviation).alias("z_score"))
+
+
+def community_density(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
+    """Residents, crime, licences and requests per square kilometre of each community with a land area row."""
+    areas = first_per_key(
+        read_raw(spark, root, "community_areas").withColumn("community", norm_name("community")), "community", "area_id", ["land_area_km2"])
+    counts = ["crime_count", "license_count", "request_count"]
+    panel = community_year_panel(spark, root, (year,)).select("community", "population", *counts, F.lit(True).alias("_known"))
+    out = areas.join(panel, "community", "left").select(
+        "community", "land_area_km2", "population", *[F.when(F.col("_known"), F.col(c)).otherwise(F.lit(0)).alias(c) for c in counts])
+    area = F.when(F.col("land_area_km2") > 0, F.col("land_area_km2"))
+    per = {"population": "residents_per_km2", "crime_count": "crimes_per_km2", "license_count": "licenses_per_km2", "request_count": "requests_per_km2"}
+    return out.select("*", *[safe_div(F.col(c), area).alias(name) for c, name in per.items()])
+
+
 def income_band_summary(spark: SparkSession, root: str, year: int = YEAR) -> DataFrame:
     """Per income band: communities, residents, incidents, pooled and mean crime rate."""
     rates = yearly_rates(spark, root, (year,))

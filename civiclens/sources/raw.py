@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from civiclens.sources.schemas import RAW_SCHEMAS
 
@@ -71,26 +70,3 @@ def read_qualified(spark: SparkSession, schema_name: str, table: str) -> DataFra
         return "`" + part.replace("`", "``") + "`"
 
     return spark.table(f"{q(schema_name)}.{q(table)}")
-
-
-def import_csv(spark: SparkSession, path: str, name: str, bad_records: str | None = None) -> DataFrame:
-    """Load an exported data set (CSV with a header row) into a typed table.
-
-    Columns are found by their names in the header, in any order; a missing one raises an error and
-    others are left out.  Fields may be quoted and hold commas, line breaks and doubled quotes.
-    Values that don't fit the declared type become NULL; ``bad_records`` names a further
-    column that holds the whole line of such a record and is NULL for all others.
-    """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    declared = RAW_SCHEMAS[name]
-    header = reader.csv(path).columns
-    missing = sorted(set(declared.fieldNames()) - set(header))
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    fields = [declared[c] if c in declared.fieldNames() else T.StructField(c, T.StringType()) for c in header]
-    corrupt = bad_records or "_bad_record"
-    rows = (
-        reader.schema(T.StructType([*fields, T.StructField(corrupt, T.StringType())]))
-        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt).csv(path)
-    )
-    return rows.select(*declared.fieldNames(), *([bad_records] if bad_records else []))

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw tables of the municipal catalogue.
+"""Declared schemas of the six raw tables of the municipal catalogue.
 
 Reading with a declared schema (never inference) keeps every job's types
 stable and lets Spark prune columns and push filters into the Parquet scan.
@@ -78,10 +78,17 @@ SERVICE_REQUESTS = _schema(
     ("notes", _S),
 )
 
+COMMUNITY_AREAS = _schema(
+    ("area_id", _L),
+    ("community", _S),
+    ("land_area_km2", _D),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "community_census": COMMUNITY_CENSUS,
     "population_history": POPULATION_HISTORY,
     "crime_stats": CRIME_STATS,
     "business_licenses": BUSINESS_LICENSES,
     "service_requests": SERVICE_REQUESTS,
+    "community_areas": COMMUNITY_AREAS,
 }

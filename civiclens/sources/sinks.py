@@ -58,6 +58,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder on shared storage and return the stored rows.
+
+    The folder lies under ``out_dir``, by default in the session's shared checkpoint
+    folder.  Reading the table back cuts the lineage, so later steps neither repeat the
+    work nor depend on shuffle files of executors that may be gone.
+    """
+    path = f"{output_dir(df.sparkSession, out_dir, 'intermediate', name)}-{new_attempt_id()}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, out_dir: str | None, *parts: str) -> str:
     base = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/civiclens"
     return "/".join([base, *parts])

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("community_census", "population_history", "crime_stats", "business_licenses", "service_requests")
+TABLES = ("community_census", "population_history", "crime_stats", "business_licenses", "service_requests", "community_areas")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

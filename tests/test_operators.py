@@ -28,7 +28,6 @@ from civiclens.operators.quantiles import exact_group_median
 from civiclens.operators.regression import linear_fit
 from civiclens.operators.sketches import frequent_items
 from civiclens.plans.inputs import INCOME_BOUNDS, INCOME_LABELS
-from civiclens.sources.raw import import_csv
 
 
 def test_income_bands_leave_bounds_and_missing_unlabelled(spark):
@@ -192,18 +191,6 @@ def test_top_per_group_equals_join_on_group_maximum(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_csv_export_imports_back_to_the_same_table(spark, sf01, scratch_dir):
-    from civiclens.sources.raw import read_raw
-
-    table = read_raw(spark, sf01, "business_licenses")
-    table.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False
-    ).csv(f"{scratch_dir}/licences_csv")
-    back = import_csv(spark, f"{scratch_dir}/licences_csv", "business_licenses")
-    assert back.schema == table.schema
-    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
-
-
 @pytest.mark.parametrize("value", [0.1, 33.3, -100 / 3])
 @pytest.mark.parametrize("rows,parts", [(2, 1), (7, 3), (101, 5)])
 def test_constant_columns_have_no_slope_or_correlation(spark, value, rows, parts):
@@ -211,20 +198,3 @@ def test_constant_columns_have_no_slope_or_correlation(spark, value, rows, parts
     fit = linear_fit(df, "c", "v").first()
     assert fit.slope is None and fit.correlation is None
     assert linear_fit(df, "v", "c").first().correlation is None
-
-
-def test_csv_exports_with_quotes_other_order_and_bad_values(spark, scratch_dir):
-    lines = [  # made up for the test
-        'population,community,extra,census_date,record_id,dwelling_count',
-        '12,"The ""Old"" Mill, North",x,2016-04-01,1,5',
-        'many,"Two\nLines",y,2016-04-01,2,6',
-    ]
-    with open(f"{scratch_dir}/export.csv", "w", encoding="utf-8") as f:
-        f.write("\n".join(lines) + "\n")
-    rows = import_csv(spark, f"{scratch_dir}/export.csv", "population_history", bad_records="bad").orderBy("record_id").collect()
-    assert [(r.record_id, r.community, r.population, r.dwelling_count) for r in rows] == [(1, 'The "Old" Mill, North', 12, 5), (2, "Two\nLines", None, 6)]
-    assert rows[0].bad is None and "many" in rows[1].bad
-    with open(f"{scratch_dir}/short.csv", "w", encoding="utf-8") as f:
-        f.write("record_id,community\n1,A\n")
-    with pytest.raises(ValueError, match="census_date"):
-        import_csv(spark, f"{scratch_dir}/short.csv", "population_history")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclens.plans import analyses as A
 from civiclens.plans import extended as X
+from civiclens.plans import requests as R
 from civiclens.plans import tables as T
 from civiclens.plans.oracles import oracle_queries
 from civiclens.sources import loaders as L
@@ -88,6 +89,10 @@ QUERIES = {
     "crime_category_trend": X.crime_category_trend,
     "income_band_rate_trend": X.income_band_rate_trend,
     "disorder_leads_crime": X.disorder_leads_crime,
+    "crime_spike_alerts": X.crime_spike_alerts,
+    "community_density": X.community_density,
+    "request_history_periods": R.request_history_periods,
+    "request_closure_survival": R.request_closure_survival,
 }
 
 ORACLES = oracle_queries()
