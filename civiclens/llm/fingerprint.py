@@ -103,13 +103,14 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def with_next(docs: DataFrame, ranges_per_partition: int = 4) -> DataFrame:
-    """(doc_id, text, next_text): the text of the next document by descending doc_id; after the last comes the first.
+    """(doc_id, text, print, next): each text with its fingerprint, and both of the next document by descending doc_id; after the last comes the first.
 
     Documents are dealt into ranges of doc_id of about equal numbers. The first document of each range is
     copied to the range before it, so each range finds its neighbours alone.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    printed = multiset_hash(passage_hashes(F.col("text")))  # once, before rows are dealt
     ranges = ranges_per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 100 * ranges).alias("c")).first()["c"]
     cuts = sorted(set(cuts or []))
@@ -120,7 +121,7 @@ def with_next(docs: DataFrame, ranges_per_partition: int = 4) -> DataFrame:
     dealt = docs.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(below))
     tops = dealt.groupBy("range").agg(F.max("doc_id").alias("doc_id")).orderBy(F.desc("range")).collect()  # one row per range
     if not tops:
-        return docs.withColumn("next_text", F.lit(""))
+        return docs.withColumn("print", printed).withColumn("next", F.struct("text", "print"))
     before = {row["range"]: above["range"] for above, row in zip([tops[-1], *tops], tops)}
     firsts = {row["doc_id"]: before[row["range"]] for row in tops}
     borrowed_range = F.element_at(F.create_map(*(F.lit(x) for i, r in firsts.items() if i is not None for x in (i, r))), F.col("doc_id")) if any(i is not None for i in firsts) else F.lit(None)
@@ -129,9 +130,9 @@ def with_next(docs: DataFrame, ranges_per_partition: int = 4) -> DataFrame:
     copies = F.array_compact(F.array(
         F.struct(F.col("range"), F.lit(0).alias("borrowed")),
         F.when(borrowed_range.isNotNull(), F.struct(borrowed_range.alias("range"), F.lit(1).alias("borrowed")))))
-    rows = dealt.select("doc_id", "text", F.inline(copies))
+    rows = dealt.withColumn("print", printed).select("doc_id", "text", "print", F.inline(copies))
     order = Window.partitionBy("range").orderBy("borrowed", F.desc_nulls_last("doc_id"), "text")
-    return rows.withColumn("next_text", F.lead("text").over(order)).where("borrowed = 0").drop("range", "borrowed")
+    return rows.withColumn("next", F.lead(F.struct("text", "print")).over(order)).where("borrowed = 0").drop("range", "borrowed")
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -139,17 +140,15 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     n = F.length("text")
     cut = F.floor(n / 3).cast("int")
     edited = with_next(docs).select(
-        "doc_id", "text", "next_text", F.concat(F.left("text", n - cut), F.left("next_text", cut)).alias("edited"))
-    hashed = edited.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        *(passage_hashes(F.col(c)).alias(c) for c in ("text", "edited", "next_text")))
-    prints = hashed.select("doc_id", "n_chars", "edited_sha256", *(multiset_hash(F.col(c)).alias(c) for c in ("text", "edited", "next_text")))
+        "doc_id", n.cast("long").alias("n_chars"), "print", F.col("next.print").alias("next_print"), F.concat(F.left("text", n - cut), F.left("next.text", cut)).alias("edited"))
+    prints = edited.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "print", multiset_hash(passage_hashes(F.col("edited"))).alias("edited_print"), "next_print")
     centred = prints.select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("text")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
-        *(_centred(F.col(c)).alias(c) for c in ("text", "edited", "next_text")))
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        *(_centred(F.col(c)).alias(c) for c in ("print", "edited_print", "next_print")))
     return centred.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("text"), F.col("edited")).alias("near_edited"), likeness(F.col("text"), F.col("next_text")).alias("near_next"))
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"), likeness(F.col("print"), F.col("next_print")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

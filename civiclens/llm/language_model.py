@@ -52,10 +52,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def pair_keys(hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def pair_keys(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """64-bit key of each token with the one before it; the end token comes before a document's first."""
-    before = np.roll(codes, 1)
-    before[starts] = 0
+    before = np.roll(codes, 1)  # the token before a document is the end of another
     return _mix(_mix(hashes)[before] + hashes[codes])
 
 
@@ -144,7 +143,7 @@ def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.frombuffer(row["codes"], np.int32)
     sizes = row["doc_tokens"].to_numpy()
     starts = np.cumsum(sizes) - sizes
-    return codes, starts, pair_keys(hashes, codes, starts)
+    return codes, starts, pair_keys(hashes, codes)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -252,7 +251,6 @@ def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFr
                 n = np.frombuffer(b"".join(row["counts"].to_pylist()), np.int64)  # slices are in the order of the hashes
                 base = (n + 0.5) / (total + 0.5 * (distinct + 1))
                 before = np.roll(codes, 1)
-                before[starts] = 0
                 keys, place = np.unique(keys, return_inverse=True)  # each pair is looked up once
                 own_slice = keys >> np.uint64(63 - bits) >> np.uint64(1)
                 seen = np.full(len(keys), -1.0)  # of pairs that another pass looks up

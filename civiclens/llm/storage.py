@@ -1,25 +1,12 @@
-"""Intermediate tables that survive the loss of executors."""
+"""Storing intermediate tables, and working through batches of long texts in bounded memory."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from civiclens.sources.sinks import stored
 
-from civiclens.sources.sinks import new_attempt_id, output_dir
-
-
-def stored(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``df`` to a fresh folder on shared storage and return the stored rows.
-
-    The folder lies under ``out_dir``, by default in the session's shared checkpoint
-    folder. Reading the table back cuts the lineage, so later steps neither repeat the
-    work nor depend on shuffle files of executors that may be gone.
-    """
-    spark = df.sparkSession
-    path = f"{output_dir(spark, out_dir, 'corpus', name)}-{new_attempt_id()}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "text_slices"]
 
 
 def text_slices(texts: list[str | None], max_chars: int = 4_000_000) -> Iterator[tuple[int, int]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def test_edits_of_odd_rows_and_the_sample_table(spark, odd_docs, odd_rows, no_do
 def test_next_document_across_all_ranges(spark):
     docs = spark.range(1000).select((F.col("id") * 7 % 1000).alias("doc_id"), F.col("id").cast("string").alias("text"))
     texts = {r.doc_id: r.text for r in docs.collect()}
-    assert {r.doc_id: r.next_text for r in with_next(docs).collect()} == {i: texts[(i - 1) % 1000] for i in range(1000)}
+    assert {r.doc_id: r.next.text for r in with_next(docs).collect()} == {i: texts[(i - 1) % 1000] for i in range(1000)}
 
 
 def test_fingerprints_add_and_subtract(spark):
@@ -60,6 +61,27 @@ def test_likeness_estimates_the_share_in_common(spark):
     assert all(abs(r.share - r.found) < 0.25 for r in prints.select("share", likeness(F.col("a"), F.col("b")).alias("found")).collect())
 
 
+def test_likeness_is_near_that_of_exact_multisets(spark, sample, sample_rows):
+    """189 random projections estimate the share with a standard error of about 0.07."""
+    rows = []
+    for doc_id, text, after in neighbours(sample_rows):
+        cut = len(text) // 3
+        rows.append((doc_id, text, text[:len(text) - cut] + after[:cut], after))
+    hashes = spark.createDataFrame(rows, "doc_id long, text string, edited string, next string").select(
+        "doc_id", *(F.transform(passage_hashes(F.col(c)), lambda h: h["h0"]).alias(c) for c in ("text", "edited", "next")))
+    found = {r.doc_id: r for r in document_fingerprints(spark, sample).collect()}
+
+    def share(a: Counter, b: Counter) -> float:
+        both = sum(n * n for c in (a, b) for n in c.values())
+        return 2 * sum(n * b[x] for x, n in a.items()) / both if both else 1.0
+
+    errors = []
+    for r in hashes.collect():
+        text, edited, after = (Counter(x) for x in (r.text, r.edited, r.next))
+        errors += [found[r.doc_id].near_edited - share(text, edited), found[r.doc_id].near_next - share(text, after)]
+    assert sum(map(abs, errors)) / len(errors) < 0.06 and max(map(abs, errors)) < 0.35
+
+
 def test_texts_without_line_breaks_stay_like_their_edited_texts(spark):
     words = lambda name: [f"{name}{i * i}" for i in range(600)]
     texts = [join(words(name)) for join in (" ".join, "".join, ". ".join) for name in "ab"] + ["again " * 600, "other " * 600]

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from civiclens.llm.language_model import build_filter, count_of, document_scores, level_of, probe, score_documents
+from civiclens.llm.language_model import BACKOFF, build_filter, count_of, document_scores, level_of, probe, score_documents
 
 
 def tokens(text: str | None) -> list[str]:
@@ -45,6 +45,35 @@ def test_several_passes_give_the_same_scores(spark, sample, monkeypatch):
     assert one.keys() == many.keys() and all(one[d] == pytest.approx(many[d]) for d in one)
 
 
+def test_scores_do_not_depend_on_partitioning(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    one, many = ({r.doc_id: r.score for r in score_documents(docs.repartition(n)).collect()} for n in (1, 7))
+    assert one.keys() == many.keys() and all(one[d] == pytest.approx(many[d], rel=1e-9) for d in one)
+
+
+def test_scores_are_near_those_of_exact_pair_counts(spark, sample, sample_rows):
+    """Counts are quantised to within half a level, so a token's score is off by less than 0.05 on average."""
+    held = lambda d: zlib.crc32(str(d).encode()) % 5 == 1
+    words, pairs = Counter(), Counter()
+    for d, text, _ in sample_rows:
+        if not held(d):
+            own = tokens(text)
+            words.update(own)
+            pairs.update(zip(["\n", *own], own))
+    total, distinct = sum(words.values()), len(words)
+
+    def exact(text: str) -> float:
+        score = 0.0
+        for before, word in zip(["\n", *tokens(text)], tokens(text)):
+            single = (words[word] + 0.5) / (total + 0.5 * (distinct + 1))
+            score += math.log10(((1 - BACKOFF) * pairs[before, word] / words[before] + BACKOFF * single) if words[before] else single)
+        return score
+
+    found = {r.doc_id: r for r in document_scores(spark, sample).collect()}
+    errors = [abs(found[d].score - exact(text)) / found[d].n_tokens for d, text, _ in sample_rows]
+    assert np.mean(errors) < 0.05 and max(errors) < 0.2
+
+
 def test_filter_returns_quantised_counts():
     rng = np.random.default_rng(1)
     keys = np.unique(rng.integers(0, 1 << 63, 50_000).astype(np.uint64))
