@@ -34,6 +34,11 @@ def _exact(df: DataFrame, c: str) -> Column:
     return F.col(c).cast("double")
 
 
+def _constant(c: str, n: Column) -> Column:
+    """Whether all ``n`` values of a column are the same: rounding leaves a variance that is not quite 0."""
+    return ((F.min(c) == F.max(c)) & (F.count(c) == n)).alias(f"{c}_constant")
+
+
 def pair_moments(df: DataFrame, x: str, y: str, nulls: str = "pairwise") -> DataFrame:
     """One row of n, means, sums, sums of squares and the cross-product sum.
 
@@ -53,6 +58,8 @@ def pair_moments(df: DataFrame, x: str, y: str, nulls: str = "pairwise") -> Data
     if nulls == "pairwise" and not exact:
         a, b = F.col("x").cast("double"), F.col("y").cast("double")
         centred = [F.regr_sxx(b, a).alias("sxx"), F.regr_syy(b, a).alias("syy"), F.regr_sxy(b, a).alias("sxy")]
+    elif not exact:
+        centred = [_constant("x", n), _constant("y", n)]
     else:
         centred = []
     return src.agg(
@@ -81,6 +88,8 @@ def fit_from_moments(m: DataFrame, corr_places: int | None = 2) -> DataFrame:
         num = n * F.col("xy_sum") - F.col("x_sum") * F.col("y_sum")
         dx = n * F.col("x_sum_sq") - F.col("x_sum") * F.col("x_sum")
         dy = n * F.col("y_sum_sq") - F.col("y_sum") * F.col("y_sum")
+        if "x_constant" in m.columns:
+            dx, dy = (F.when(F.col(f"{c}_constant"), 0).otherwise(d) for c, d in (("x", dx), ("y", dy)))
     slope = F.try_divide(_dbl(num), _dbl(dx))
     radicand = _dbl(dx) * _dbl(dy)
     r = F.try_divide(_dbl(num), F.when(radicand > 0, F.sqrt(radicand)))
@@ -130,11 +139,11 @@ def grouped_linear_fit(
         F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.avg(F.col("x").cast("double")).alias("mx"), F.avg(F.col("y").cast("double")).alias("my"),
-        *extra,
+        (F.min("x") < F.max("x")).alias("_varies"), *extra,
     )
     n = F.col("n")
     num = n * F.col("sxy") - F.col("sx") * F.col("sy")
     den = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(n >= min_n, F.try_divide(_dbl(num), _dbl(den)))
-    extra_names = [c for c in m.columns if c not in (group, "n", "sx", "sy", "sxx", "sxy", "mx", "my")]
+    slope = F.when((n >= min_n) & F.col("_varies"), F.try_divide(_dbl(num), _dbl(den)))
+    extra_names = [c for c in m.columns if c not in (group, "n", "sx", "sy", "sxx", "sxy", "mx", "my", "_varies")]
     return m.select(group, n.cast("bigint").alias("n"), slope.alias("slope"), "mx", "my", *extra_names)

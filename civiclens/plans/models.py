@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civiclens.plans.extended import ALL_YEARS, crime_rate_trend_fit
+from civiclens.operators.panel import fixed_effects_fit
+from civiclens.plans.extended import ALL_YEARS, community_year_panel, crime_rate_trend_fit
 from civiclens.plans.inputs import banded_census_by_name
 from civiclens.plans.tables import YEAR, yearly_rates
 from civiclens.sources.sinks import checkpointed
@@ -77,6 +78,21 @@ def crime_rate_multivariate_model(
     return spark.createDataFrame(data, schema)
 
 
+PANEL_MEASURES = ("disorder_count", "license_count", "request_count", "population")
+
+
+def crime_panel_regression(
+    spark: SparkSession, root: str, years: Sequence[int] = ALL_YEARS, measures: Sequence[str] = PANEL_MEASURES
+) -> DataFrame:
+    """How crime goes with disorder, licences, requests and population within communities.
+
+    Lasting differences between communities and city-wide yearly changes have intercepts of their own;
+    standard errors allow for related errors within a community.
+    """
+    fit = fixed_effects_fit(community_year_panel(spark, root, years), "community", "year", "crime_count", measures)
+    return fit.withColumnRenamed("units", "communities")
+
+
 CLUSTER_FEATURES = ("median_income", "uni_pct", "post_sec_pct", "crime_rate")
 
 

@@ -176,28 +176,37 @@ def stream_yearly_crime_rates(
 
 # ---------------------------------------------------------------- hourly request counts
 
-HOURLY_ROWS = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("community", T.StringType()),
-    T.StructField("requests", T.LongType()),
+FIRST_VERSIONS = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("earliness", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()), T.StructField("community", T.StringType()),
 ])
 
 
-def hourly_counts_stream(
+def first_versions_stream(
     spark: SparkSession, source: str, checkpoint: str, sink_dir: str, files_per_batch: int | None = None
 ) -> None:
-    """Count each request once, in the hour of its requested_at, as versions arrive."""
-    log = BatchLog(spark, sink_dir, HOURLY_ROWS)
+    """Keep the first published version of each request, whenever it arrives.
+
+    ``earliness`` is greater the smaller a version's updated_at is, so the first version wins in the log.
+    """
+    log = BatchLog(spark, sink_dir, FIRST_VERSIONS)
     feed = read_feed(spark, source, SERVICE_REQUESTS, files_per_batch).select(
-        "request_id", "requested_at", norm_name("community").alias("community")
+        "request_id", (-F.unix_micros("updated_at")).alias("earliness"), "requested_at", norm_name("community").alias("community")
     )
-    counts = feed.dropDuplicates(["request_id"]).groupBy(
-        F.window("requested_at", "1 hour").alias("w"), "community"
-    ).agg(F.count(F.lit(1)).alias("requests"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.select(F.col("w.start").alias("window_start"), "community", "requests"), batch_id)
+        log.write(latest_view(batch, ["request_id"], ["earliness"], FIRST_VERSIONS.fieldNames()), batch_id)
+
+    run_to_end(feed, sink, checkpoint, "append", "hourly_request_counts")
+
 
-    run_to_end(counts, sink, checkpoint, "update", "hourly_request_counts")
+def hourly_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Requests per aligned hour and community; each counts where its first version puts it."""
+    rows = BatchLog(spark, sink_dir, FIRST_VERSIONS).read()
+    first = latest_view(rows, ["request_id"], ["earliness"], FIRST_VERSIONS.fieldNames())
+    return first.groupBy(F.window("requested_at", "1 hour").alias("w"), "community").agg(
+        F.count(F.lit(1)).alias("requests")
+    ).select(F.col("w.start").alias("window_start"), "community", "requests")
 
 
 def stream_hourly_request_counts(
@@ -205,11 +214,10 @@ def stream_hourly_request_counts(
 ) -> DataFrame:
     """New requests per community in aligned one-hour windows from the request feed."""
     source = table_path(root, "service_requests")
-    checkpoint, sink_dir = stream_dirs(spark, "hourly_request_counts", source, out_dir)
-    hourly_counts_stream(spark, source, checkpoint, sink_dir, files_per_batch)
-    log = BatchLog(spark, sink_dir, HOURLY_ROWS)
-    log.compact(["window_start", "community"], ["batch_id"])
-    return latest_view(log.read(), ["window_start", "community"], ["batch_id"], HOURLY_ROWS.fieldNames())
+    checkpoint, sink_dir = stream_dirs(spark, "hourly_first_versions", source, out_dir)
+    first_versions_stream(spark, source, checkpoint, sink_dir, files_per_batch)
+    BatchLog(spark, sink_dir, FIRST_VERSIONS).compact(["request_id"], ["earliness"])
+    return hourly_totals(spark, sink_dir)
 
 
 # ---------------------------------------------------------------- open requests per agency

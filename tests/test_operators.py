@@ -25,7 +25,7 @@ from civiclens.operators.core import (
     top_per_group,
 )
 from civiclens.operators.quantiles import exact_group_median
-from civiclens.operators.regression import linear_fit
+from civiclens.operators.regression import grouped_linear_fit, linear_fit
 from civiclens.operators.sketches import frequent_items
 from civiclens.plans.inputs import INCOME_BOUNDS, INCOME_LABELS
 
@@ -198,3 +198,7 @@ def test_constant_columns_have_no_slope_or_correlation(spark, value, rows, parts
     fit = linear_fit(df, "c", "v").first()
     assert fit.slope is None and fit.correlation is None
     assert linear_fit(df, "v", "c").first().correlation is None
+    for x, y in (("c", "v"), ("v", "c")):
+        fit = linear_fit(df, x, y, nulls="per_column").first()
+        assert fit.correlation is None and (x == "v" or fit.slope is None)
+    assert grouped_linear_fit(df.withColumn("g", F.lit(1)), "g", "c", "v").first().slope is None

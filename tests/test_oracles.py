@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from civiclens.plans import analyses as A
 from civiclens.plans import extended as X
@@ -97,11 +96,6 @@ QUERIES = {
 
 ORACLES = oracle_queries()
 
-# On the odd catalogue some requests have versions with and without a
-# community; which one is counted depends on which version reaches the stream
-# first, so there only the per-hour totals are compared.
-ARRIVAL_ORDER_DEPENDENT = {("stream_hourly_request_counts", "odd")}
-
 
 def test_every_oracle_has_a_query():
     assert set(ORACLES) <= set(QUERIES)
@@ -115,11 +109,6 @@ def test_query_matches_oracle(spark, data_dir, name, catalogue):
     cols, expected = rows_of_duck(duck(root), ORACLES[name])
     assert df.columns == cols
     assert [f.dataType.simpleString() for f in df.schema.fields] == duck_types(duck(root), ORACLES[name])
-    if (name, catalogue) in ARRIVAL_ORDER_DEPENDENT:
-        df = df.groupBy(cols[0]).agg(F.sum(cols[-1]).alias(cols[-1]))
-        _, expected = rows_of_duck(
-            duck(root), f"SELECT {cols[0]}, CAST(sum({cols[-1]}) AS BIGINT) FROM ({ORACLES[name]}) GROUP BY 1"
-        )
     problem = diff(rows_of_spark(df), expected)
     assert not problem, problem
 

@@ -45,13 +45,18 @@ def test_year_filter_reaches_the_licence_scan(spark, sf01):
     assert scans and all("EqualTo(status_year,2016)" in line for line in scans)
 
 
+def rates_before_ranking(spark, root):
+    """What ``crime_rate_rank_by_year`` stores before it ranks."""
+    return T.yearly_rates(spark, root, T.YEARS)
+
+
 @pytest.mark.parametrize(
     "fn,table",
     [
         (A.top_services_high_income, "service_requests"),
         (A.top_businesses_low_income, "business_licenses"),
         (A.dominant_crime_low_income, "crime_stats"),
-        (X.crime_rate_rank_by_year, "crime_stats"),
+        (rates_before_ranking, "crime_stats"),
         (X.rolling_twelve_month_crime, "crime_stats"),
         (X.open_request_backlog_monthly, "service_requests"),
         (X.community_backlog_monthly, "service_requests"),

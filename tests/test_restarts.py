@@ -103,30 +103,29 @@ def test_open_requests_stream_restarts_with_versions_out_of_order(spark, sf01, s
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_hourly_counts_keep_a_request_where_it_was_first_seen(spark, scratch_dir):
+@pytest.mark.parametrize("order", ["abc", "cba", "bca"])
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_hourly_counts_follow_the_first_version_in_any_order(spark, scratch_dir, order, files_per_batch):
     import os
     from datetime import datetime, timezone
 
     feed, ck, sink = f"{scratch_dir}/feed", f"{scratch_dir}/ck", f"{scratch_dir}/sink"
     os.makedirs(feed)
     at = lambda hour, minute=0: datetime(2016, 5, 1, hour, minute, tzinfo=timezone.utc)
-
-    def publish(name: str, rows: list[tuple]) -> None:
+    published = {
+        "a": [(1, at(9, 5), at(9, 5), "Beltline"), (2, at(9, 59), at(10), "beltline "), (3, at(10), at(10), None)],
+        "b": [(1, at(9, 5), at(9, 5), "Beltline"), (2, at(11, 59), at(12), "Bowness"), (4, at(9), at(9), "Beltline")],
+        "c": [(4, at(8), at(15), "Bowness"), (5, at(10, 30), at(11), "Bowness"), (3, at(10), at(11), "Bowness")],
+    }
+    for name in order:
         fields = [("request_id", pa.int64()), ("requested_at", pa.timestamp("us", "UTC")),
                   ("updated_at", pa.timestamp("us", "UTC")), ("community", pa.string())]
-        columns = [pa.array(values, t) for values, (_, t) in zip(zip(*rows), fields)]
+        columns = [pa.array(values, t) for values, (_, t) in zip(zip(*published[name]), fields)]
         pq.write_table(pa.table(columns, names=[f for f, _ in fields]), f"{feed}/{name}.parquet")
-
-    run = lambda: S.hourly_counts_stream(spark, feed, ck, sink, files_per_batch=1)
-    publish("a", [(1, at(9, 5), at(9, 5), "Beltline"), (2, at(9, 59), at(10), "beltline "), (3, at(10), at(10), None)])
-    run()
-    publish("b", [(1, at(9, 5), at(9, 5), "Beltline"), (2, at(9, 59), at(12), "Bowness"), (4, at(9), at(9), "Beltline")])
-    run()
-    publish("c", [(4, at(9), at(15), "Bowness"), (5, at(10, 30), at(11), "Bowness"), (3, at(10), at(11), None)])
-    run()
-    log = S.BatchLog(spark, sink, S.HOURLY_ROWS)
-    got = S.latest_view(log.read(), ["window_start", "community"], ["batch_id"], S.HOURLY_ROWS.fieldNames())
-    rows = {(r.hour, r.community, r.requests) for r in got.select(F.hour("window_start").alias("hour"), "community", "requests").collect()}
+        if files_per_batch:
+            S.first_versions_stream(spark, feed, ck, sink, files_per_batch)
+    S.first_versions_stream(spark, feed, ck, sink, files_per_batch)
+    rows = {(r.hour, r.community, r.requests) for r in S.hourly_totals(spark, sink).select(F.hour("window_start").alias("hour"), "community", "requests").collect()}
     assert rows == {(9, "BELTLINE", 3), (10, None, 1), (10, "BOWNESS", 1)}
 
 
@@ -172,7 +171,7 @@ def test_study_run_sees_new_rows(spark, data_dir, scratch_dir):
     import shutil
 
     root = f"{scratch_dir}/catalogue"
-    shutil.copytree(data_dir / "sf0.001", root)
+    shutil.copytree(data_dir / "sf0.001", root, copy_function=shutil.copyfile)  # writable, unlike the samples
     count = lambda: {r.output: r.rows for r in socio_crime_report_run(spark, root, f"{scratch_dir}/out").collect()}["census_snapshot"]
     before = count()
     path = table_path(root, "community_census")
