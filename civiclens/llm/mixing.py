@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,28 +26,38 @@ from civiclens.llm.storage import stored
 
 MAX_EPOCHS = 3
 RANGES = 4096  # hash ranges per source
-BROADCAST_ROWS = 1_000_000
+ROW_BITS = 33  # monotonically_increasing_id: task above, row below
 Schedule = Sequence[tuple[float, float]]  # (time, density), linear in between
 
 #: Sources of little weight fade out, those of great weight come in.
 SCHEDULES: dict[int, Schedule] = {1: [(0, 1.5), (1, 0.5)], 2: [(0, 1), (1, 1)], 3: [(0, 0.5), (1, 1.5)]}
 
 
-def target_words(sizes: Sequence[int], weights: Sequence[float], max_epochs: int = MAX_EPOCHS) -> list[float]:
-    """Words due from each source: all words shared by weight, at most ``max_epochs`` times a source's size.
+def ranked(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows``, stored, with their ``rank`` from 0 by ``order``; no task sees them all."""
+    sorted_rows = stored(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "mix-sources")
+    task = F.shiftright("_id", ROW_BITS)
+    tasks = sorted_rows.groupBy(task.alias("_task")).agg(F.count("*").alias("_rows"))
+    first = F.sum("_rows").over(Window.orderBy("_task")) - F.col("_rows")  # one row per task
+    return sorted_rows.join(tasks.select("_task", first.alias("_first")), task == F.col("_task")).withColumn(
+        "rank", F.col("_first") + F.col("_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1))).drop("_id", "_task", "_first")
 
-    What a full source can't take goes to the others by weight until none is above its limit.
+
+def words_per_weight(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> float:
+    """Words due per unit of weight when ``sources`` (words, weight) share all their words.
+
+    A source gives ``max_epochs`` times its words at most. What it can't take goes to the others by weight, until none is above
+    its limit. Only sums reach the driver.
     """
-    targets, open_ = [0.0] * len(sizes), {i for i, s in enumerate(sizes) if s}
-    rest = float(sum(sizes))
-    while open_:
-        unit = rest / sum(weights[i] for i in open_)
-        full = {i for i in open_ if unit * weights[i] >= max_epochs * sizes[i]}
-        for i in full or open_:
-            targets[i] = float(max_epochs * sizes[i]) if full else unit * weights[i]
-            rest -= targets[i]
-        open_ = open_ - full if full else set()
-    return targets
+    most, unit = F.col("words") * max_epochs, 0.0
+    while True:
+        full = most <= F.col("weight") * F.lit(unit)
+        row = sources.where("words > 0").agg(
+            F.sum("words").alias("all"), F.sum(F.when(full, most)).alias("taken"), F.sum(F.when(~full, F.col("weight"))).alias("open")).first()
+        more = (row["all"] - (row["taken"] or 0)) / row["open"] if row["open"] else unit
+        if more <= unit:
+            return unit
+        unit = more
 
 
 def _knots(schedule: Schedule) -> list[tuple[float, float, float, float]]:
@@ -61,7 +71,7 @@ def _knots(schedule: Schedule) -> list[tuple[float, float, float, float]]:
     return out
 
 
-def _time(share: F.Column) -> F.Column:
+def _time(share: Column) -> Column:
     """Time at which the demand for a source reaches ``share`` of its target."""
     k = F.element_at(F.filter("knots", lambda x: x["before"] <= share), -1)
     area = share - k["before"]
@@ -78,7 +88,7 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def plan_mix(
-    docs: DataFrame, weight_of: Callable[[int], int] = lambda rank: rank % 3 + 1,
+    docs: DataFrame, weight_of: Callable[[Column], Column] = lambda rank: rank % 3 + 1,
     schedules: dict[int, Schedule] = SCHEDULES, max_epochs: int = MAX_EPOCHS,
 ) -> DataFrame:
     """(doc, _words, _source_words, _target, _times): each row of ``docs`` whole, and the times at which training takes it.
@@ -86,40 +96,38 @@ def plan_mix(
     ``weight_of`` gives a source's weight by its rank among all sources; ``schedules`` gives
     the schedule by weight.
     """
-    spark, sized = docs.sparkSession, _sized(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")))
+    sized = _sized(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")))
     ranges = stored(sized.groupBy("source", "_range").agg(F.sum("_words").alias("words"), F.count("*").alias("n")), "mix-ranges")
-    found = ranges.groupBy("source").agg(F.sum("words").alias("words")).collect()  # one row per source
-    found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
-    weights = [weight_of(i) for i in range(len(found))]
-    targets = target_words([r["words"] for r in found], weights, max_epochs)
-    sources = spark.createDataFrame(
-        [(r["source"], r["words"], t, _knots(schedules[w])) for r, t, w in zip(found, targets, weights)],
-        "_s string, _source_words long, _target double, knots array<struct<before:double,time:double,density:double,slope:double>>",
-    )
+    found = ranked(ranges.groupBy("source").agg(F.sum("words").alias("words")), F.col("source").isNull(), F.col("source"))
+    found = found.withColumn("weight", weight_of(F.col("rank")).cast("int"))
+    target = F.least(F.col("words") * F.lit(float(max_epochs)), F.col("weight") * F.lit(words_per_weight(found, max_epochs)))
+    curves = F.create_map(*(x for weight, schedule in schedules.items() for x in (F.lit(weight), F.array(*(
+        F.struct(*(F.lit(float(v)).alias(k) for k, v in zip(("before", "time", "density", "slope"), knot))) for knot in _knots(schedule))))))
+    sources = stored(found.select(
+        F.col("source").alias("_s"), F.col("words").alias("_source_words"), target.alias("_target"), F.element_at(curves, F.col("weight")).alias("knots")), "mix-targets")
     before = F.sum("words").over(Window.partitionBy("source").orderBy("_range")) - F.col("words")  # RANGES rows a source
-    places = ranges.withColumn("_before", before).join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_s"))).select(
-        "_s", F.col("_range").alias("_r"), "_before", F.col("words").alias("_range_words"), F.col("n").alias("_n"), "_source_words", "_target", "knots")
-    if ranges.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
+    # Stored tables have a known size, by which Spark chooses the joins.
+    places = stored(ranges.select(
+        F.col("source").alias("_p"), F.col("_range").alias("_r"), before.alias("_before"), F.col("words").alias("_range_words"), F.col("n").alias("_n")), "mix-places")
     middle = F.col("_before") + F.when(F.col("_n") == 1, F.col("_words") / 2).otherwise(F.col("_range_words") * F.col("_part"))
     rounds = F.when(F.col("_source_words") > 0, F.ceil((F.col("_target") - F.col("_middle")) / F.col("_source_words"))).otherwise(0)
     copies = F.least(F.lit(max_epochs), F.greatest(F.lit(0), rounds)).cast("int")
     times = F.transform(
         F.slice(F.array(*(F.lit(i) for i in range(max_epochs))), F.lit(1), copies),
         lambda i: _time((i * F.col("_source_words") + F.col("_middle")) / F.col("_target")))
-    joined = sized.join(places, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_range") == F.col("_r")))
+    joined = sized.join(places, F.col("source").eqNullSafe(F.col("_p")) & (F.col("_range") == F.col("_r"))).join(sources, F.col("source").eqNullSafe(F.col("_s")))
     return joined.withColumn("_middle", middle).withColumn("_times", times).select("doc", "_words", "_source_words", "_target", "_times")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents in training order; one that is due again later comes again."""
+    """The documents in training order; one that is due again later comes again. Ties are in the order of doc_id, then of a hash of the text."""
     due = plan_mix(docs).select("doc", F.explode("_times").alias("_time"))
-    return due.orderBy("_time").select("doc.*")
+    return due.orderBy("_time", "doc.doc_id", F.xxhash64("doc.text")).select("doc.*")
 
 
 def document_mix(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, source_size, target, taken, times) of every document."""
-    plan = plan_mix(docs.select("doc_id", "text", "source"))
+    """(doc_id, size, source_size, target, taken, times) of every document, in the order in which training first takes them."""
+    plan = plan_mix(docs.select("doc_id", "text", "source")).orderBy(F.asc_nulls_last(F.get("_times", F.lit(0))), "doc.doc_id")
     return plan.select(
         "doc.doc_id", F.col("_words").alias("size"), F.col("_source_words").alias("source_size"), F.col("_target").alias("target"),
         (F.size("_times") * F.col("_words")).cast("long").alias("taken"), F.col("_times").alias("times"))

@@ -117,10 +117,19 @@ def shard_records(sized: DataFrame, slot_map: DataFrame) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = SHARDS, map_dir: str | None = None) -> DataFrame:
-    """The ``documents`` table in shards of nearly equal bytes; stores the slot map it uses."""
+    """The ``documents`` table in shards of nearly equal bytes; stores the slot map it uses.
+
+    A map that ``map_dir`` already holds is edited for the present sizes and number of shards.
+    """
     sized = with_slots(spark.read.parquet(f"{root}/documents.parquet"))
     map_dir = map_dir or f"{output_dir(spark, None, 'corpus', 'slot-map')}-{new_attempt_id()}"
-    save_map(spark, balanced_map(slot_sizes(sized), shards), map_dir)
+    sizes = slot_sizes(sized)
+    if committed_path(spark, map_dir) is None:
+        assigned = balanced_map(sizes, shards)
+    else:
+        current = {r["virtual_slot"]: r["shard"] for r in load_map(spark, map_dir).collect()}  # one row per slot
+        assigned = rebalanced_map([current[s] for s in range(len(sizes))], sizes, shards)
+    save_map(spark, assigned, map_dir)
     placed = shard_records(sized, load_map(spark, map_dir))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -60,6 +61,7 @@ class PieceCounter(dict):
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN
         pieces = [piece for piece, _ in vocabulary]
+        self.longest = max(map(len, pieces))
         breaks = "" if any("\n" in piece for piece in pieces) else "\n"
         crossed = any(MARK in piece.lstrip(MARK) for piece in pieces)
         self.words = re.compile("(?s:.+)" if crossed else f"{MARK}+[^{MARK}{breaks}]*|[^{MARK}{breaks}]+" + "|\n" * bool(breaks))
@@ -73,20 +75,21 @@ class PieceCounter(dict):
         return n
 
     def pieces(self, text: str) -> int:
-        """Tokens of the best segmentation of ``text``."""
-        ending: list[list[tuple[int, float]]] = [[] for _ in range(len(text) + 1)]
-        for last, piece in self.automaton.iter(text):  # the longest piece that ends here comes first
-            ending[last + 1].append(piece)
-        best, count = [0.0], [0]
-        for end in range(1, len(text) + 1):
+        """Tokens of the best segmentation of ``text``; only as many places are kept as the longest piece has characters."""
+        best, count = deque([0.0], self.longest), deque([0], self.longest)
+        matches = self.automaton.iter(text)
+        last, piece = next(matches, (-1, None))  # the longest piece that ends at a place comes first
+        for end in range(len(text)):
             top, n, single = -math.inf, 0, False
-            for size, score in ending[end]:
-                total = best[end - size] + score
+            while last == end:
+                size, score = piece
+                total = best[-size] + score
                 if total > top:
-                    top, n = total, count[end - size] + 1
+                    top, n = total, count[-size] + 1
                 single |= size == 1
-            if not single and best[end - 1] + self.unknown > top:
-                top, n = best[end - 1] + self.unknown, count[end - 1] + len(text[end - 1].encode())
+                last, piece = next(matches, (-1, None))
+            if not single and best[-1] + self.unknown > top:
+                top, n = best[-1] + self.unknown, count[-1] + len(text[end].encode())
             best.append(top)
             count.append(n)
         return count[-1]

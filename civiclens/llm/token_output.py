@@ -284,7 +284,8 @@ def encode_in_stored_order(docs: DataFrame) -> DataFrame:
     That order is known of tables read straight from Parquet files; others are encoded by doc_id.
     """
     row = F.lpad(F.col("_metadata.row_index").cast("string"), 12, "0")
-    position = F.concat_ws(":", "_metadata.file_name", row)
+    part = F.lpad(F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1), 12, "0")  # numbers of more digits aren't padded in names
+    position = F.concat_ws(":", part, "_metadata.file_name", row)
     try:
         docs.select(position)
     except AnalysisException:

@@ -8,15 +8,35 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from civiclens.llm.mixing import document_mix, mixed_documents, plan_mix, source_mix, target_words
+from civiclens.llm.mixing import document_mix, mixed_documents, plan_mix, ranked, source_mix, words_per_weight
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def test_targets_share_all_words_up_to_the_limit():
-    assert target_words([10, 10, 10], [1, 2, 3]) == pytest.approx([5, 10, 15])
-    assert target_words([100, 1, 0], [1, 2, 3]) == pytest.approx([98, 3, 0])
-    assert target_words([], []) == []
+def target_words(sizes: list[int], weights: list[int]) -> list[float]:
+    """Share all words by weight; fix the sources that are over their limit and share the rest again."""
+    fixed: dict[int, float] = {i: 0.0 for i, size in enumerate(sizes) if not size}
+    while True:
+        rest, open_ = sum(sizes) - sum(fixed.values()), [i for i in range(len(sizes)) if i not in fixed]
+        due = {i: rest * weights[i] / sum(weights[j] for j in open_) for i in open_}
+        over = {i: 3.0 * sizes[i] for i in open_ if due[i] > 3 * sizes[i]}
+        if not over:
+            return [(fixed | due)[i] for i in range(len(sizes))]
+        fixed |= over
+
+
+@pytest.mark.parametrize("sizes", [[10, 10, 10], [100, 1, 0], [50, 3, 40, 9], [5, 1, 1, 400, 2, 30], [], [0]])
+def test_all_words_are_shared_up_to_the_limit(spark, sizes):
+    weights = [i % 3 + 1 for i in range(len(sizes))]
+    unit = words_per_weight(spark.createDataFrame([*zip(sizes, weights)], "words long, weight int"))
+    assert [min(3 * s, unit * w) for s, w in zip(sizes, weights)] == pytest.approx(target_words(sizes, weights))
+
+
+def test_ranks_across_tasks(spark):
+    names = [f"s{i}" for i in range(500)] + [None]
+    found = ranked(spark.createDataFrame([(n,) for n in names], "source string").repartition(7), F.col("source").isNull(), F.col("source"))
+    assert [r.source for r in sorted(found.collect(), key=lambda r: r["rank"])] == [*sorted(names[:-1]), None]
+    assert sorted(r["rank"] for r in found.collect()) == list(range(501))
 
 
 def test_odd_rows(odd_docs, odd_rows, no_docs):

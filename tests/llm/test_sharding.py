@@ -50,6 +50,14 @@ def test_growing_moves_slots_into_the_new_shard_alone():
     assert max(loads) - min(loads) <= 0.02 * sum(sizes) / 25
 
 
+def test_a_stored_map_is_edited_for_one_more_shard(spark, data_dir, scratch_dir):
+    shards = lambda n: {r.doc_id: r.shard for r in document_shards(spark, str(data_dir / "sf0.1"), n, f"{scratch_dir}/map").collect()}
+    before, same, after = shards(24), shards(24), shards(25)
+    assert same == before
+    moved = [d for d in before if before[d] != after[d]]
+    assert set(after.values()) == set(range(25)) and len(moved) < 2 * len(before) / 25
+
+
 def test_maps_are_stored_in_versions(spark, scratch_dir):
     save_map(spark, [0, 1, 0], scratch_dir)
     old = load_map(spark, scratch_dir)
