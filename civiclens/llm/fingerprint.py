@@ -102,6 +102,11 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(both == 0, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(2 * _dot(a, b), both))))
 
 
+def with_print(docs: DataFrame, text: str = "text", out: str = "print") -> DataFrame:
+    """``docs`` with the fingerprint of a text. Its hashes are a column of their own, so they are made once for all lanes."""
+    return docs.withColumn("_hashes", passage_hashes(F.col(text))).withColumn(out, multiset_hash(F.col("_hashes"))).drop("_hashes")
+
+
 def with_next(docs: DataFrame, ranges_per_partition: int = 4) -> DataFrame:
     """(doc_id, text, print, next): each text with its fingerprint, and both of the next document by descending doc_id; after the last comes the first.
 
@@ -110,7 +115,7 @@ def with_next(docs: DataFrame, ranges_per_partition: int = 4) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    printed = multiset_hash(passage_hashes(F.col("text")))  # once, before rows are dealt
+    docs = with_print(docs)  # once, before rows are dealt
     ranges = ranges_per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 100 * ranges).alias("c")).first()["c"]
     cuts = sorted(set(cuts or []))
@@ -121,7 +126,7 @@ def with_next(docs: DataFrame, ranges_per_partition: int = 4) -> DataFrame:
     dealt = docs.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(below))
     tops = dealt.groupBy("range").agg(F.max("doc_id").alias("doc_id")).orderBy(F.desc("range")).collect()  # one row per range
     if not tops:
-        return docs.withColumn("print", printed).withColumn("next", F.struct("text", "print"))
+        return docs.withColumn("next", F.struct("text", "print"))
     before = {row["range"]: above["range"] for above, row in zip([tops[-1], *tops], tops)}
     firsts = {row["doc_id"]: before[row["range"]] for row in tops}
     borrowed_range = F.element_at(F.create_map(*(F.lit(x) for i, r in firsts.items() if i is not None for x in (i, r))), F.col("doc_id")) if any(i is not None for i in firsts) else F.lit(None)
@@ -130,7 +135,7 @@ def with_next(docs: DataFrame, ranges_per_partition: int = 4) -> DataFrame:
     copies = F.array_compact(F.array(
         F.struct(F.col("range"), F.lit(0).alias("borrowed")),
         F.when(borrowed_range.isNotNull(), F.struct(borrowed_range.alias("range"), F.lit(1).alias("borrowed")))))
-    rows = dealt.withColumn("print", printed).select("doc_id", "text", "print", F.inline(copies))
+    rows = dealt.select("doc_id", "text", "print", F.inline(copies))
     order = Window.partitionBy("range").orderBy("borrowed", F.desc_nulls_last("doc_id"), "text")
     return rows.withColumn("next", F.lead(F.struct("text", "print")).over(order)).where("borrowed = 0").drop("range", "borrowed")
 
@@ -141,8 +146,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     cut = F.floor(n / 3).cast("int")
     edited = with_next(docs).select(
         "doc_id", n.cast("long").alias("n_chars"), "print", F.col("next.print").alias("next_print"), F.concat(F.left("text", n - cut), F.left("next.text", cut)).alias("edited"))
-    prints = edited.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "print", multiset_hash(passage_hashes(F.col("edited"))).alias("edited_print"), "next_print")
+    prints = with_print(edited, "edited", "edited_print").withColumn("edited_sha256", F.sha2("edited", 256))
     centred = prints.select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("print")).alias("fingerprint"), as_text(F.col("edited_print")).alias("edited_fingerprint"),
         *(_centred(F.col(c)).alias(c) for c in ("print", "edited_print", "next_print")))

@@ -26,6 +26,7 @@ from civiclens.llm.storage import stored
 
 MAX_EPOCHS = 3
 RANGES = 4096  # hash ranges per source
+BROADCAST_ROWS = 1_000_000  # of about 60 bytes; a longer table of places is joined by a shuffle
 ROW_BITS = 33  # monotonically_increasing_id: task above, row below
 Schedule = Sequence[tuple[float, float]]  # (time, density), linear in between
 
@@ -106,9 +107,10 @@ def plan_mix(
     sources = stored(found.select(
         F.col("source").alias("_s"), F.col("words").alias("_source_words"), target.alias("_target"), F.element_at(curves, F.col("weight")).alias("knots")), "mix-targets")
     before = F.sum("words").over(Window.partitionBy("source").orderBy("_range")) - F.col("words")  # RANGES rows a source
-    # Stored tables have a known size, by which Spark chooses the joins.
     places = stored(ranges.select(
         F.col("source").alias("_p"), F.col("_range").alias("_r"), before.alias("_before"), F.col("words").alias("_range_words"), F.col("n").alias("_n")), "mix-places")
+    if places.count() <= BROADCAST_ROWS:
+        places = F.broadcast(places)
     middle = F.col("_before") + F.when(F.col("_n") == 1, F.col("_words") / 2).otherwise(F.col("_range_words") * F.col("_part"))
     rounds = F.when(F.col("_source_words") > 0, F.ceil((F.col("_target") - F.col("_middle")) / F.col("_source_words"))).otherwise(0)
     copies = F.least(F.lit(max_epochs), F.greatest(F.lit(0), rounds)).cast("int")

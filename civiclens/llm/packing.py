@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens.llm.storage import stored, text_slices
-from civiclens.llm.token_output import SLICE_CHARS, default_tokenizer_file, id_type, word_ids
+from civiclens.llm.token_output import default_tokenizer_file, id_type, word_ids
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_TOKENS = 1 << 20
+SLICE_CHARS = 16_000_000  # a word is looked up once in each slice
 FULL_ENOUGH = 127 / 128  # sequences filled to this share aren't packed again
 REPACKED = 1 / 4  # at most this share of a group's sequences, the least filled, so that every round is smaller
 PLACES = "piece_id long, length int, sequence_id long, offset int, open boolean"
