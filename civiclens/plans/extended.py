@@ -863,3 +863,32 @@ def disorder_leads_crime(
         (F.col("d") - F.col("_p.d")).alias("x"), (F.col("_n.c") - F.col("c")).alias("y")
     )
     return linear_fit(pairs, "x", "y", nulls="pairwise", corr_places=2)
+
+
+def outlet_opening_crime_effect(
+    spark: SparkSession, root: str, years: Sequence[int] = ALL_YEARS, around: int = 12, keywords: Sequence[str] = REGULATED_KEYWORDS
+) -> DataFrame:
+    """Crime in the months before and after a liquor, alcohol or cannabis business opens, beside what its community would see by following the city.
+
+    The expected count of a community and month is the community's total times the month's share of all crime.
+    Openings are counted per community and month before they are paired with the months around them.
+    """
+    first, last = min(years) * 12, max(years) * 12 + 11
+    rows = crime_rows(spark, root, ["community", "group_category", "crime_year", "crime_month", "crime_count"]).where(
+        (F.col("group_category") == "crime") & F.col("community").isNotNull() & F.col("crime_year").isin(list(years)) & F.col("crime_month").between(1, 12))
+    monthly = checkpointed(rows.groupBy("community", (F.col("crime_year") * 12 + F.col("crime_month") - 1).alias("m")).agg(
+        F.coalesce(F.sum("crime_count"), F.lit(0)).alias("crimes")))
+    totals = monthly.groupBy("community").agg(F.sum("crimes").alias("community_total"))
+    city = monthly.groupBy("m").agg(F.sum("crimes").alias("n"))
+    shares = city.crossJoin(F.broadcast(monthly.agg(F.sum("crimes").alias("all")))).select("m", F.try_divide("n", "all").alias("share"))  # one row
+    opened = read_raw(spark, root, "business_licenses").where(F.col("community").isNotNull() & contains_any("license_types", keywords)).groupBy(
+        norm_name("community").alias("community"), (F.year("first_issued") * 12 + F.month("first_issued") - 1).alias("opened")).agg(F.count(F.lit(1)).alias("n"))
+    offsets = F.explode(F.sequence(F.lit(-around), F.lit(around)))
+    pairs = opened.select("*", offsets.alias("months_after")).withColumn("m", F.col("opened") + F.col("months_after")).where(F.col("m").between(first, last))
+    sums = pairs.join(monthly, ["community", "m"], "left").join(totals, "community", "left").join(shares, "m", "left").groupBy("months_after").agg(
+        F.sum("n").alias("openings"), F.sum(F.col("n") * F.col("crimes")).alias("crime_count"),
+        F.sum(F.col("n") * F.col("community_total") * F.col("share")).alias("expected_count"))
+    every = spark.range(1).select(offsets.alias("months_after"))
+    return every.join(sums, "months_after", "left").select(
+        "months_after", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("openings", "crime_count")], F.coalesce("expected_count", F.lit(0.0)).alias("expected_count"),
+    ).withColumn("ratio", safe_div(F.col("crime_count").cast("double"), F.col("expected_count")))

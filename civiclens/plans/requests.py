@@ -1,4 +1,4 @@
-"""Jobs over single service requests: repeats, histories, time to close and its prediction.
+"""Jobs over single service requests: repeats, histories, time to close, hot spots and forecasts.
 
 Same conventions as ``civiclens.plans.analyses``: ``(spark, root)`` plus parameters in, a DataFrame out.
 """
@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civiclens.functions.expressions import hours_between, norm_name
+from civiclens.functions.expressions import hours_between, norm_name, utc_month, utc_year
 from civiclens.operators.proximity import close_groups
 from civiclens.plans.inputs import latest_requests
 from civiclens.sources.raw import read_raw
-from civiclens.sources.sinks import output_dir, read_committed, write_and_read
+from civiclens.sources.sinks import checkpointed, output_dir, read_committed, write_and_read
 
 HOUR_MICROS = 3_600_000_000
 # What is known of a request when it is made, from the coarsest to the finest group that a prediction may use.
@@ -131,3 +131,62 @@ def resolution_time_prediction(spark: SparkSession, root: str, cut_off: str = CU
     train_resolution_model(req.where((F.col("closed_at") < at) & F.col("hours").isNotNull()), model_dir)
     return predict_resolution(req.where(F.col("requested_at") >= at), model_dir).select(
         "request_id", "service_name", F.col("hours").alias("actual_hours"), "predicted_hours")
+
+
+def request_hot_spots(spark: SparkSession, root: str, cell: float = 0.01, least_z: float = 1.96) -> DataFrame:
+    """Map cells of ``cell`` degrees in and around which a service is requested significantly often (Getis-Ord Gi*).
+
+    Requests are reduced to counts per service and cell, and each count is added to its eight neighbours.
+    Cells whose surroundings have no request of the service can't be hot, so services and cells are never crossed.
+    """
+    req = latest_requests(spark, root, ["service_name", "latitude", "longitude"])
+    located = req.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    scale, place = round(1 / cell), ["cell_lat", "cell_lon"]
+    counts = checkpointed(located.groupBy(
+        "service_name", F.floor(F.col("latitude") * scale).alias("cell_lat"), F.floor(F.col("longitude") * scale).alias("cell_lon")
+    ).agg(F.count(F.lit(1)).alias("x")))
+    around = F.inline(F.array(*[
+        F.struct((F.col("cell_lat") + i).alias("cell_lat"), (F.col("cell_lon") + j).alias("cell_lon"), F.lit(i == j == 0).alias("own"))
+        for i in (-1, 0, 1) for j in (-1, 0, 1)]))
+    weights = counts.select(*place).distinct().select(around).groupBy(*place).agg(F.count(F.lit(1)).alias("w"), F.max("own").alias("used")).where("used")
+    sums = counts.select("service_name", "x", around).groupBy("service_name", *place).agg(
+        F.sum("x").alias("total"), F.sum(F.when(F.col("own"), F.col("x")).otherwise(0)).alias("requests"))
+    x = F.col("x").cast("decimal(12,0)")
+    services = counts.groupBy("service_name").agg(F.sum("x").alias("s"), F.sum(x * x).cast("decimal(26,0)").alias("q"))
+    n = F.broadcast(counts.agg(F.count_distinct(*place).alias("n")))  # one row
+    rows = sums.join(weights, place).join(services, "service_name").crossJoin(n)
+    # With mean s/n and variance (n q - s^2)/n^2, both sides of the statistic are multiplied by n.
+    whole = lambda c: F.col(c).cast("decimal(12,0)")
+    above = (whole("n") * F.col("total") - whole("w") * F.col("s")).cast("double")
+    spread = (whole("n") * F.col("q") - F.col("s").cast("decimal(18,0)") * F.col("s")).cast("double")
+    share = F.try_divide((F.col("w") * (F.col("n") - F.col("w"))).cast("double"), F.col("n") - 1)
+    return rows.withColumn("z_score", F.try_divide(above, F.sqrt(spread * share))).where(F.col("z_score") > least_z).select(
+        "service_name", *place, "requests", "z_score")
+
+
+def request_demand_forecast(spark: SparkSession, root: str, year: int = 2019, history: int = 7, trials: int = 3) -> DataFrame:
+    """Requests that each service will receive in every month of ``year``, from the ``history`` years before.
+
+    Each service is forecast by the plain rule that would have served it best in the last ``trials`` of these years:
+    the mean month of all earlier years or of the last one, the same month of last year or of all earlier years, or a mean of two.
+    """
+    made = latest_requests(spark, root, ["service_name", "requested_at"]).groupBy(
+        "service_name", utc_year("requested_at").alias("y"), utc_month("requested_at").alias("m")).agg(F.count(F.lit(1)).alias("made"))
+    made = checkpointed(made.where(F.col("y") <= year))
+    months = F.inline(F.array(*[F.struct(F.lit(y).alias("y"), F.lit(m).alias("m")) for y in range(year - history, year + 1) for m in range(1, 13)]))
+    grid = made.where(F.col("y") < year).select("service_name").distinct().select("service_name", months)
+    counts = grid.join(made, ["service_name", "y", "m"], "left").withColumn("made", F.coalesce("made", F.lit(0)))
+
+    service = Window.partitionBy("service_name")
+    by_year, by_month = service.orderBy("y"), Window.partitionBy("service_name", "m").orderBy("y")
+    mean = lambda window, first: F.avg("made").over(window.rangeBetween(first, -1))
+    known = counts.select(
+        "*", mean(by_year, Window.unboundedPreceding).alias("level"), mean(by_year, -1).alias("last_level"),
+        mean(by_month, Window.unboundedPreceding).alias("season"), mean(by_month, -1).alias("last_season"))
+    rules = [F.col("level"), F.col("last_level"), F.col("season"), F.col("last_season"),
+             (F.col("season") + F.col("last_season")) / 2, (F.col("level") + F.col("last_level")) / 2, (F.col("season") + F.col("last_level")) / 2]
+    tried = F.col("y").between(year - trials, year - 1)
+    error = lambda rule: F.sum(F.when(tried, F.abs(F.col("made") - rule))).over(service)
+    best = F.array_min(F.array(*[F.struct(error(rule).alias("error"), F.lit(i).alias("i"), rule.alias("value")) for i, rule in enumerate(rules)]))
+    return known.withColumn("best", best).where(F.col("y") == year).select(
+        "service_name", F.make_date("y", "m", F.lit(1)).alias("month"), F.col("made").alias("actual_requests"), F.col("best.value").alias("predicted_requests"))

@@ -8,6 +8,7 @@ pushes filters into the scan.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -64,9 +65,28 @@ def files_version(spark: SparkSession, root: str | Catalogue, names: Iterable[st
     return f"{row['n']}-{int(row['h'] or 0) % (1 << 64):016x}"
 
 
+def quoted_name(*parts: str) -> str:
+    """A qualified name with every part in back-quotes."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+def publish_catalogue(spark: SparkSession, root: str | Catalogue, schema_name: str | None = None) -> str:
+    """Register the raw tables of ``root`` as external tables of one schema and return its name.
+
+    Nothing is copied.  By default each folder has a schema of its own, named by a number that belongs to its path.
+    Tables that are there already are kept, and their lists of files are read afresh.
+    """
+    schema_name = schema_name or str(zlib.crc32(catalogue_root(root).encode()))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(schema_name)}")
+    for name, schema in RAW_SCHEMAS.items():
+        table = quoted_name(schema_name, name)
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, table_path(root, name), "parquet", schema)
+    return schema_name
+
+
 def read_qualified(spark: SparkSession, schema_name: str, table: str) -> DataFrame:
     """Read a catalogue table through a schema-qualified, back-quoted name."""
-    def q(part: str) -> str:
-        return "`" + part.replace("`", "``") + "`"
-
-    return spark.table(f"{q(schema_name)}.{q(table)}")
+    return spark.table(quoted_name(schema_name, table))

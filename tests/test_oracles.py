@@ -92,6 +92,8 @@ QUERIES = {
     "community_density": X.community_density,
     "request_history_periods": R.request_history_periods,
     "request_closure_survival": R.request_closure_survival,
+    "request_hot_spots": R.request_hot_spots,
+    "outlet_opening_crime_effect": X.outlet_opening_crime_effect,
 }
 
 ORACLES = oracle_queries()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from civiclens.operators.proximity import EARTH_RADIUS_M, close_groups
 from civiclens.plans.requests import (
-    duplicate_request_groups, predict_resolution, request_closure_survival, request_history_periods, requests_at, resolution_time_prediction,
-    train_resolution_model,
+    duplicate_request_groups, predict_resolution, request_closure_survival, request_demand_forecast, request_history_periods, requests_at,
+    resolution_time_prediction, train_resolution_model,
 )
 from civiclens.sources.schemas import RAW_SCHEMAS
 
@@ -132,3 +132,34 @@ def test_predictions_of_unseen_values_and_without_training(spark, scratch_dir):
     assert got == {("a", "x"): 10, ("a", None): 50, ("a", "new"): 10, ("b", "x"): 2, (None, None): 10}
     train_resolution_model(spark.createDataFrame([], schema), f"{scratch_dir}/none")
     assert {r.predicted_hours for r in predict_resolution(new, f"{scratch_dir}/none").collect()} == {None}
+
+
+@pytest.mark.parametrize("catalogue", ["sf0.01", "sf0.1"])
+def test_demand_forecast_keeps_up_with_plain_forecasts(spark, data_dir, catalogue):
+    root = str(data_dir / catalogue)
+    got = request_demand_forecast(spark, root).toPandas()
+    latest = spark.read.parquet(f"{root}/service_requests.parquet").groupBy("request_id").agg(F.max_by(F.struct("service_name", "requested_at"), "updated_at").alias("v"))
+    made = latest.select("v.service_name", F.date_format("v.requested_at", "yyyy-MM").alias("month")).groupBy("service_name", "month").count().toPandas()
+    n = {(r.service_name, r.month): r["count"] for _, r in made.iterrows()}
+    years = range(2012, 2019)
+    names = {s for s, month in n if month < "2019"}
+    assert len(got) == 12 * len(names) and set(got.service_name) == names
+    error = mean_error = last_error = 0.0
+    for r in got.itertuples():
+        actual = n.get((r.service_name, f"2019-{r.month.month:02}"), 0)
+        assert r.actual_requests == actual and r.predicted_requests >= 0
+        mean = sum(n.get((r.service_name, f"{y}-{m:02}"), 0) for y in years for m in range(1, 13)) / 84
+        error += abs(actual - r.predicted_requests)
+        mean_error += abs(actual - mean)
+        last_error += abs(actual - n.get((r.service_name, f"2018-{r.month.month:02}"), 0))
+    assert error <= 1.05 * min(mean_error, last_error), (error, mean_error, last_error)
+
+
+def test_demand_forecast_reads_earlier_requests_only(spark, scratch_dir):
+    def table(folder: str, later: int) -> str:
+        at = [datetime(2018, 1 + i % 12, 5, tzinfo=timezone.utc) for i in range(30)] + [datetime(2019, 3, 1, tzinfo=timezone.utc)] * later
+        return _requests(spark, f"{scratch_dir}/{folder}", [{"request_id": i, "service_name": "s", "requested_at": t, "updated_at": t} for i, t in enumerate(at)])
+
+    few, many = ({r.month.month: r for r in request_demand_forecast(spark, table(f, n)).collect()} for f, n in (("few", 0), ("many", 50)))
+    assert [few[m].predicted_requests for m in range(1, 13)] == [many[m].predicted_requests for m in range(1, 13)]
+    assert (few[3].actual_requests, many[3].actual_requests, many[4].actual_requests) == (0, 50, 0)
