@@ -29,6 +29,7 @@ Q = 8  # one 64-bit integer
 MAX_EDITS = 0.08  # of an item's characters
 INDEX_BYTES = 8_000_000
 STEP = 1 << 20  # characters of a long text that are searched at once
+POSTINGS = 2_000_000  # shared q-grams that are counted at once
 TABLE_BITS = 22
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -89,17 +90,38 @@ class ItemIndex:
             self._search(text[start:start + STEP + overlap], found)
         return found
 
+    def _bands(self, at: np.ndarray, first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bands of items and diagonals with their numbers of shared q-grams; place ``at[i]`` of the text has ``n[i]`` postings."""
+        ends, parts = np.cumsum(n), []
+        cuts = np.searchsorted(ends, np.arange(POSTINGS, ends[-1], POSTINGS)).tolist()
+        for a, b in zip([0, *cuts], [*cuts, len(at)]):
+            own = n[a:b]
+            posting = np.repeat(first[a:b] - np.cumsum(own) + own, own) + np.arange(own.sum())
+            item = self.item[posting]
+            diagonal = np.repeat(at[a:b], own) - self.place[posting] + self.longest
+            parts.append(np.unique((item << 32) | (diagonal >> self.shift[item]), return_counts=True))
+        if len(parts) == 1:
+            return parts[0]
+        bands, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        return bands, np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
+
     def _search(self, text: bytes, found: dict[int, int]) -> None:
         keys = grams(text)
         at = np.flatnonzero(self.table[slots(keys)])
-        if not len(at):
-            return
         first, last = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
-        n = last - first
-        posting = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        item = self.item[posting]
-        diagonal = np.repeat(at, n) - self.place[posting] + self.longest
-        bands, counts = np.unique((item << 32) | (diagonal >> self.shift[item]), return_counts=True)
+        if (last - first).sum() > POSTINGS:  # repetitive text
+            wanted = np.array([found.get(k) != 0 for k in range(len(self.items))])  # the others can't be found any better
+            before = np.append(0, np.cumsum(wanted[self.item]))
+            needed = before[last] > before[first]
+            at, first, last = at[needed], first[needed], last[needed]
+            overlap, middle = 2 * self.longest + Q, len(text) // 2
+            if (last - first).sum() > POSTINGS and middle > 2 * overlap:
+                self._search(text[:middle + overlap], found)
+                self._search(text[middle:], found)
+                return
+        if not (last - first).any():
+            return
+        bands, counts = self._bands(at, first, last - first)
         both = counts.copy()
         both[:-1] += np.where(bands[1:] == bands[:-1] + 1, counts[1:], 0)  # a band and the next overlap
         for band in bands[both >= self.bound[bands >> 32]]:

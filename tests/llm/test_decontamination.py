@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+from civiclens.llm import decontamination
 from civiclens.llm.decontamination import MAX_EDITS, Q, STEP, ItemIndex, benchmark_leaks, find_leaks, keep_clean, normalise
 
 
@@ -68,3 +70,26 @@ def test_every_item_held_by_the_sample_table_is_found(spark, sample, sample_rows
     items = [(r.item_id, normalise(r.text)) for r in spark.read.parquet(f"{sample}/benchmark.parquet").collect()]
     want = {(d, i) for d, text, _ in sample_rows for i, item in items if len(item) >= Q and item in normalise(text)}
     assert want and want <= {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, sample).collect()}
+
+
+def test_counting_in_pieces_changes_nothing(monkeypatch):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("ab") for _ in range(rng.randrange(1, 4)))
+    items = [(i, normalise(" ".join(word() for _ in range(rng.randrange(10, 30))))) for i in range(12)] + [(12, b"ab " * 20 + b"ab")]
+    index = ItemIndex(items, MAX_EDITS)
+    texts = [normalise(" ".join(word() for _ in range(400)) + " " + edited(rng.choice(items)[1].decode(), rng.randrange(5), rng) + " ab" * rng.randrange(60)) for _ in range(30)]
+    whole = [index.search(t) for t in texts]
+    monkeypatch.setattr(decontamination, "POSTINGS", 50)
+    assert [index.search(t) for t in texts] == whole and sum(map(len, whole)) > 30
+
+
+def test_long_repetitive_text_is_searched_in_bounded_memory():
+    items = [(0, normalise("tick tock " * 40))]
+    text = normalise("tick tock " * 2_000_000)
+    index = ItemIndex(items, MAX_EDITS)
+    tracemalloc.start()
+    try:
+        assert index.search(text) == {0: 0}
+        assert tracemalloc.get_traced_memory()[1] < 500_000_000
+    finally:
+        tracemalloc.stop()
