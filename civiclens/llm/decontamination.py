@@ -55,13 +55,12 @@ def alignment(item: bytes, region: bytes, low: int, high: int) -> int:
     padded[-min(low, 0):-min(low, 0) + len(region)] = np.frombuffer(region, np.uint8)  # 0 matches nothing
     padded = padded[max(low, 0):]
     offsets = np.arange(width)
-    row = np.zeros(width, np.int64)
+    row = -offsets  # edits less the diagonal's place, so that an insertion costs nothing
     for i in range(len(a)):
         changed = row + (padded[i:i + width] != a[i])
-        dropped = np.append(row[1:], len(a) + 1) + 1
-        row = np.minimum(changed, dropped)
-        row = np.minimum.accumulate(row - offsets) + offsets
-    return int(row.min())
+        np.minimum(changed[:-1], row[1:] + 2, out=changed[:-1])  # a deletion
+        row = np.minimum.accumulate(changed)
+    return int((row + offsets).min())
 
 
 class ItemIndex:
@@ -108,6 +107,8 @@ class ItemIndex:
     def _search(self, text: bytes, found: dict[int, int]) -> None:
         keys = grams(text)
         at = np.flatnonzero(self.table[slots(keys)])
+        if not len(at):
+            return
         first, last = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
         if (last - first).sum() > POSTINGS:  # repetitive text
             wanted = np.array([found.get(k) != 0 for k in range(len(self.items))])  # the others can't be found any better
