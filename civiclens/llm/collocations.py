@@ -196,7 +196,7 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP, route_
 
     ``a`` counts the phrase, ``l`` and ``r`` its parts at the cut where they hold together least, ``n`` all words of the language.
     """
-    chunks = stored(coded_texts(docs), "phrase-chunks")
+    chunks = stored(coded_texts(docs), "phrase-chunks", rows_at_once=1)
     entries = chunks.select(F.explode(F.arrays_zip("langs", "words", "counts", "hashes")).alias("e")).select("e.*")
     words = entries.groupBy(F.col("langs").alias("lang"), F.col("words").alias("word")).agg(F.sum("counts").alias("f"), F.min("hashes").alias("hash"))
     words = stored(words, "phrase-words")

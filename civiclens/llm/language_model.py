@@ -221,7 +221,7 @@ def pair_filter(chunks: DataFrame, bits: int) -> DataFrame:
 def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score); scores are log10 probabilities."""
     spark = docs.sparkSession
-    chunks = stored(tokenized_chunks(docs), "word-chunks")
+    chunks = stored(tokenized_chunks(docs), "word-chunks", rows_at_once=1)
     total = chunks.agg(F.coalesce(F.sum("train_tokens"), F.lit(0))).first()[0]
     bits = max(0, total // SLICE_PAIRS).bit_length()
     counts = stored(word_counts(chunks, bits), "word-counts")

@@ -58,15 +58,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, out_dir: str | None = None, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder on shared storage and return the stored rows.
 
     The folder lies under ``out_dir``, by default in the session's shared checkpoint
     folder.  Reading the table back cuts the lineage, so later steps neither repeat the
     work nor depend on shuffle files of executors that may be gone.
+
+    Parquet gathers at least 100 rows before it looks at their size, reads them back together, and keeps the smallest and
+    largest values until a file ends.  For rows of megabytes ``rows_at_once`` sets how many a task holds in memory.
     """
     path = f"{output_dir(df.sparkSession, out_dir, 'intermediate', name)}-{new_attempt_id()}"
-    df.write.option("compression", "zstd").parquet(path)
+    options = {"parquet.block.row.count.limit": rows_at_once, "parquet.column.statistics.enabled": False} if rows_at_once else {}
+    df.write.options(compression="zstd", **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
