@@ -211,7 +211,7 @@ def _search_block(index: DataFrame, items: list[tuple[int | None, list[str]]], n
 
 def search(docs: DataFrame, items: DataFrame, top: int = TOP, block_terms: int = BLOCK_TERMS) -> DataFrame:
     """(item_id, rank, doc_id, score): the ``top`` documents of ``docs`` for each item of ``items`` (item_id, text)."""
-    index = stored(index_documents(docs), "search-index")
+    index = stored(index_documents(docs), "search-index", rows_at_once=1)
     total = index.select(
         F.aggregate("n_terms", F.lit(0).cast("long"), lambda a, n: a + n).alias("terms"), F.size(F.filter("n_terms", lambda n: n > 0)).alias("docs"),
     ).agg(F.sum("docs").alias("docs"), F.sum("terms").alias("terms")).first()

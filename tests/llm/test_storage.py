@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civiclens.llm.collocations import collocations
 from civiclens.llm.language_model import score_documents
+from civiclens.llm.lexical_search import search
 from civiclens.sources.sinks import output_dir
 
 
@@ -18,6 +19,7 @@ def chunk_files(spark, name: str) -> set[str]:
 
 
 @pytest.mark.parametrize("name, job", [
+    ("search-index", lambda docs: search(docs, docs.select(F.col("doc_id").alias("item_id"), "text"))),
     ("phrase-chunks", collocations),
     ("word-chunks", score_documents),
 ])
