@@ -33,9 +33,7 @@ def duplicate_request_groups(spark: SparkSession, root: str, metres: float = 250
     points = located.select(
         F.col("request_id").alias("id"), F.col("service_name").alias("key"), F.col("requested_at").alias("at"),
         F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    groups = close_groups(points, metres, days * 86_400)
-    at = points.select("id", "at")
-    return groups.join(at, "id").select(
+    return close_groups(points, metres, days * 86_400).select(
         F.col("id").alias("request_id"), F.col("first_id").alias("first_request_id"), "group_size",
         hours_between("first_at", "at").alias("hours_after_first"))
 

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from civiclens.operators.proximity import EARTH_RADIUS_M, close_groups
+from civiclens.operators.proximity import EARTH_RADIUS_M, cells_in_reach, close_groups
 from civiclens.plans.requests import (
     duplicate_request_groups, predict_resolution, request_closure_survival, request_demand_forecast, request_history_periods, requests_at,
     resolution_time_prediction, train_resolution_model,
@@ -66,6 +66,11 @@ def test_close_points_are_grouped_anywhere_on_the_globe(spark, seed):
     assert expected and got == expected
 
 
+def test_few_copies_of_a_place_are_compared(spark):
+    places = spark.range(5000).select((50 + F.rand(1)).alias("lat"), (-114 + F.rand(2)).alias("lon"), (F.col("id") % 500).alias("slice"))
+    assert places.agg(F.avg(F.size(cells_in_reach(250)))).first()[0] < 3
+
+
 def test_repeats_of_the_odd_catalogue(spark, data_dir):
     root = str(data_dir / "odd")
     rows = {(r.request_id, r.first_request_id, r.group_size): r.hours_after_first for r in duplicate_request_groups(spark, root).collect()}
