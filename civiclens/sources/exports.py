@@ -7,14 +7,16 @@ empty text.
 
 Files are read in blocks like any other text, however large they are.  A quoted line break cuts a record into
 several lines; whether a line continues a record follows from the number of quotes before it in the file.  That number
-is first summed per block, so each block is judged by itself, and only the lines of cut records are put together.
+is first summed per block, so each block is judged where it is read, and only the lines of cut records are shuffled and put together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,28 @@ from civiclens.sources.sinks import output_dir, stored, write_and_read
 FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
+def _with_earlier_quotes(lines: DataFrame) -> DataFrame:
+    """``lines`` (file, block, quotes, ...) as they are read, with the number of quotes ``earlier`` in their block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, total = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            file, block, quotes = batch.column("file").dictionary_encode(), batch.column("block").to_numpy(), batch.column("quotes").to_numpy()
+            new = np.append(True, (np.diff(file.indices.to_numpy()) != 0) | (np.diff(block) != 0))
+            earlier = np.cumsum(quotes, dtype=np.int64) - quotes
+            starts = np.flatnonzero(new)
+            offsets = -earlier[starts]
+            if place == (file[0].as_py(), block[0]):  # the block goes on from the batch before
+                offsets[0] += total
+            earlier += offsets[np.cumsum(new) - 1]
+            place, total = (file[-1].as_py(), block[-1]), earlier[-1] + quotes[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(earlier)], [*batch.schema.names, "earlier"])
+
+    return lines.mapInArrow(run, T.StructType([*lines.schema, T.StructField("earlier", T.LongType())]))
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """(file, block, at, record): every record of the text files in ``path``, line breaks in quotes kept.
 
@@ -38,22 +62,22 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # a row for each block
     blocks = lines.groupBy(*place).agg(F.sum("quotes").alias("n")).select(*place, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
-    inside = Window.partitionBy(*place).orderBy("at")
-    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
-    continues = (F.col("before") + F.sum("quotes").over(upto) - F.col("quotes")) % 2 == 1
-    judged = lines.join(blocks, place).select(*place, "at", "value", continues.alias("continues"))
-    judged = stored(judged.select(
-        "*", F.max(F.when(~F.col("continues"), F.col("at"))).over(upto).alias("start"),
-        (~F.col("continues") & F.coalesce(~F.lead("continues").over(inside), F.lit(False))).alias("whole")), "export-lines")
+    before = F.col("before") + F.col("earlier")
+    judged = _with_earlier_quotes(lines).join(F.broadcast(blocks), place).select(
+        *place, "at", "value", (before % 2 == 1).alias("continues"), ((before + F.col("quotes")) % 2 == 1).alias("goes_on"))
+    # Many small blocks would leave as many small files; no more are written than a shuffle would give.
+    judged = stored(judged.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))), "export-lines")
 
-    last = judged.groupBy(*place).agg(F.max("start").alias("last"))
+    upto = Window.partitionBy(*place).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    cut = judged.where("continues OR goes_on").withColumn("start", F.max(F.when(~F.col("continues"), F.col("at"))).over(upto))
+    last = cut.groupBy(*place).agg(F.max("start").alias("last"))
     begun = last.select(*place, F.last(F.when(F.col("last").isNotNull(), F.struct("block", "last")), ignorenulls=True).over(earlier).alias("begun"))
-    cut = judged.where("NOT whole").join(begun, place).select(
+    cut = cut.join(begun, place).select(
         "file", F.col("block").alias("own"), "at", "value",
         F.when(F.col("start").isNull(), F.col("begun.block")).otherwise(F.col("block")).alias("block"), F.coalesce("start", "begun.last").alias("start"))
     parts = F.transform(F.array_sort(F.collect_list(F.struct("own", "at", "value"))), lambda line: line["value"])
     joined = cut.groupBy("file", "block", F.col("start").alias("at")).agg(F.array_join(parts, "\n").alias("record"))
-    records = judged.where("whole").select("file", "block", "at", F.col("value").alias("record")).unionByName(joined)
+    records = judged.where("NOT continues AND NOT goes_on").select("file", "block", "at", F.col("value").alias("record")).unionByName(joined)
     record = F.when(F.endswith("record", F.lit("\r")), F.left("record", F.length("record") - 1)).otherwise(F.col("record"))
     return records.withColumn("record", record).where("record <> ''")
 
@@ -85,7 +109,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     ``bad_values`` lists (column, value) for each value that doesn't fit its column's type; it is NULL in the
     record, whose other values are kept.  A file whose header lacks a column raises an error; further columns are left out.
     """
-    records = stored(read_records(spark, path), "export-records")
+    records = read_records(spark, path)
     first = records.where("block = 0").groupBy("file").agg(F.min_by("record", "at").alias("header"), F.min("at").alias("header_at"))
     names = F.transform(_fields(F.ltrim(F.col("header"), F.lit("\ufeff"))), _text)
     headers = stored(first.select("file", "header_at", names.alias("names")), "export-headers")
@@ -109,13 +133,14 @@ def import_exports(
     """Load the exports ``<exports>/<name>`` into typed tables and report the values that don't fit.
 
     Returns the stored tables, each with a column ``bad_columns`` that names the columns of such values, and the
-    stored report (data_set, column, value, records).
+    stored report (data_set, column, value, records).  The tables on disk keep the values too, in ``bad_values``.
     """
     tables, reports = {}, []
     for name in names:
-        rows = stored(read_export(spark, f"{exports.rstrip('/')}/{name}", RAW_SCHEMAS[name]), f"import-{name}")
-        bad_columns = F.transform("bad_values", lambda b: b["column"]).alias("bad_columns")
-        tables[name] = write_and_read(rows.select(*RAW_SCHEMAS[name].fieldNames(), bad_columns), output_dir(spark, out_dir, "imported", name))
-        reports.append(rows.select(F.lit(name).alias("data_set"), F.inline("bad_values")))
+        rows = read_export(spark, f"{exports.rstrip('/')}/{name}", RAW_SCHEMAS[name])
+        bad_columns = F.transform("bad_values", lambda b: b["column"])
+        table = write_and_read(rows.withColumn("bad_columns", bad_columns), output_dir(spark, out_dir, "imported", name))
+        tables[name] = table.drop("bad_values")
+        reports.append(table.select(F.lit(name).alias("data_set"), F.inline("bad_values")))
     report = reduce(DataFrame.unionByName, reports).groupBy("data_set", "column", "value").agg(F.count(F.lit(1)).alias("records"))
     return tables, write_and_read(report, output_dir(spark, out_dir, "imported", "bad_values"))

@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from civiclens.sources.exports import import_exports, read_export, read_records
+from civiclens.sources.exports import _with_earlier_quotes, import_exports, read_export, read_records
 from civiclens.sources.schemas import RAW_SCHEMAS
 
 
@@ -42,6 +42,19 @@ def test_records_match_those_of_a_plain_reader(spark, scratch_dir, small_blocks,
     assert sorted(next(csv.reader([r] if "\n" not in r else r.splitlines(keepends=True))) for r in records) == sorted(expected)
 
 
+def test_quotes_are_counted_where_lines_are_read(spark):
+    rows = [("a", 0, 1), ("a", 0, 2), ("a", 0, 0), ("a", 0, 3), ("a", 0, 1), ("a", 50, 1), ("b", 50, 4), ("b", 50, 1), ("c", 0, 0), ("c", 0, 5), ("c", 0, 0)]
+    lines = spark.createDataFrame(rows, "file string, block long, quotes int").coalesce(1)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        counted = _with_earlier_quotes(lines)
+        assert [r.earlier for r in counted.collect()] == [0, 1, 3, 3, 6, 0, 0, 4, 0, 0, 5]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_values_of_files_with_different_headers(spark, scratch_dir, small_blocks):
     write(f"{scratch_dir}/a.csv", '﻿population,community,extra,census_date,record_id,dwelling_count\r\n'
           '12,"The ""Old"" Mill, North",x,2016-04-01,1,5\r\n'
