@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from civiclens.operators.names import closest_names
 from civiclens.plans.profile import catalogue_column_profile, column_values
@@ -36,6 +37,14 @@ def test_values_are_told_apart_as_stored(spark):
     assert sorted((r.column_name, r.value, r.n) for r in empty) == [("s", None, 0), ("x", None, 0)]
 
 
+def test_values_of_a_large_column_are_spread_over_many_tasks(spark):
+    table = spark.range(40_000, numPartitions=2).select("id", (F.col("id") % 3).alias("third"))
+    rows = column_values(table, "t").where("value is not null").withColumn("task", F.spark_partition_id()).collect()
+    assert {r.value: r.n for r in rows if r.column_name == "third"} == {"0": 13_334, "1": 13_333, "2": 13_333}
+    assert {r.value: r.n for r in rows if r.column_name == "id"} == {str(i): 1 for i in range(40_000)}
+    assert max(Counter(r.task for r in rows).values()) < 400
+
+
 def edits_between(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
